@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity.operators.compare import Comparison, Summary
-from parity.operators.keys import DuplicateKeyError, declared_keys
+from parity.operators.keys import DuplicateKeyError, declared_keys, resolve_keys
 from parity.sources import storage
 from parity.sources.bundle import write_bundle
 from parity.sources.registry import REGISTRY_COLUMNS, distinct_definitions, validate_registry
@@ -197,6 +197,11 @@ def reconcile_many(
     check_name(run_id, "run id")
     validation = {r["name"]: list(r["reasons"]) for r in validate_registry(registry).collect()}
     defs = {r["name"]: r for r in distinct_definitions(registry).collect()}
+    # Keys of every valid definition, resolved in one job against the constraint catalog.
+    resolved = {}
+    if catalog is not None and columns is not None:
+        valid = distinct_definitions(registry).where(F.col("name").isin([n for n, r in validation.items() if not r]))
+        resolved = {r["name"]: (r["outcome"], r["key"]) for r in resolve_keys(valid, catalog, columns).collect()}
     wanted = sorted(validation) if names is None else list(names)
     out = []
     for name in wanted:
@@ -217,6 +222,12 @@ def reconcile_many(
             if saved is not None:
                 out.append(tuple(json.loads(saved)))
                 continue
+        if not definition.primary_key:
+            outcome, key = resolved.get(name, ("missing", None))
+            if outcome in ("missing", "mismatch"):
+                out.append(_outcome_row(name, f"key_{outcome}"))
+                continue
+            definition = definition.with_key(key)
         out.append(_run_one(spark, definition, sources, output_root, run_id, catalog, columns))
     return spark.createDataFrame(out, OUTCOME_SCHEMA)
 
