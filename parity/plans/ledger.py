@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.operators import breakdowns
+from parity.operators import approx, breakdowns
+from parity.operators.drilldown import drilldown
 from parity.operators.compare import Comparison, metrics_columns
 from parity.operators.schema import comparable_columns as comparable_columns_of
 from parity.operators.schema import schema_alignment as schema_alignment_of
@@ -330,3 +331,32 @@ def diff_any_column(spark: SparkSession, root: str) -> DataFrame:
     return relaxed(spark, root).changed_columns_of_rows()
 
 
+
+
+def bucket_checksum_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Entries not exactly equal on both sides, located by narrowing key ranges: ``entry_id, status, rounds``."""
+    left, right = ledger_sides(spark, root)
+    return drilldown(left, right, LEDGER_KEY, exclude=LEDGER_EXCLUDE)
+
+
+def approx_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated ledger_daily status counts and match rate from a key-hash sample."""
+    left, right = ledger_sides(spark, root)
+    return approx.estimate_status_counts(left, right, LEDGER_KEY, exclude=LEDGER_EXCLUDE, rules=LEDGER_DAILY_RULES)
+
+
+def approx_key_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct keys per ledger side and shared between them."""
+    left, right = ledger_sides(spark, root)
+    return approx.estimate_key_overlap(left, right, LEDGER_KEY)
+
+
+def approx_changed_column_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated per-column difference counts of ledger_daily."""
+    left, right = ledger_sides(spark, root)
+    return approx.estimate_changed_column_counts(left, right, LEDGER_KEY, exclude=LEDGER_EXCLUDE, rules=LEDGER_DAILY_RULES)
+
+
+# Entries not exactly equal under exact rules (no trimming, all shared columns but updated_at).
+BUCKET_CHECKSUM_DRILLDOWN_SQL = _sql_aligned(trim=False) + """
+SELECT entry_id, status FROM s WHERE status <> 'matching'"""
