@@ -263,3 +263,41 @@ __all__ = [
     "KeyResolutionError", "OUTCOME_SCHEMA", "REGISTRY_COLUMNS", "RunResult", "SUMMARY_SCHEMA",
     "latest_bundle", "reconcile_many", "reconcile_run", "resolve_key",
 ]
+
+
+def reconcile_live(
+    spark: SparkSession,
+    definition: Definition,
+    sources: SourceCatalog,
+    *,
+    catalog: DataFrame | None = None,
+    columns: DataFrame | None = None,
+) -> tuple[DataFrame, Comparison]:
+    """Compare two sources that may change while they are read, without staging them first.
+
+    Each source is read exactly once: the alignment is built in one pass, with a row
+    identity taken from each side at scan time, and checkpointed to the shared work
+    folder.  The duplicate-key check, the counts and any evidence are then all derived
+    from that one checkpoint, so they agree with each other even if the sources moved
+    on meanwhile.  Returns the summary row and the checkpointed comparison.
+    """
+    _, key = resolve_key(spark, definition, catalog, columns)
+    left = sources.read(spark, definition.left).withColumn("_row_id", F.monotonically_increasing_id())
+    right = sources.read(spark, definition.right).withColumn("_row_id", F.monotonically_increasing_id())
+    comparison = Comparison(
+        left, right, key, exclude=tuple(definition.exclude_columns) + ("_row_id",), rules=definition.rules,
+        check_unique=False,
+    )
+    comparison.checkpointed()
+    a = comparison.aligned()
+    lid, rid = comparison._l("_row_id"), comparison._r("_row_id")
+    per_key = a.groupBy(*[f"_k{i}" for i in range(len(key))]).agg(
+        F.count_distinct(lid).alias("_nl"), F.count_distinct(rid).alias("_nr")
+    )
+    dup = per_key.agg(F.max("_nl").alias("l"), F.max("_nr").alias("r")).first()
+    if (dup["l"] or 0) > 1:
+        raise DuplicateKeyError("left", key)
+    if (dup["r"] or 0) > 1:
+        raise DuplicateKeyError("right", key)
+    counts = comparison.summary()
+    return spark.createDataFrame([summary_values(definition, key, counts)], SUMMARY_SCHEMA), comparison
