@@ -31,16 +31,14 @@ def duplicate_keys(left: DataFrame, right: DataFrame, key) -> DataFrame:
     heavily repeated key does not load a single task.
     """
     key = list(key)
+    inner = [f"_k{i}" for i in range(len(key))]
 
     def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("side"), *[F.col(f"`{k}`").alias(k) for k in key])
+        return df.select(F.lit(name).alias("side"), *[F.col(f"`{k}`").alias(i) for k, i in zip(key, inner)])
 
     both = side(left, "left").unionByName(side(right, "right"))
-    return (
-        both.groupBy("side", *key)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .where(F.col("row_count") > 1)
-    )
+    dups = both.groupBy("side", *inner).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+    return dups.select("side", *[F.col(i).alias(k) for i, k in zip(inner, key)], "row_count")
 
 
 def assert_unique_keys(left: DataFrame, right: DataFrame, key) -> None:
@@ -53,11 +51,10 @@ def assert_unique_keys(left: DataFrame, right: DataFrame, key) -> None:
 
 def single_side_duplicates(df: DataFrame, key_cols: list[str]) -> DataFrame:
     """Key values that occur on more than one row of one table, with ``row_count``."""
-    return (
-        df.groupBy(*[F.col(f"`{k}`") for k in key_cols])
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .where(F.col("row_count") > 1)
-    )
+    inner = [f"_k{i}" for i in range(len(key_cols))]
+    keyed = df.select(*[F.col(f"`{k}`").alias(i) for k, i in zip(key_cols, inner)])
+    dups = keyed.groupBy(*inner).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
+    return dups.select(*[F.col(i).alias(k) for i, k in zip(inner, key_cols)], "row_count")
 
 
 def _ordered_names(pairs: Column) -> Column:
