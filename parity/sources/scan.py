@@ -49,23 +49,28 @@ class JdbcConnection:
     num_partitions: int = 8
     fetch_size: int = 100_000
 
+    def _reader(self, spark: SparkSession):
+        # A fresh reader per request: DataFrameReader options accumulate on the object.
+        return spark.read.format("jdbc").options(**self.options).option("fetchsize", str(self.fetch_size))
+
     def read(self, spark: SparkSession, source: SourceRef, partition_column: str | None = None) -> DataFrame:
         table = f"{quote_identifier(source.schema)}.{quote_identifier(source.table)}"
-        base = spark.read.format("jdbc").options(**self.options).option("fetchsize", str(self.fetch_size))
         if partition_column is None or self.num_partitions <= 1:
-            return base.option("dbtable", table).load()
+            return self._reader(spark).option("dbtable", table).load()
         col = quote_identifier(partition_column)
         bounds = (
-            base.option("query", f"SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {table}")
+            self._reader(spark)
+            .option("query", f"SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {table}")
             .load()
             .first()
         )
         lo, hi = bounds[0], bounds[1]
-        if lo is None or hi is None:
-            return base.option("dbtable", table).load()
+        if lo is None or hi is None or not isinstance(lo, int):
+            return self._reader(spark).option("dbtable", table).load()
         return (
-            base.option("dbtable", table)
-            .option("partitionColumn", col)
+            self._reader(spark)
+            .option("dbtable", table)
+            .option("partitionColumn", partition_column)
             .option("lowerBound", str(lo))
             .option("upperBound", str(int(hi) + 1))
             .option("numPartitions", str(self.num_partitions))
