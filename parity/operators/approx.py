@@ -62,8 +62,8 @@ def estimate_status_counts(
     # within absolute_share * N, which also covers the relative bound for large counts.
     f = min(1.0, (sigmas / absolute_share) ** 2 / n) if n else 1.0
     c = Comparison(sample_keys(left, key, f, seed), sample_keys(right, key, f, seed), key, exclude=exclude, rules=rules)
-    row = c._counts_frame().first()
-    est = {s: row[s] / f for s in STATUSES}
+    s = c.summary()
+    est = {k: getattr(s, k) / f for k in STATUSES}
     keys = sum(est.values())
     rate = 1.0 if keys == 0 else est["matching"] / keys
     spark = left.sparkSession
@@ -127,9 +127,9 @@ def estimate_match_rate(
     f = fraction_for(population, needed * 1.1)
     while True:
         c = Comparison(sample_keys(left, key, f, seed), sample_keys(right, key, f, seed), key, exclude=exclude, rules=rules)
-        row = c._counts_frame().first()
-        sampled = sum(row[s] for s in STATUSES)
-        rate = 1.0 if sampled == 0 else row["matching"] / sampled
+        s = c.summary()
+        sampled = s.matched_keys + s.left_only + s.right_only
+        rate = 1.0 if sampled == 0 else s.matching / sampled
         if f >= 1.0:
             margin = 0.0
             break
@@ -157,10 +157,9 @@ def estimate_changed_column_counts(
     f = fraction_for(min(left.count(), right.count()), needed_matched)
     while True:
         c = Comparison(sample_keys(left, key, f, seed), sample_keys(right, key, f, seed), key, exclude=exclude, rules=rules)
-        row = c._counts_frame().first()
-        matched = row["matching"] + row["different"]
-        if f >= 1.0 or matched >= needed_matched:
+        s = c.summary()
+        if f >= 1.0 or s.matched_keys >= needed_matched:
             break
-        f = min(1.0, f * 1.5 * needed_matched / max(matched, 1))
-    rows = [(col, float(row[f"_n{i}"] / f)) for i, col in enumerate(c.columns) if row[f"_n{i}"]]
+        f = min(1.0, f * 1.5 * needed_matched / max(s.matched_keys, 1))
+    rows = [(col, float(n / f)) for col, n in s.changed_columns.items()]
     return left.sparkSession.createDataFrame(rows, "column string, estimated_count double")

@@ -132,6 +132,11 @@ class Comparison:
         self._lnames = [f"_l{i}" for i in range(len(left.columns))]
         self._rnames = [f"_r{i}" for i in range(len(right.columns))]
         self._aligned: DataFrame | None = None
+        # Built once per comparison: wide tables need hundreds of expressions, and each
+        # expression costs driver round trips to build.
+        self._lazy_aligned: DataFrame | None = None
+        self._lazy_matched: DataFrame | None = None
+        self._lazy_counts: DataFrame | None = None
 
     # ----------------------------------------------------------------- metadata
     @property
@@ -201,6 +206,8 @@ class Comparison:
         """
         if self._aligned is not None:
             return self._aligned
+        if self._lazy_aligned is not None:
+            return self._lazy_aligned
         j = self._joined("full_outer")
         lp = F.coalesce(F.col("_lp"), F.lit(False))
         rp = F.coalesce(F.col("_rp"), F.lit(False))
@@ -209,12 +216,13 @@ class Comparison:
         keys = [F.coalesce(F.col(self._l(k)), F.col(self._r(k))).alias(f"_k{i}") for i, k in enumerate(self.key)]
         staged = j.select(*keys, lp.alias("_lp"), rp.alias("_rp"), *flags, *self._lnames, *self._rnames)
         status = (
-            F.when(~F.col("_rp") & F.col("_lp"), F.lit("left_only"))
-            .when(~F.col("_lp"), F.lit("right_only"))
+            F.when(~F.col("_lp"), F.lit("right_only"))
+            .when(~F.col("_rp"), F.lit("left_only"))
             .when(any_true([F.col(f"_d{i}") for i in range(len(self.columns))]), F.lit("different"))
             .otherwise(F.lit("matching"))
         )
-        return staged.withColumn("_status", status)
+        self._lazy_aligned = staged.withColumn("_status", status)
+        return self._lazy_aligned
 
     def materialize(self, path: str) -> "Comparison":
         """Write the alignment to ``path`` (Parquet) and serve every later output from it.
@@ -224,11 +232,13 @@ class Comparison:
         """
         self.aligned().write.mode("errorifexists").parquet(path)
         self._aligned = self.spark.read.parquet(path)
+        self._lazy_matched = self._lazy_counts = None
         return self
 
     def checkpointed(self) -> "Comparison":
         """Like ``materialize`` but into the session's reliable checkpoint folder."""
         self._aligned = self.aligned().checkpoint(eager=True)
+        self._lazy_matched = self._lazy_counts = None
         return self
 
     def _key_out(self, names=None) -> list[Column]:
@@ -274,13 +284,16 @@ class Comparison:
         """Matched keys only: the aligned rows present on both sides, or an inner join."""
         if self._aligned is not None:
             return self._aligned.where(F.col("_lp") & F.col("_rp"))
+        if self._lazy_matched is not None:
+            return self._lazy_matched
         j = self._joined("inner")
-        return j.select(
+        self._lazy_matched = j.select(
             *[F.col(self._l(k)).alias(f"_k{i}") for i, k in enumerate(self.key)],
             *[self._flag(c).alias(f"_d{i}") for i, c in enumerate(self.columns)],
             *self._lnames,
             *self._rnames,
         )
+        return self._lazy_matched
 
     def column_differences(self, column: str) -> DataFrame:
         """``<key>, left_value, right_value`` of matched keys whose ``column`` differs.
@@ -347,42 +360,70 @@ class Comparison:
         )
 
     # ------------------------------------------------------------ aggregations
-    def _counts_frame(self) -> DataFrame:
-        """One row: the four status counts and ``_n<j>`` differences per compared column."""
+    def tally(self) -> DataFrame:
+        """Every count of the comparison as rows ``item, n``.
+
+        Each aligned row contributes its status (items -1 matching, -2 different,
+        -3 left_only, -4 right_only) and the index of every compared column that differs
+        on it (items 0, 1, ...).  A group-by over that small item space, combined
+        map-side, gives all counts in one job; the plan does not grow with the number
+        of compared columns.
+        """
+        if self._lazy_counts is not None:
+            return self._lazy_counts
         a = self.aligned()
-        status = F.col("_status")
-        return a.agg(
-            *[F.count_if(status == s).alias(s) for s in STATUSES],
-            *[F.count_if(F.col(f"_d{i}")).alias(f"_n{i}") for i in range(len(self.columns))],
+        status_item = (
+            F.when(F.col("_status") == "matching", F.lit(-1))
+            .when(F.col("_status") == "different", F.lit(-2))
+            .when(F.col("_status") == "left_only", F.lit(-3))
+            .otherwise(F.lit(-4))
+        )
+        if self.columns:
+            changed = F.filter(
+                F.array(*[F.when(F.col(f"_d{i}"), F.lit(i)) for i in range(len(self.columns))]),
+                lambda x: x.isNotNull(),
+            )
+            items = F.concat(F.array(status_item), changed)
+        else:
+            items = F.array(status_item)
+        self._lazy_counts = a.select(F.explode(items).alias("item")).groupBy("item").agg(
+            F.count(F.lit(1)).alias("n")
         )
+        return self._lazy_counts
+
+    def _status_row(self) -> DataFrame:
+        t = self.tally()
+
+        def total(item: int) -> Column:
+            return F.coalesce(F.sum(F.when(F.col("item") == item, F.col("n"))), F.lit(0)).cast("bigint")
+
+        return t.agg(*[total(-(i + 1)).alias(s) for i, s in enumerate(STATUSES)])
 
     def status_counts(self) -> DataFrame:
         """One row: ``matching, different, left_only, right_only, left_total, right_total``."""
-        c = self._counts_frame()
         m, d, lo, ro = (F.col(s) for s in STATUSES)
-        return c.select(m.alias("matching"), d.alias("different"), lo.alias("left_only"), ro.alias("right_only"),
-                        (m + d + lo).alias("left_total"), (m + d + ro).alias("right_total"))
+        return self._status_row().select(
+            m.alias("matching"), d.alias("different"), lo.alias("left_only"), ro.alias("right_only"),
+            (m + d + lo).alias("left_total"), (m + d + ro).alias("right_total"),
+        )
 
     def changed_column_counts(self) -> DataFrame:
         """``column, ordinal, difference_count`` for compared columns with a difference."""
         if not self.columns:
             return self.spark.createDataFrame([], COLUMN_COUNTS_SCHEMA)
-        c = self._counts_frame()
-        cells = F.array(
-            *[
-                F.struct(F.lit(name).alias("column"), F.lit(i + 1).alias("ordinal"), F.col(f"_n{i}").alias("difference_count"))
-                for i, name in enumerate(self.columns)
-            ]
+        names = F.array(*[F.lit(c) for c in self.columns])
+        return self.tally().where(F.col("item") >= 0).select(
+            F.element_at(names, F.col("item") + 1).alias("column"),
+            (F.col("item") + 1).cast("int").alias("ordinal"),
+            F.col("n").alias("difference_count"),
         )
-        return c.select(F.inline(cells)).where(F.col("difference_count") > 0)
 
     def coverage_metrics(self) -> DataFrame:
         """One row of coverage figures and the verdict."""
-        c = self._counts_frame()
-        return c.select(*metrics_columns(*(F.col(s) for s in STATUSES)))
+        return self._status_row().select(*metrics_columns(*(F.col(s) for s in STATUSES)))
 
     def summary(self) -> Summary:
-        """Run the one aggregation and return all counts on the driver (a single row)."""
-        row = self._counts_frame().first()
-        changed = {c: row[f"_n{i}"] for i, c in enumerate(self.columns) if row[f"_n{i}"]}
-        return Summary(row["matching"], row["different"], row["left_only"], row["right_only"], changed)
+        """Run the one aggregation and return all counts on the driver (one row per count)."""
+        counts = {r["item"]: r["n"] for r in self.tally().collect()}
+        changed = {c: counts[i] for i, c in enumerate(self.columns) if counts.get(i)}
+        return Summary(*(counts.get(-(i + 1), 0) for i in range(4)), changed)

@@ -14,6 +14,7 @@ recomputed, and partial bundles are superseded by a fresh attempt.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,12 +122,14 @@ def reconcile_run(
     catalog: DataFrame | None = None,
     columns: DataFrame | None = None,
     fmt: str = "parquet",
+    stage: bool = True,
 ) -> RunResult:
     """Run one comparison end to end and write its bundle; see the module docstring.
 
     A rerun with the same ``run_id`` writes a new attempt that replaces the earlier
     bundle for readers (``latest_bundle``).  Differences are a successful outcome; only
-    errors raise.
+    errors raise.  ``stage=False`` skips the snapshot copies for sources that cannot
+    change during the run (immutable files); the alignment is still written once.
     """
     check_name(run_id, "run id")
     _, key = resolve_key(spark, definition, catalog, columns)
@@ -136,8 +139,13 @@ def reconcile_run(
 
     left_src = sources.read(spark, definition.left, key[0] if len(key) == 1 else None)
     right_src = sources.read(spark, definition.right, key[0] if len(key) == 1 else None)
-    left = stage_snapshot(spark, [left_src], f"{work}/staged/left")
-    right = stage_snapshot(spark, [right_src], f"{work}/staged/right")
+    if stage:
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            lf = pool.submit(stage_snapshot, spark, [left_src], f"{work}/staged/left")
+            rf = pool.submit(stage_snapshot, spark, [right_src], f"{work}/staged/right")
+            left, right = lf.result(), rf.result()
+    else:
+        left, right = left_src, right_src
 
     comparison = Comparison(left, right, key, exclude=definition.exclude_columns, rules=definition.rules)
     comparison.materialize(f"{work}/aligned")

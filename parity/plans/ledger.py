@@ -261,7 +261,7 @@ def compare_with_empty(spark: SparkSession, cases: dict) -> DataFrame:
     out = None
     for case, (left, right) in cases.items():
         c = Comparison(left, right, LEDGER_KEY, exclude=LEDGER_EXCLUDE, rules=LEDGER_DAILY_RULES)
-        counts = c._counts_frame()
+        counts = c._status_row()
         m = metrics_columns(*(F.col(s) for s in ("matching", "different", "left_only", "right_only")))
         row = counts.select(
             F.lit(case).alias("case"), "matching", "different", "left_only", "right_only",

@@ -11,6 +11,7 @@ folder and is written after the data; a ``_COMPLETE`` marker comes last.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from parity.operators.compare import Comparison, Summary
 from parity.operators.limits import apply_cut, cut_for, partition_counts
 from parity.sources import storage
 
+# Tables of a bundle written at the same time.
+WRITE_CONCURRENCY = 4
+
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("kind", T.StringType(), False),
@@ -68,9 +72,10 @@ def write_bundle(
     """
     a = comparison.aligned()
     entries = []
+    writes = []
 
     def put(df: DataFrame, kind: str, column, folder: str, rows: int):
-        _writer(df, fmt).save(f"{location}/{folder}")
+        writes.append((df, f"{location}/{folder}"))
         entries.append((kind, column, int(rows), folder))
 
     put(summary_row, "summary", None, "summary", 1)
@@ -110,6 +115,11 @@ def write_bundle(
         )
         put(rows, "column_differences", c, f"column_differences/{i + 1:04d}", kept(kind))
 
+    # Each table is its own small job over the written alignment; run several at once so
+    # the cluster is not idle between them.
+    with ThreadPoolExecutor(max_workers=min(WRITE_CONCURRENCY, len(writes))) as pool:
+        for f in [pool.submit(lambda d, p: _writer(d, fmt).save(p), df, path) for df, path in writes]:
+            f.result()
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{location}/manifest")
     for file_name, text in (extra_files or {}).items():
