@@ -58,6 +58,24 @@ def types_compatible(a: T.DataType, b: T.DataType) -> bool:
     return False
 
 
+def sql_ident(name: str) -> str:
+    """A column name quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def trim_blanks_sql(x: str) -> str:
+    return f"btrim({x}, {sql_string(BLANKS)})"
+
+
+def fold_case_sql(x: str) -> str:
+    return f"lower(translate({x}, {sql_string(CASE_FOLD_FROM)}, {sql_string(CASE_FOLD_TO)}))"
+
+
 def trim_blanks(c: Column) -> Column:
     """Strip the blank characters of ``BLANKS`` from both ends of a string."""
     return F.btrim(c, F.lit(BLANKS))
@@ -68,11 +86,6 @@ def fold_case(c: Column) -> Column:
     return F.lower(F.translate(c, CASE_FOLD_FROM, CASE_FOLD_TO))
 
 
-def null_safe_differs(a: Column, b: Column) -> Column:
-    """Exact comparison: null equals null, a null against a value differs."""
-    return ~a.eqNullSafe(b)
-
-
 def _decimal_digits(t: T.DataType) -> tuple[int, int]:
     """(integer digits, scale) needed to hold every value of a numeric type exactly."""
     if isinstance(t, T.DecimalType):
@@ -86,9 +99,11 @@ def _decimal_digits(t: T.DataType) -> tuple[int, int]:
     return 19, 0
 
 
-def numeric_within_tolerance_differs(
-    a: Column, b: Column, ta: T.DataType, tb: T.DataType, tolerance: Decimal
-) -> Column:
+def _not_equal_unless_close(x: str, y: str, diff: str, tolerance: str) -> str:
+    return f"(NOT (({x} <=> {y}) OR coalesce(abs({diff}) <= {tolerance}, false)))"
+
+
+def numeric_within_tolerance_sql(a: str, b: str, ta: T.DataType, tb: T.DataType, tolerance: Decimal) -> str:
     """Numbers differ unless both are null, or both are non-null and equal or at most
     ``tolerance`` apart (boundary included).
 
@@ -97,54 +112,63 @@ def numeric_within_tolerance_differs(
     overflow or lose scale.
     """
     if isinstance(ta, FLOATING_TYPES) or isinstance(tb, FLOATING_TYPES):
-        x, y = a.cast("double"), b.cast("double")
-        close = F.abs(x - y) <= F.lit(float(tolerance))
-        return ~(x.eqNullSafe(y) | F.coalesce(close, F.lit(False)))
+        x, y = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
+        return _not_equal_unless_close(x, y, f"{x} - {y}", f"CAST({sql_string(repr(float(tolerance)))} AS DOUBLE)")
     ia, sa = _decimal_digits(ta)
     ib, sb = _decimal_digits(tb)
     scale = max(sa, sb)
     int_digits = max(ia, ib)
+    literal = f"{format(tolerance, 'f')}BD"
     if int_digits + scale <= 37:
         # Both fit a decimal whose difference still fits 38 digits at the same scale.
-        dt = T.DecimalType(int_digits + scale, scale)
-        x, y = a.cast(dt), b.cast(dt)
-        diff = x - y
-    else:
-        # Very wide decimals: subtract at precision 37 when the values allow it, else
-        # fall back to a subtraction that yields null instead of failing on overflow.
-        dt = T.DecimalType(37, min(scale, 37))
-        x37, y37 = a.try_cast(dt), b.try_cast(dt)
-        diff = F.coalesce(x37 - y37, F.try_subtract(a, b))
-        x, y = a, b
-    close = F.abs(diff) <= F.lit(tolerance)
-    return ~(x.eqNullSafe(y) | F.coalesce(close, F.lit(False)))
-
-
-def column_differs(a: Column, b: Column, ta: T.DataType, tb: T.DataType, rules: Rules) -> Column:
-    """Pick the test for a column pair by type and apply the rules.
+        dt = f"DECIMAL({int_digits + scale}, {scale})"
+        x, y = f"CAST({a} AS {dt})", f"CAST({b} AS {dt})"
+        return _not_equal_unless_close(x, y, f"{x} - {y}", literal)
+    # Very wide decimals: subtract at precision 37 when the values allow it, else fall
+    # back to a subtraction that yields null instead of failing on overflow.
+    dt = f"DECIMAL(37, {min(scale, 37)})"
+    diff = f"coalesce(try_cast({a} AS {dt}) - try_cast({b} AS {dt}), try_subtract({a}, {b}))"
+    return _not_equal_unless_close(a, b, diff, literal)
+
+
+def differs_sql(a: str, b: str, ta: T.DataType, tb: T.DataType, rules: Rules) -> str:
+    """SQL text of the test for one column pair, picked by type, with the rules applied.
 
     Numbers use the tolerance when one is set; text is trimmed and case-folded as the
     rules say; maps compare as sorted entry lists; everything else (dates, booleans,
     binaries, arrays in element order, structs field by field) uses exact null-safe
-    equality.
+    equality.  The result is true when the values differ and is never null.
     """
     tolerance = rules.tolerance_decimal
     if is_numeric(ta) and is_numeric(tb):
         if tolerance is not None:
-            return numeric_within_tolerance_differs(a, b, ta, tb, tolerance)
-        if isinstance(ta, FLOATING_TYPES) or isinstance(tb, FLOATING_TYPES):
-            if ta.simpleString() != tb.simpleString():
-                return null_safe_differs(a.cast("double"), b.cast("double"))
-        return null_safe_differs(a, b)
+            return numeric_within_tolerance_sql(a, b, ta, tb, tolerance)
+        if ta.simpleString() != tb.simpleString() and (isinstance(ta, FLOATING_TYPES) or isinstance(tb, FLOATING_TYPES)):
+            a, b = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
+        return f"(NOT ({a} <=> {b}))"
     if is_text(ta) and is_text(tb):
         if rules.trim_strings:
-            a, b = trim_blanks(a), trim_blanks(b)
+            a, b = trim_blanks_sql(a), trim_blanks_sql(b)
         if not rules.case_sensitive:
-            a, b = fold_case(a), fold_case(b)
-        return null_safe_differs(a, b)
+            a, b = fold_case_sql(a), fold_case_sql(b)
+        return f"(NOT ({a} <=> {b}))"
     if isinstance(ta, T.MapType) and isinstance(tb, T.MapType):
-        return null_safe_differs(F.array_sort(F.map_entries(a)), F.array_sort(F.map_entries(b)))
-    return null_safe_differs(a, b)
+        return f"(NOT (array_sort(map_entries({a})) <=> array_sort(map_entries({b}))))"
+    return f"(NOT ({a} <=> {b}))"
+
+
+def column_differs(a: str, b: str, ta: T.DataType, tb: T.DataType, rules: Rules) -> Column:
+    """Boolean column: the columns named ``a`` and ``b`` differ under ``rules`` (never null)."""
+    return F.expr(differs_sql(sql_ident(a), sql_ident(b), ta, tb, rules))
+
+
+def any_true_sql(flags: list[str]) -> str:
+    """SQL text: true when any of the boolean expressions is true; false for none."""
+    if not flags:
+        return "false"
+    if len(flags) == 1:
+        return flags[0]
+    return f"array_contains(array({', '.join(flags)}), true)"
 
 
 def any_true(flags: list[Column]) -> Column:

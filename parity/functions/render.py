@@ -13,7 +13,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.predicates import is_text
+from parity.functions.predicates import is_text, sql_string
+
+
+def render_text_sql(x: str, t: T.DataType) -> str:
+    """SQL text rendering the value ``x`` of type ``t`` as text, as ``render_text`` does."""
+    if is_text(t):
+        return f"CAST({x} AS STRING)"
+    if isinstance(t, (T.ArrayType, T.StructType, T.MapType)):
+        return f"to_json({x})"
+    if isinstance(t, T.TimestampType):
+        return f"date_format({x}, {sql_string(TIMESTAMP_PATTERN)})"
+    if isinstance(t, T.TimestampNTZType):
+        return f"date_format({x}, {sql_string(TIMESTAMP_NTZ_PATTERN)})"
+    if isinstance(t, T.BinaryType):
+        return f"hex({x})"
+    return f"CAST({x} AS STRING)"
+
+
+TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+TIMESTAMP_NTZ_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def render_text(c: Column, t: T.DataType) -> Column:
@@ -22,9 +41,9 @@ def render_text(c: Column, t: T.DataType) -> Column:
     if isinstance(t, (T.ArrayType, T.StructType, T.MapType)):
         return F.to_json(c)
     if isinstance(t, T.TimestampType):
-        return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        return F.date_format(c, TIMESTAMP_PATTERN)
     if isinstance(t, T.TimestampNTZType):
-        return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        return F.date_format(c, TIMESTAMP_NTZ_PATTERN)
     if isinstance(t, T.BinaryType):
         return F.hex(c)
     return c.cast("string")

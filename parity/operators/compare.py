@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.predicates import any_true, column_differs
-from parity.functions.render import render_text
+from parity.functions.predicates import any_true_sql, column_differs, differs_sql, sql_ident, sql_string
+from parity.functions.render import render_text_sql
 from parity.operators.keys import assert_unique_keys
 from parity.operators.schema import ColumnPlan, ComparisonError, plan_columns
 from parity.spec import Rules
@@ -182,12 +182,15 @@ class Comparison:
             cond = cond & c
         return cond
 
+    def _flag_sql(self, column: str, rules: Rules | None = None) -> str:
+        return differs_sql(
+            self._l(column), self._r(column), self.plan.left_type(column), self.plan.right_type(column),
+            rules or self.rules,
+        )
+
     def _flag(self, column: str, rules: Rules | None = None) -> Column:
         return column_differs(
-            F.col(self._l(column)),
-            F.col(self._r(column)),
-            self.plan.left_type(column),
-            self.plan.right_type(column),
+            self._l(column), self._r(column), self.plan.left_type(column), self.plan.right_type(column),
             rules or self.rules,
         )
 
@@ -209,19 +212,19 @@ class Comparison:
         if self._lazy_aligned is not None:
             return self._lazy_aligned
         j = self._joined("full_outer")
-        lp = F.coalesce(F.col("_lp"), F.lit(False))
-        rp = F.coalesce(F.col("_rp"), F.lit(False))
-        both = lp & rp
-        flags = [(both & self._flag(c)).alias(f"_d{i}") for i, c in enumerate(self.columns)]
-        keys = [F.coalesce(F.col(self._l(k)), F.col(self._r(k))).alias(f"_k{i}") for i, k in enumerate(self.key)]
-        staged = j.select(*keys, lp.alias("_lp"), rp.alias("_rp"), *flags, *self._lnames, *self._rnames)
+        # One select of SQL expressions: wide tables need hundreds of them.
+        both = "(coalesce(_lp, false) AND coalesce(_rp, false))"
+        flags = [f"({both} AND {self._flag_sql(c)}) AS _d{i}" for i, c in enumerate(self.columns)]
+        keys = [f"coalesce({self._l(k)}, {self._r(k)}) AS _k{i}" for i, k in enumerate(self.key)]
+        staged = j.selectExpr(
+            *keys, "coalesce(_lp, false) AS _lp", "coalesce(_rp, false) AS _rp", *flags, *self._lnames, *self._rnames
+        )
         status = (
-            F.when(~F.col("_lp"), F.lit("right_only"))
-            .when(~F.col("_rp"), F.lit("left_only"))
-            .when(any_true([F.col(f"_d{i}") for i in range(len(self.columns))]), F.lit("different"))
-            .otherwise(F.lit("matching"))
+            "CASE WHEN NOT _lp THEN 'right_only' WHEN NOT _rp THEN 'left_only' "
+            f"WHEN {any_true_sql([f'_d{i}' for i in range(len(self.columns))])} THEN 'different' "
+            "ELSE 'matching' END AS _status"
         )
-        self._lazy_aligned = staged.withColumn("_status", status)
+        self._lazy_aligned = staged.selectExpr("*", status)
         return self._lazy_aligned
 
     def materialize(self, path: str) -> "Comparison":
@@ -287,9 +290,9 @@ class Comparison:
         if self._lazy_matched is not None:
             return self._lazy_matched
         j = self._joined("inner")
-        self._lazy_matched = j.select(
-            *[F.col(self._l(k)).alias(f"_k{i}") for i, k in enumerate(self.key)],
-            *[self._flag(c).alias(f"_d{i}") for i, c in enumerate(self.columns)],
+        self._lazy_matched = j.selectExpr(
+            *[f"{self._l(k)} AS _k{i}" for i, k in enumerate(self.key)],
+            *[f"{self._flag_sql(c)} AS _d{i}" for i, c in enumerate(self.columns)],
             *self._lnames,
             *self._rnames,
         )
@@ -319,19 +322,18 @@ class Comparison:
                 F.lit(None).cast("string").alias("left_value"),
                 F.lit(None).cast("string").alias("right_value"),
             )
-        cells = F.array(
-            *[
-                F.struct(
-                    F.col(f"_d{i}").alias("d"),
-                    F.lit(c).alias("column"),
-                    render_text(F.col(self._l(c)), self.plan.left_type(c)).alias("left_value"),
-                    render_text(F.col(self._r(c)), self.plan.right_type(c)).alias("right_value"),
-                )
+        cells = F.expr(
+            "filter(array("
+            + ", ".join(
+                f"named_struct('d', _d{i}, 'column', {sql_string(c)}, "
+                f"'left_value', {render_text_sql(self._l(c), self.plan.left_type(c))}, "
+                f"'right_value', {render_text_sql(self._r(c), self.plan.right_type(c))})"
                 for i, c in enumerate(self.columns)
-            ]
+            )
+            + "), s -> s.d)"
         )
-        m = self._matched().where(any_true([F.col(f"_d{i}") for i in range(len(self.columns))]))
-        exploded = m.select(*out_schema, F.explode(F.filter(cells, lambda s: s["d"])).alias("_cell"))
+        m = self._matched().where(F.expr(any_true_sql([f"_d{i}" for i in range(len(self.columns))])))
+        exploded = m.select(*out_schema, F.explode(cells).alias("_cell"))
         return exploded.select(
             *[F.col(_q(k)) for k in self.key],
             F.col("_cell.column").alias("column"),
@@ -342,8 +344,11 @@ class Comparison:
     def changed_columns_of_rows(self) -> DataFrame:
         """``<key>, changed_columns, any_changed`` for every matched key, names in left order."""
         self._guard_names(["changed_columns", "any_changed"])
-        names = F.array(*[F.when(F.col(f"_d{i}"), F.lit(c)) for i, c in enumerate(self.columns)]) if self.columns else F.array().cast("array<string>")
-        changed = F.filter(names, lambda x: x.isNotNull())
+        if self.columns:
+            names = ", ".join(f"CASE WHEN _d{i} THEN {sql_string(c)} END" for i, c in enumerate(self.columns))
+            changed = F.expr(f"filter(array({names}), x -> x IS NOT NULL)")
+        else:
+            changed = F.array().cast("array<string>")
         return self._matched().select(*self._key_out(), changed.alias("changed_columns")).withColumn(
             "any_changed", F.size("changed_columns") > 0
         )
@@ -354,9 +359,9 @@ class Comparison:
         for c in cols:
             self._check_compared(c)
         j = self._joined("inner")
-        return j.select(
-            *[F.col(self._l(k)).alias(k) for k in self.key],
-            *[self._flag(c, rules).alias(f"{c}_differs") for c in cols],
+        return j.selectExpr(
+            *[f"{self._l(k)} AS {sql_ident(k)}" for k in self.key],
+            *[f"{self._flag_sql(c, rules)} AS {sql_ident(c + '_differs')}" for c in cols],
         )
 
     # ------------------------------------------------------------ aggregations
@@ -373,19 +378,13 @@ class Comparison:
             return self._lazy_counts
         a = self.aligned()
         status_item = (
-            F.when(F.col("_status") == "matching", F.lit(-1))
-            .when(F.col("_status") == "different", F.lit(-2))
-            .when(F.col("_status") == "left_only", F.lit(-3))
-            .otherwise(F.lit(-4))
+            "CASE _status WHEN 'matching' THEN -1 WHEN 'different' THEN -2 WHEN 'left_only' THEN -3 ELSE -4 END"
         )
         if self.columns:
-            changed = F.filter(
-                F.array(*[F.when(F.col(f"_d{i}"), F.lit(i)) for i in range(len(self.columns))]),
-                lambda x: x.isNotNull(),
-            )
-            items = F.concat(F.array(status_item), changed)
+            changed = ", ".join(f"CASE WHEN _d{i} THEN {i} END" for i in range(len(self.columns)))
+            items = F.expr(f"concat(array({status_item}), filter(array({changed}), x -> x IS NOT NULL))")
         else:
-            items = F.array(status_item)
+            items = F.expr(f"array({status_item})")
         self._lazy_counts = a.select(F.explode(items).alias("item")).groupBy("item").agg(
             F.count(F.lit(1)).alias("n")
         )
