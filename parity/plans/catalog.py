@@ -47,6 +47,39 @@ SELECT owner, table_name, left_key, right_key,
        ELSE 'discovered' END AS outcome
 FROM x"""
 
+_SQL_BLANK = "regexp_full_match(coalesce({x}, ''), '\\s*')"
+
+REGISTRY_VALIDATION_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM compare_registry),
+r AS (SELECT name, list_filter([
+    CASE WHEN NOT regexp_full_match(name, '[A-Za-z0-9_.-]+') OR name IN ('.', '..') THEN 'bad_name' END,
+    CASE WHEN {" OR ".join(_SQL_BLANK.format(x=c) for c in ("left_connection", "left_schema", "left_table", "right_connection", "right_schema", "right_table"))}
+         THEN 'blank_source' END,
+    CASE WHEN coalesce(list_bool_or(list_transform(primary_key, lambda x: x IS NULL OR {_SQL_BLANK.format(x="x")})), false)
+         THEN 'blank_key_column' END,
+    CASE WHEN coalesce(list_bool_or(list_transform(exclude_columns, lambda x: x IS NULL OR {_SQL_BLANK.format(x="x")})), false)
+         THEN 'blank_exclude_column' END,
+    CASE WHEN isnan(numeric_tolerance) OR isinf(numeric_tolerance) OR numeric_tolerance < 0 THEN 'bad_tolerance' END,
+    CASE WHEN detail_row_limit < 1 THEN 'bad_row_limit' END], lambda x: x IS NOT NULL) AS reasons FROM d),
+g AS (SELECT name, count(*) AS versions, flatten(list(reasons)) AS reasons FROM r GROUP BY name),
+v AS (SELECT name, list_sort(list_distinct(CASE WHEN versions > 1 THEN list_append(reasons, 'conflicting_definition')
+                                          ELSE reasons END)) AS reasons FROM g)
+SELECT name, len(reasons) = 0 AS valid, reasons FROM v"""
+
+KEY_RESOLUTION_SQL = f"""
+WITH val AS ({REGISTRY_VALIDATION_SQL}),
+d AS (SELECT DISTINCT r.* FROM compare_registry r JOIN val USING (name) WHERE val.valid),
+dk AS ({DECLARED_KEY_DISCOVERY_SQL}),
+x AS (SELECT d.name, d.primary_key, l.key_columns AS left_key, rk.key_columns AS right_key FROM d
+  LEFT JOIN dk l ON l.connection_id = d.left_connection AND l.owner = upper(d.left_schema) AND l.table_name = upper(d.left_table)
+  LEFT JOIN dk rk ON rk.connection_id = d.right_connection AND rk.owner = upper(d.right_schema) AND rk.table_name = upper(d.right_table))
+SELECT name,
+  CASE WHEN len(coalesce(primary_key, [])) > 0 THEN 'configured' WHEN left_key IS NULL THEN 'missing'
+       WHEN right_key IS NULL OR left_key IS DISTINCT FROM right_key THEN 'mismatch' ELSE 'discovered' END AS outcome,
+  CASE WHEN len(coalesce(primary_key, [])) > 0 THEN primary_key
+       WHEN left_key IS NOT NULL AND right_key IS NOT NULL AND left_key IS NOT DISTINCT FROM right_key THEN left_key END AS key
+FROM x"""
+
 DUPLICATE_KEY_CHECK_CATALOG_SQL = """
 SELECT connection_id, owner, constraint_name, CAST(count(*) AS BIGINT) AS row_count
 FROM constraint_catalog GROUP BY ALL HAVING count(*) > 1"""

@@ -73,12 +73,12 @@ def _sql_differs(col: str, trim: bool, case_sensitive: bool, tolerance: str | No
     return f"({l} IS DISTINCT FROM {r})"
 
 
-def _sql_aligned(trim=True, case_sensitive=True, tolerance=None) -> str:
+def _sql_aligned(trim=True, case_sensitive=True, tolerance=None, compared=LEDGER_COMPARED) -> str:
     flags = ",\n".join(
         f"  (l._lp IS NOT NULL AND r._rp IS NOT NULL AND {_sql_differs(c, trim, case_sensitive, tolerance)}) AS d_{c}"
-        for c in LEDGER_COMPARED
+        for c in compared
     )
-    any_diff = " OR ".join(f"d_{c}" for c in LEDGER_COMPARED)
+    any_diff = " OR ".join(f"d_{c}" for c in compared)
     return f"""
 WITH j AS (
 SELECT COALESCE(l.entry_id, r.entry_id) AS entry_id,
@@ -360,3 +360,29 @@ def approx_changed_column_counts(spark: SparkSession, root: str) -> DataFrame:
 # Entries not exactly equal under exact rules (no trimming, all shared columns but updated_at).
 BUCKET_CHECKSUM_DRILLDOWN_SQL = _sql_aligned(trim=False) + """
 SELECT entry_id, status FROM s WHERE status <> 'matching'"""
+
+
+def summary_sql(aligned: str, name: str, key: str) -> str:
+    """SQL of a run's summary row from an aligned status table ``s`` and the registry entry."""
+    return aligned + f"""
+, c AS (SELECT count(*) FILTER (WHERE status = 'matching') AS m, count(*) FILTER (WHERE status = 'different') AS d,
+  count(*) FILTER (WHERE status = 'left_only') AS lo, count(*) FILTER (WHERE status = 'right_only') AS ro FROM s),
+reg AS (SELECT DISTINCT name, description, left_schema, left_table, left_connection, right_schema, right_table,
+  right_connection FROM compare_registry WHERE name = '{name}')
+SELECT reg.name, reg.description, reg.left_schema || '.' || reg.left_table AS left_source, reg.left_connection,
+  reg.right_schema || '.' || reg.right_table AS right_source, reg.right_connection, '{key}' AS primary_key,
+  CAST(m + d + lo AS BIGINT) AS left_total, CAST(m + d + ro AS BIGINT) AS right_total,
+  CAST(m + d AS BIGINT) AS matched_keys, CAST(m AS BIGINT) AS exact_matches, CAST(d AS BIGINT) AS changed_rows,
+  CAST(lo AS BIGINT) AS left_only, CAST(ro AS BIGINT) AS right_only,
+  CASE WHEN m + d + lo + ro = 0 THEN 1.0 ELSE m / (m + d + lo + ro) END AS exact_match_rate,
+  CASE WHEN d + lo + ro = 0 THEN 'MATCH' ELSE 'DIFFERENCES FOUND' END AS verdict
+FROM c, reg"""
+
+
+RECONCILE_LEDGER_DAILY_SQL = summary_sql(LEDGER_DAILY_ALIGNED_SQL, "ledger_daily", "entry_id")
+RECONCILE_LEDGER_RELAXED_SQL = summary_sql(_sql_aligned(True, False, "0.0001"), "ledger_relaxed", "entry_id")
+RECONCILE_LEDGER_STRICT_SQL = summary_sql(
+    _sql_aligned(False, True, None, LEDGER_COMPARED + ("updated_at",)), "ledger_strict", "entry_id"
+)
+RECONCILE_DISCOVERED_KEY_SQL = summary_sql(LEDGER_DAILY_ALIGNED_SQL, "ledger_discovered", "entry_id")
+LIVE_SOURCE_RECONCILE_SQL = RECONCILE_LEDGER_DAILY_SQL

@@ -31,3 +31,18 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, sf001, query, sql):
     assert_same_rows(spark_rows(query(spark, sf001)), duck_rows(sql, sf001, LEDGER_TABLES))
+
+
+def test_run_summaries_match_reference_sql(spark, sf001):
+    from parity.plans import positions, runs
+
+    tables = LEDGER_TABLES + ("position_left", "position_right", "compare_registry", "constraint_catalog", "constraint_columns")
+    for query, sql in [
+        (runs.reconcile_ledger_daily, ledger.RECONCILE_LEDGER_DAILY_SQL),
+        (runs.reconcile_ledger_relaxed, ledger.RECONCILE_LEDGER_RELAXED_SQL),
+        (runs.reconcile_ledger_strict, ledger.RECONCILE_LEDGER_STRICT_SQL),
+        (runs.reconcile_discovered_key, ledger.RECONCILE_DISCOVERED_KEY_SQL),
+        (runs.reconcile_positions_eod, positions.RECONCILE_POSITIONS_EOD_SQL),
+        (runs.live_source_reconcile, ledger.LIVE_SOURCE_RECONCILE_SQL),
+    ]:
+        assert_same_rows(spark_rows(query(spark, sf001)), duck_rows(sql, sf001, tables))

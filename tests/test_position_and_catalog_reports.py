@@ -26,3 +26,18 @@ CASES = [
 @pytest.mark.parametrize("query,sql,tables", CASES, ids=[q.__name__ for q, _, _ in CASES])
 def test_matches_reference_sql(spark, sf001, query, sql, tables):
     assert_same_rows(spark_rows(query(spark, sf001)), duck_rows(sql, sf001, tables))
+
+
+REGISTRY_CASES = [
+    (catalog.registry_validation, catalog.REGISTRY_VALIDATION_SQL),
+    (catalog.key_resolution, catalog.KEY_RESOLUTION_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", REGISTRY_CASES, ids=[q.__name__ for q, _ in REGISTRY_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_registry_reports_match_reference_sql(spark, data_dir, folder, query, sql):
+    import os
+
+    root = os.path.join(data_dir, folder)
+    assert_same_rows(spark_rows(query(spark, root)), duck_rows(sql, root, CATALOG_TABLES))
