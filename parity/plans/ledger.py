@@ -386,3 +386,30 @@ RECONCILE_LEDGER_STRICT_SQL = summary_sql(
 )
 RECONCILE_DISCOVERED_KEY_SQL = summary_sql(LEDGER_DAILY_ALIGNED_SQL, "ledger_discovered", "entry_id")
 LIVE_SOURCE_RECONCILE_SQL = RECONCILE_LEDGER_DAILY_SQL
+
+
+def _evidence_counts_sql(aligned: str, cap: int | None, with_summary: bool) -> str:
+    """SQL of the row count of every evidence table written for a comparison."""
+    def capped(expr: str) -> str:
+        return f"least({expr}, {cap})" if cap is not None else expr
+
+    per_column = "\nUNION ALL\n".join(
+        f"SELECT 'column_differences' AS kind, '{c}' AS \"column\", count(*) FILTER (WHERE d_{c}) AS n FROM s"
+        for c in LEDGER_COMPARED
+    )
+    head = ""
+    if with_summary:
+        head = f"""SELECT 'summary' AS kind, NULL AS "column", CAST(1 AS BIGINT) AS row_count
+UNION ALL SELECT 'changed_columns', NULL, CAST(count(*) AS BIGINT) FROM cols WHERE n > 0
+UNION ALL """
+    return aligned + f""", cols AS (
+{per_column}
+)
+{head}SELECT 'left_only' AS kind, NULL AS "column",
+  CAST({capped("count(*) FILTER (WHERE status = 'left_only')")} AS BIGINT) AS row_count FROM s
+UNION ALL SELECT 'right_only', NULL, CAST({capped("count(*) FILTER (WHERE status = 'right_only')")} AS BIGINT) FROM s
+UNION ALL SELECT kind, "column", CAST({capped("n")} AS BIGINT) FROM cols WHERE n > 0"""
+
+
+EVIDENCE_BUNDLE_WRITE_SQL = _evidence_counts_sql(_sql_aligned(True, False, "0.0001"), 25, True)
+EVIDENCE_FULL_EXPORT_SQL = _evidence_counts_sql(LEDGER_DAILY_ALIGNED_SQL, None, False)

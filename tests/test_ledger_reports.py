@@ -46,3 +46,13 @@ def test_run_summaries_match_reference_sql(spark, sf001):
         (runs.live_source_reconcile, ledger.LIVE_SOURCE_RECONCILE_SQL),
     ]:
         assert_same_rows(spark_rows(query(spark, sf001)), duck_rows(sql, sf001, tables))
+
+
+def test_bundle_row_counts_match_reference_sql(spark, sf001):
+    from parity.plans import runs
+
+    for query, sql in [
+        (runs.evidence_bundle_write, ledger.EVIDENCE_BUNDLE_WRITE_SQL),
+        (runs.evidence_full_export, ledger.EVIDENCE_FULL_EXPORT_SQL),
+    ]:
+        assert_same_rows(spark_rows(query(spark, sf001)), duck_rows(sql, sf001, LEDGER_TABLES + ("compare_registry",)))
