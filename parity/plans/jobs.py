@@ -194,6 +194,7 @@ def reconcile_many(
     catalog: DataFrame | None = None,
     columns: DataFrame | None = None,
     names=None,
+    max_concurrent: int = 4,
 ) -> DataFrame:
     """Run every named comparison of ``registry`` (or only ``names``); one outcome row per name.
 
@@ -211,7 +212,8 @@ def reconcile_many(
         valid = distinct_definitions(registry).where(F.col("name").isin([n for n, r in validation.items() if not r]))
         resolved = {r["name"]: (r["outcome"], r["key"]) for r in resolve_keys(valid, catalog, columns).collect()}
     wanted = sorted(validation) if names is None else list(names)
-    out = []
+    out: list = []
+    pending = []  # (position in out, definition) of comparisons still to run
     for name in wanted:
         reasons = validation.get(name)
         if reasons is None:
@@ -236,7 +238,15 @@ def reconcile_many(
                 out.append(_outcome_row(name, f"key_{outcome}"))
                 continue
             definition = definition.with_key(key)
-        out.append(_run_one(spark, definition, sources, output_root, run_id, catalog, columns))
+        pending.append((len(out), definition))
+        out.append(None)
+    # Comparisons are independent Spark jobs; run a few at once so small ones overlap.
+    with ThreadPoolExecutor(max_workers=max(1, max_concurrent)) as pool:
+        futures = [
+            (i, pool.submit(_run_one, spark, d, sources, output_root, run_id, catalog, columns)) for i, d in pending
+        ]
+        for i, f in futures:
+            out[i] = f.result()
     return spark.createDataFrame(out, OUTCOME_SCHEMA)
 
 
