@@ -9,8 +9,6 @@ Spark's canonical text.  A null value stays null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity.functions.predicates import is_text, sql_string
@@ -34,16 +32,3 @@ def render_text_sql(x: str, t: T.DataType) -> str:
 TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 TIMESTAMP_NTZ_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-
-def render_text(c: Column, t: T.DataType) -> Column:
-    if is_text(t):
-        return c.cast("string")
-    if isinstance(t, (T.ArrayType, T.StructType, T.MapType)):
-        return F.to_json(c)
-    if isinstance(t, T.TimestampType):
-        return F.date_format(c, TIMESTAMP_PATTERN)
-    if isinstance(t, T.TimestampNTZType):
-        return F.date_format(c, TIMESTAMP_NTZ_PATTERN)
-    if isinstance(t, T.BinaryType):
-        return F.hex(c)
-    return c.cast("string")

@@ -32,10 +32,6 @@ from parity.spec import Rules
 
 STATUSES = ("matching", "different", "left_only", "right_only")
 
-STATUS_COUNTS_SCHEMA = T.StructType(
-    [T.StructField(n, T.LongType(), False) for n in ("matching", "different", "left_only", "right_only", "left_total", "right_total")]
-)
-
 COLUMN_COUNTS_SCHEMA = T.StructType(
     [
         T.StructField("column", T.StringType(), False),

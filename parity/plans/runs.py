@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parity.operators.limits import apply_cut, cut_for, partition_counts
 from parity.plans import ledger
-from parity.plans.jobs import SUMMARY_SCHEMA, reconcile_live, reconcile_many, reconcile_run
+from parity.plans.jobs import reconcile_live, reconcile_many, reconcile_run
 from parity.plans.lake import lake_sources, read_table
 from parity.sources import storage
 from parity.sources.bundle import export_evidence
@@ -127,8 +127,6 @@ def source_table_scan(spark: SparkSession, root: str) -> DataFrame:
     return lake_sources(root).read(spark, SourceRef("lake", "GL", "ledger_left"), "entry_id")
 
 
-SUMMARY_COLUMNS = [f.name for f in SUMMARY_SCHEMA.fields]
-
 
 def live_source_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Summary row of ledger_daily computed in one pass over unstaged sources."""

@@ -46,10 +46,15 @@ class Bundle:
 
 
 def _writer(df: DataFrame, fmt: str):
-    w = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        w = w.option("header", "true")
-    return w
+        # CSV holds only flat values: nested ones are written as JSON text.
+        nested = (T.ArrayType, T.StructType, T.MapType)
+        df = df.select(
+            *[F.to_json(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, nested) else F.col(f"`{f.name}`")
+              for f in df.schema.fields]
+        )
+        return df.write.mode("errorifexists").format(fmt).option("header", "true")
+    return df.write.mode("errorifexists").format(fmt)
 
 
 def write_bundle(
@@ -128,10 +133,6 @@ def write_bundle(
     return Bundle(location, spark.read.schema(MANIFEST_SCHEMA).parquet(f"{location}/manifest"))
 
 
-def read_bundle_table(spark: SparkSession, location: str, folder: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(f"{location}/{folder}")
-
-
 def export_evidence(spark: SparkSession, comparison: Comparison, summary: Summary, location: str, fmt: str = "parquet") -> DataFrame:
     """Write every evidence table in full (no cap), each to its own folder.
 

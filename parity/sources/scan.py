@@ -14,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from parity.spec import SourceRef
 
@@ -93,7 +92,3 @@ class SourceCatalog:
             raise SourceUnavailable(f"no reader for connection {source.connection!r} ({source.qualified})")
         return conn.read(spark, source, partition_column)
 
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """Zero rows that keep the given columns and types."""
-    return spark.createDataFrame([], schema)

@@ -156,3 +156,14 @@ def test_reconcile_many_outcomes_and_resume(spark):
     assert {r["name"]: tuple(r) for r in resumed} == {r["name"]: tuple(r) for r in rows}
     assert first.count() == 1
     assert json.loads(storage.read_text(spark, f"{loose_bundle}/outcome.json"))[1] == "compared"
+
+
+def test_csv_bundle_renders_nested_values_as_json(spark):
+    lake, out = fresh_dir(), fresh_dir()
+    schema = "ID bigint, TAGS array<string>"
+    _write_lake(spark, lake, [(1, ["a", "b"]), (2, None)], [(1, ["b", "a"]), (3, ["c"])], schema)
+    d = Definition("csvrun", SourceRef("lake", "S", "t_left"), SourceRef("lake", "S", "t_right"), primary_key=("ID",))
+    result = reconcile_run(spark, d, SourceCatalog({"lake": LakeConnection(lake)}), out, "r1", fmt="csv")
+    diffs = spark.read.option("header", "true").csv(f"{result.location}/column_differences/0001").collect()
+    assert [(r["ID"], r["left_value"], r["right_value"]) for r in diffs] == [("1", '["a","b"]', '["b","a"]')]
+    assert result.summary.first()["changed_rows"] == 1
