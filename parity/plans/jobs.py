@@ -283,6 +283,22 @@ __all__ = [
 ]
 
 
+def _collapse_by_key(df: DataFrame, key) -> DataFrame:
+    """One row per key value: the row (any one, when repeated) and ``_rows``, how many there were.
+
+    The count is combined map-side, so a key repeated on a large share of the rows is
+    reduced to one row per task before the shuffle and never multiplies in a join.
+    """
+    inner = [f"_c{i}" for i in range(len(df.columns))]
+    renamed = df.toDF(*inner)
+    key_cols = [inner[df.columns.index(k)] for k in key]
+    collapsed = renamed.groupBy(*key_cols).agg(
+        F.count(F.lit(1)).alias("_rows"), F.first(F.struct(*[c for c in inner if c not in key_cols])).alias("_row")
+    )
+    ordered = [F.col(c) if c in key_cols else F.col(f"_row.{c}") for c in inner]
+    return collapsed.select(*[c.alias(n) for c, n in zip(ordered, df.columns)], "_rows")
+
+
 def reconcile_live(
     spark: SparkSession,
     definition: Definition,
@@ -293,26 +309,25 @@ def reconcile_live(
 ) -> tuple[DataFrame, Comparison]:
     """Compare two sources that may change while they are read, without staging them first.
 
-    Each source is read exactly once: the alignment is built in one pass, with a row
-    identity taken from each side at scan time, and checkpointed to the shared work
-    folder.  The duplicate-key check, the counts and any evidence are then all derived
-    from that one checkpoint, so they agree with each other even if the sources moved
-    on meanwhile.  Returns the summary row and the checkpointed comparison.
+    Each source is read exactly once.  Both sides are collapsed to one row per key (with
+    the number of rows the key had), aligned, and the alignment is checkpointed to the
+    shared work folder.  The duplicate-key check, the counts and any evidence all come
+    from that one checkpoint, so they agree with each other even if the sources moved on
+    meanwhile, and a heavily repeated key is caught without ever being joined.  Returns
+    the summary row and the checkpointed comparison.
     """
     _, key = resolve_key(spark, definition, catalog, columns)
-    left = sources.read(spark, definition.left).withColumn("_row_id", F.monotonically_increasing_id())
-    right = sources.read(spark, definition.right).withColumn("_row_id", F.monotonically_increasing_id())
+    left = _collapse_by_key(sources.read(spark, definition.left), key)
+    right = _collapse_by_key(sources.read(spark, definition.right), key)
     comparison = Comparison(
-        left, right, key, exclude=tuple(definition.exclude_columns) + ("_row_id",), rules=definition.rules,
+        left, right, key, exclude=tuple(definition.exclude_columns) + ("_rows",), rules=definition.rules,
         check_unique=False,
     )
     comparison.checkpointed()
     a = comparison.aligned()
-    lid, rid = comparison._l("_row_id"), comparison._r("_row_id")
-    per_key = a.groupBy(*[f"_k{i}" for i in range(len(key))]).agg(
-        F.count_distinct(lid).alias("_nl"), F.count_distinct(rid).alias("_nr")
-    )
-    dup = per_key.agg(F.max("_nl").alias("l"), F.max("_nr").alias("r")).first()
+    dup = a.agg(
+        F.max(comparison._l("_rows")).alias("l"), F.max(comparison._r("_rows")).alias("r")
+    ).first()
     if (dup["l"] or 0) > 1:
         raise DuplicateKeyError("left", key)
     if (dup["r"] or 0) > 1:

@@ -167,3 +167,22 @@ def test_csv_bundle_renders_nested_values_as_json(spark):
     diffs = spark.read.option("header", "true").csv(f"{result.location}/column_differences/0001").collect()
     assert [(r["ID"], r["left_value"], r["right_value"]) for r in diffs] == [("1", '["a","b"]', '["b","a"]')]
     assert result.summary.first()["changed_rows"] == 1
+
+
+def test_live_reconcile_is_single_pass_and_rejects_hot_duplicates(spark):
+    from parity.operators.keys import DuplicateKeyError
+    from parity.plans.jobs import reconcile_live
+
+    lake = fresh_dir()
+    _write_lake(spark, lake, _as_decimal_rows(LEFT), _as_decimal_rows(RIGHT), SCHEMA)
+    summary, comparison = reconcile_live(spark, _definition(), SourceCatalog({"lake": LakeConnection(lake)}))
+    s = summary.first()
+    assert (s["exact_matches"], s["changed_rows"], s["left_only"], s["right_only"]) == (24, 12, 4, 5)
+    assert {r["ID"] for r in comparison.left_only_rows().collect()} == {1, 2, 3, 4}
+    assert "_rows" not in comparison.columns
+    # Made-up hot key: one key on most rows of both sides.
+    hot = fresh_dir()
+    rows = [(7, f"n{i}", None) for i in range(300)] + [(i, "x", None) for i in range(8, 20)]
+    _write_lake(spark, hot, rows, rows, SCHEMA)
+    with pytest.raises(DuplicateKeyError, match="left"):
+        reconcile_live(spark, _definition(), SourceCatalog({"lake": LakeConnection(hot)}))
