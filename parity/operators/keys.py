@@ -43,9 +43,11 @@ def duplicate_keys(left: DataFrame, right: DataFrame, key) -> DataFrame:
 
 def assert_unique_keys(left: DataFrame, right: DataFrame, key) -> None:
     """Raise ``DuplicateKeyError`` for the left side first, then the right, if any key repeats."""
-    sides = {r["side"] for r in duplicate_keys(left, right, key).select("side").distinct().collect()}
+    found = duplicate_keys(left, right, key).agg(
+        F.max(F.col("side") == "left").alias("left"), F.max(F.col("side") == "right").alias("right")
+    ).first()
     for s in ("left", "right"):
-        if s in sides:
+        if found[s]:
             raise DuplicateKeyError(s, key)
 
 
