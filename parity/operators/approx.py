@@ -16,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parity.functions.predicates import sql_ident
 from parity.operators.compare import STATUSES, Comparison
 from parity.spec import Rules
 
@@ -27,7 +28,7 @@ def key_hash(df: DataFrame, key, seed: int = 0) -> Column:
     """Uniform 53-bit hash of the key parts; a null part hashes differently from any value."""
     parts = []
     for k in key:
-        c = F.col(f"`{k}`")
+        c = F.col(sql_ident(k))
         parts += [c, c.isNull()]
     return F.xxhash64(F.lit(seed), *parts).bitwiseAND(F.lit(_HASH_SPACE - 1))
 
@@ -89,8 +90,8 @@ def estimate_key_overlap(
     f = fraction_for(min(left.count(), right.count()), needed)
     while True:
         sides = (
-            sample_keys(left, key, f, seed).select(*[F.col(f"`{k}`").alias(k) for k in key], F.lit(True).alias("_l"), F.lit(False).alias("_r"))
-            .unionByName(sample_keys(right, key, f, seed).select(*[F.col(f"`{k}`").alias(k) for k in key], F.lit(False).alias("_l"), F.lit(True).alias("_r")))
+            sample_keys(left, key, f, seed).select(*[F.col(sql_ident(k)).alias(k) for k in key], F.lit(True).alias("_l"), F.lit(False).alias("_r"))
+            .unionByName(sample_keys(right, key, f, seed).select(*[F.col(sql_ident(k)).alias(k) for k in key], F.lit(False).alias("_l"), F.lit(True).alias("_r")))
         )
         per_key = sides.groupBy(*key).agg(F.max("_l").alias("_l"), F.max("_r").alias("_r"))
         row = per_key.agg(
@@ -120,8 +121,8 @@ def estimate_match_rate(
     ``half_width`` even at a rate of one half.  The same ``seed`` gives the same row.
     """
     key = list(key)
-    union_keys = left.select(*[F.col(f"`{k}`") for k in key]).unionByName(right.select(*[F.col(f"`{k}`") for k in key]))
-    population = union_keys.agg(F.approx_count_distinct(F.struct(*[F.col(f"`{k}`") for k in key]), 0.01).alias("n")).first()["n"]
+    union_keys = left.select(*[F.col(sql_ident(k)) for k in key]).unionByName(right.select(*[F.col(sql_ident(k)) for k in key]))
+    population = union_keys.agg(F.approx_count_distinct(F.struct(*[F.col(sql_ident(k)) for k in key]), 0.01).alias("n")).first()["n"]
     n0 = (z / half_width) ** 2 * 0.25
     needed = n0 / (1 + n0 / max(population, 1))
     f = fraction_for(population, needed * 1.1)

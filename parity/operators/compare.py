@@ -41,10 +41,6 @@ COLUMN_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _q(name: str) -> str:
-    return f"`{name}`"
-
-
 @dataclass(frozen=True)
 class Summary:
     """Complete counts of one comparison, as plain numbers on the driver."""
@@ -240,7 +236,7 @@ class Comparison:
         self._lazy_matched = self._lazy_counts = None
         return self
 
-    def _key_out(self, names=None) -> list[Column]:
+    def _key_out(self) -> list[Column]:
         return [F.col(f"_k{i}").alias(k) for i, k in enumerate(self.key)]
 
     def _guard_names(self, extra) -> None:
@@ -331,7 +327,7 @@ class Comparison:
         m = self._matched().where(F.expr(any_true_sql([f"_d{i}" for i in range(len(self.columns))])))
         exploded = m.select(*out_schema, F.explode(cells).alias("_cell"))
         return exploded.select(
-            *[F.col(_q(k)) for k in self.key],
+            *[F.col(sql_ident(k)) for k in self.key],
             F.col("_cell.column").alias("column"),
             F.col("_cell.left_value").alias("left_value"),
             F.col("_cell.right_value").alias("right_value"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parity.functions.predicates import sql_ident
 from parity.operators.schema import ComparisonError
 
 
@@ -34,7 +35,7 @@ def duplicate_keys(left: DataFrame, right: DataFrame, key) -> DataFrame:
     inner = [f"_k{i}" for i in range(len(key))]
 
     def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("side"), *[F.col(f"`{k}`").alias(i) for k, i in zip(key, inner)])
+        return df.select(F.lit(name).alias("side"), *[F.col(sql_ident(k)).alias(i) for k, i in zip(key, inner)])
 
     both = side(left, "left").unionByName(side(right, "right"))
     dups = both.groupBy("side", *inner).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
@@ -54,7 +55,7 @@ def assert_unique_keys(left: DataFrame, right: DataFrame, key) -> None:
 def single_side_duplicates(df: DataFrame, key_cols: list[str]) -> DataFrame:
     """Key values that occur on more than one row of one table, with ``row_count``."""
     inner = [f"_k{i}" for i in range(len(key_cols))]
-    keyed = df.select(*[F.col(f"`{k}`").alias(i) for k, i in zip(key_cols, inner)])
+    keyed = df.select(*[F.col(sql_ident(k)).alias(i) for k, i in zip(key_cols, inner)])
     dups = keyed.groupBy(*inner).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
     return dups.select(*[F.col(i).alias(k) for i, k in zip(inner, key_cols)], "row_count")
 

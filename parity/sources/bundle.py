@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from parity.functions.predicates import sql_ident
 from parity.operators.compare import Comparison, Summary
 from parity.operators.limits import apply_cut, cut_for, partition_counts
 from parity.sources import storage
@@ -50,7 +51,7 @@ def _writer(df: DataFrame, fmt: str):
         # CSV holds only flat values: nested ones are written as JSON text.
         nested = (T.ArrayType, T.StructType, T.MapType)
         df = df.select(
-            *[F.to_json(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, nested) else F.col(f"`{f.name}`")
+            *[F.to_json(F.col(sql_ident(f.name))).alias(f.name) if isinstance(f.dataType, nested) else F.col(sql_ident(f.name))
               for f in df.schema.fields]
         )
         return df.write.mode("errorifexists").format(fmt).option("header", "true")

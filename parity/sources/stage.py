@@ -12,7 +12,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from parity.functions.predicates import sql_ident
 from parity.sources import storage
 
 # Batches per write job: a union of this many batches is written at once, which keeps
@@ -47,7 +49,7 @@ def stage_snapshot(spark: SparkSession, batches: Iterable[DataFrame], location:
         df = group[0]
         for b in group[1:]:
             df = df.unionByName(b)
-        df.select(*[f"`{c}`" for c in schema.names]).write.mode("append").parquet(data)
+        df.select(*[F.col(sql_ident(c)) for c in schema.names]).write.mode("append").parquet(data)
         written = True
 
     for batch in it:

@@ -229,3 +229,10 @@ def test_all_column_differences_render_values_as_text(spark):
     right = df(spark, [(1, None, ["a", "null"], 2.5)], schema).withColumn("D", F.lit("2026-01-02").cast("date"))
     rows = {r["column"]: (r["left_value"], r["right_value"]) for r in Comparison(left, right, ["ID"]).all_column_differences().collect()}
     assert rows == {"D": (None, "2026-01-02"), "T": ('["a",null]', '["a","null"]'), "X": ("1.5", "2.5")}
+
+
+def test_long_form_differences_with_backticks_in_key_names(spark):
+    left = df(spark, [(1, "a")], "`we``ird` bigint, V string")
+    right = df(spark, [(1, "b")], "`we``ird` bigint, V string")
+    rows = [tuple(r) for r in Comparison(left, right, ["we`ird"]).all_column_differences().collect()]
+    assert rows == [(1, "V", "a", "b")]

@@ -60,3 +60,22 @@ def test_match_rate_sample_on_positions(spark, sf001):
     exact = positions.coverage_metrics(spark, sf001).first()["exact_match_rate"]
     assert row["margin"] <= 0.01 and abs(row["estimated_rate"] - exact) <= 0.01
     assert Rules(numeric_tolerance=0.01) == Rules(numeric_tolerance=0.01)
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+_values = st.one_of(st.none(), st.sampled_from(["a", "b", " a", "A"]))
+_tables = st.dictionaries(st.one_of(st.none(), st.integers(0, 40)), st.tuples(_values, _values), max_size=25)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(left=_tables, right=_tables)
+def test_drilldown_equals_brute_force(spark, left, right):
+    schema = "K bigint, A string, B string"
+    lf = spark.createDataFrame([(k, a, b) for k, (a, b) in left.items()], schema)
+    rf = spark.createDataFrame([(k, a, b) for k, (a, b) in right.items()], schema)
+    got = {(r["K"], r["status"]) for r in drilldown(lf, rf, ["K"]).collect()}
+    brute = {(r["K"], r["status"]) for r in Comparison(lf, rf, ["K"], rules=Rules(trim_strings=False)).row_status().collect()
+             if r["status"] != "matching"}
+    assert got == brute
