@@ -56,3 +56,36 @@ def test_bundle_row_counts_match_reference_sql(spark, sf001):
         (runs.evidence_full_export, ledger.EVIDENCE_FULL_EXPORT_SQL),
     ]:
         assert_same_rows(spark_rows(query(spark, sf001)), duck_rows(sql, sf001, LEDGER_TABLES + ("compare_registry",)))
+
+
+def test_schema_alignment_roles_and_types(spark, sf001):
+    rows = {r["column"]: (r["left_type"], r["right_type"], r["role"], r["compatible"])
+            for r in ledger.schema_alignment(spark, sf001).collect()}
+    assert rows["entry_id"] == ("bigint", "bigint", "key", True)
+    assert rows["updated_at"] == ("timestamp", "timestamp", "excluded", True)
+    assert rows["legacy_gl_code"] == ("string", None, "left_only_column", None)
+    assert rows["replica_loaded_at"] == (None, "timestamp", "right_only_column", None)
+    assert rows["amount"] == ("decimal(18,2)", "decimal(18,2)", "compared", True)
+    assert rows["tags"][2] == "compared" and rows["tags"][0] == "array<string>"
+    assert sum(1 for v in rows.values() if v[2] == "compared") == len(ledger.LEDGER_COMPARED)
+
+
+def test_capped_evidence_keeps_exactly_the_cap_of_genuine_rows(spark, sf001):
+    from parity.plans import runs
+
+    kept = runs.capped_evidence(spark, sf001).collect()
+    c = ledger.relaxed(spark, sf001)
+    full = {
+        ("left_only", None): {r["entry_id"] for r in c.left_only_rows().collect()},
+        ("right_only", None): {r["entry_id"] for r in c.right_only_rows().collect()},
+    }
+    for col in c.summary().changed_columns:
+        full[("column", col)] = {r["entry_id"] for r in c.column_differences(col).collect()}
+    by_table = {}
+    for r in kept:
+        by_table.setdefault((r["evidence"], r["column"]), []).append(r["entry_id"])
+    assert set(by_table) <= set(full)
+    for table, members in full.items():
+        got = by_table.get(table, [])
+        assert len(got) == len(set(got)) == min(25, len(members))
+        assert set(got) <= members
