@@ -223,10 +223,15 @@ class Comparison:
         """Write the alignment to ``path`` (Parquet) and serve every later output from it.
 
         The join then runs once however many outputs are derived, and all of them see
-        the same rows even if the sources change.  Returns ``self``.
+        the same rows even if the sources change.  The table is partitioned by status,
+        so evidence of one kind reads only its own folder.  Returns ``self``.
         """
-        self.aligned().write.mode("errorifexists").parquet(path)
-        self._aligned = self.spark.read.parquet(path)
+        aligned = self.aligned()
+        # Partitioned by status: one-sided and changed rows are then read from their own
+        # folders (partition pruning), never from the bulk of matching rows.
+        aligned.write.mode("errorifexists").partitionBy("_status").parquet(path)
+        schema = T.StructType([f for f in aligned.schema.fields if f.name != "_status"] + [aligned.schema["_status"]])
+        self._aligned = self.spark.read.schema(schema).parquet(path)
         self._lazy_matched = self._lazy_counts = None
         return self
 
@@ -236,6 +241,18 @@ class Comparison:
         self._lazy_matched = self._lazy_counts = None
         return self
 
+    def evidence_rows(self) -> dict:
+        """Aligned-row filters of the evidence tables, by kind.
+
+        ``left_only`` and ``right_only``, and ``column:<name>`` for each compared column;
+        each filter names the status, so a materialised alignment prunes to its folder.
+        """
+        status = F.col("_status")
+        preds = {"left_only": status == "left_only", "right_only": status == "right_only"}
+        for i, c in enumerate(self.columns):
+            preds[f"column:{c}"] = (status == "different") & F.col(f"_d{i}")
+        return preds
+
     def _key_out(self) -> list[Column]:
         return [F.col(f"_k{i}").alias(k) for i, k in enumerate(self.key)]
 
@@ -264,21 +281,21 @@ class Comparison:
     def left_only_rows(self) -> DataFrame:
         """Whole left rows, every column in left order, whose key is absent on the right."""
         if self._aligned is not None:
-            return self._restore_left(self._aligned.where(~F.col("_rp")))
+            return self._restore_left(self._aligned.where(F.col("_status") == "left_only"))
         keys = self._right_side().select(*[self._r(k) for k in self.key])
         return self._restore_left(self._left_side().join(keys, self._key_condition(), "left_anti"))
 
     def right_only_rows(self) -> DataFrame:
         """Whole right rows, every column in right order, whose key is absent on the left."""
         if self._aligned is not None:
-            return self._restore_right(self._aligned.where(~F.col("_lp")))
+            return self._restore_right(self._aligned.where(F.col("_status") == "right_only"))
         keys = self._left_side().select(*[self._l(k) for k in self.key])
         return self._restore_right(self._right_side().join(keys, self._key_condition(), "left_anti"))
 
     def _matched(self) -> DataFrame:
         """Matched keys only: the aligned rows present on both sides, or an inner join."""
         if self._aligned is not None:
-            return self._aligned.where(F.col("_lp") & F.col("_rp"))
+            return self._aligned.where(F.col("_status").isin("matching", "different"))
         if self._lazy_matched is not None:
             return self._lazy_matched
         j = self._joined("inner")
@@ -297,7 +314,11 @@ class Comparison:
         """
         i = self._check_compared(column)
         self._guard_names(["left_value", "right_value"])
-        return self._matched().where(F.col(f"_d{i}")).select(
+        if self._aligned is not None:
+            rows = self._aligned.where(self.evidence_rows()[f"column:{column}"])
+        else:
+            rows = self._matched().where(F.col(f"_d{i}"))
+        return rows.select(
             *self._key_out(),
             F.col(self._l(column)).alias("left_value"),
             F.col(self._r(column)).alias("right_value"),

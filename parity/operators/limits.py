@@ -2,41 +2,29 @@
 
 ``df.orderBy(k).limit(n)`` keeps a top-n heap per partition and merges all of them in
 one task, so a large cap funnels up to ``n`` rows per partition through a single task.
-Here the rows of each capped table are counted per partition instead (one small row
-per partition and table reaches the driver), the driver works out the cut, and every
-partition is filtered in place.  The kept rows are an arbitrary but exact
-``min(n, total)`` subset of the table.
+Here the rows of a capped table are counted per partition instead (one small row per
+partition reaches the driver), the driver works out the cut, and every partition is
+filtered in place.  The kept rows are an arbitrary but exact ``min(n, total)`` subset
+of the table.
 
-Counting and filtering are two passes, so the input must be deterministic between
-them: read it from written files or a checkpoint.
+Counting and filtering are two passes over the same rows, so the input must be
+deterministic between them: read it from written files or a checkpoint, with the
+same filter in both passes (the file splits, and so the partition numbers, then match).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # monotonically_increasing_id keeps the record number within a partition in its low 33 bits.
 _ROW_BITS_MASK = (1 << 33) - 1
 
 
-def partition_counts(df: DataFrame, predicates: dict) -> dict:
-    """Rows per input partition satisfying each predicate, from one pass over ``df``.
-
-    Returns ``{name: [(partition, count), ...]}`` sorted by partition.
-    """
-    names = list(predicates)
-    if not names:
-        return {}
-    rows = (
-        df.groupBy(F.spark_partition_id().alias("_p"))
-        .agg(*[F.count_if(predicates[n]).alias(f"_c{i}") for i, n in enumerate(names)])
-        .collect()
-    )
-    out = {}
-    for i, n in enumerate(names):
-        out[n] = sorted((r["_p"], r[f"_c{i}"]) for r in rows if r[f"_c{i}"])
-    return out
+def partition_counts(rows: DataFrame) -> list:
+    """``[(partition, count), ...]`` of ``rows``, sorted by partition, empty partitions left out."""
+    counted = rows.groupBy(F.spark_partition_id().alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
+    return sorted((r["_p"], r["_n"]) for r in counted)
 
 
 def cut_for(per_part: list, n: int):
@@ -55,9 +43,8 @@ def cut_for(per_part: list, n: int):
     return last_part, last_rows
 
 
-def apply_cut(df: DataFrame, predicate: Column, cut) -> DataFrame:
-    """Rows of ``df`` satisfying ``predicate``, limited by a cut from ``cut_for``."""
-    rows = df.where(predicate)
+def apply_cut(rows: DataFrame, cut) -> DataFrame:
+    """``rows`` limited by a cut from ``cut_for`` (all of them when the cut is None)."""
     if cut is None:
         return rows
     last_part, last_rows = cut
@@ -67,8 +54,12 @@ def apply_cut(df: DataFrame, predicate: Column, cut) -> DataFrame:
     return tagged.where(keep).drop("_cap_part", "_cap_id")
 
 
-def cap_rows(df: DataFrame, n: int) -> tuple[DataFrame, int]:
-    """Return ``(capped, full_count)``: at most ``n`` rows of ``df`` and its full row count."""
-    per_part = partition_counts(df, {"all": F.lit(True)})["all"]
-    total = sum(c for _, c in per_part)
-    return apply_cut(df, F.lit(True), cut_for(per_part, n)), total
+def cap_rows(rows: DataFrame, n: int, total: int | None = None) -> tuple[DataFrame, int]:
+    """Return ``(capped, full_count)``: at most ``n`` rows of ``rows`` and its full row count.
+
+    When ``total`` is known and within the cap, no counting pass is run.
+    """
+    if total is not None and total <= n:
+        return rows, total
+    per_part = partition_counts(rows)
+    return apply_cut(rows, cut_for(per_part, n)), sum(c for _, c in per_part)

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.operators.limits import apply_cut, cut_for, partition_counts
+from parity.operators.limits import cap_rows
 from parity.plans import ledger
 from parity.plans.jobs import reconcile_live, reconcile_many, reconcile_run
 from parity.plans.lake import lake_sources, read_table
@@ -108,14 +108,13 @@ def capped_evidence(spark: SparkSession, root: str, limit: int = 25) -> DataFram
     comparison.materialize(f"{storage.scratch(spark, 'capped')}/aligned")
     counts = comparison.summary()
     a = comparison.aligned()
-    preds = {"left_only": F.col("_lp") & ~F.col("_rp"), "right_only": ~F.col("_lp")}
-    for c in counts.changed_columns:
-        preds[f"column:{c}"] = F.col(f"_d{comparison.columns.index(c)}")
-    per_part = partition_counts(a, preds)
+    preds = comparison.evidence_rows()
+    kinds = ["left_only", "right_only"] + [f"column:{c}" for c in counts.changed_columns]
     out = None
-    for kind, pred in preds.items():
+    for kind in kinds:
         evidence, column = ("column", kind.split(":", 1)[1]) if kind.startswith("column:") else (kind, None)
-        rows = apply_cut(a, pred, cut_for(per_part.get(kind, []), limit)).select(
+        capped, _ = cap_rows(a.where(preds[kind]), limit)
+        rows = capped.select(
             F.lit(evidence).alias("evidence"), F.lit(column).cast("string").alias("column"), F.col("_k0").alias("entry_id")
         )
         out = rows if out is None else out.unionByName(rows)

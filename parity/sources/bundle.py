@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from parity.functions.predicates import sql_ident
 from parity.operators.compare import Comparison, Summary
-from parity.operators.limits import apply_cut, cut_for, partition_counts
+from parity.operators.limits import cap_rows
 from parity.sources import storage
 
 # Tables of a bundle written at the same time.
@@ -90,36 +90,33 @@ def write_bundle(
     counts_df = spark.createDataFrame(rows, "column string, ordinal int, difference_count bigint")
     put(counts_df, "changed_columns", None, "changed_columns", len(rows))
 
-    evidence = {
-        "left_only": (F.col("_lp") & ~F.col("_rp"), summary.left_only),
-        "right_only": (~F.col("_lp"), summary.right_only),
-    }
+    preds = comparison.evidence_rows()
+    sizes = {"left_only": summary.left_only, "right_only": summary.right_only}
+    sizes.update({f"column:{c}": n for c, n in summary.changed_columns.items()})
+
+    def rows_of(kind: str) -> tuple[DataFrame, int]:
+        # A capped table is counted per partition over exactly the rows it writes.
+        rows = a.where(preds[kind])
+        if limit is None:
+            return rows, sizes[kind]
+        capped, _ = cap_rows(rows, limit, sizes[kind])
+        return capped, min(sizes[kind], limit)
+
+    rows, n = rows_of("left_only")
+    put(comparison._restore_left(rows), "left_only", None, "left_only", n)
+    rows, n = rows_of("right_only")
+    put(comparison._restore_right(rows), "right_only", None, "right_only", n)
     for c in summary.changed_columns:
         i = comparison.columns.index(c)
-        evidence[f"column:{c}"] = (F.col(f"_d{i}"), summary.changed_columns[c])
-    needs_cap = {k: p for k, (p, n) in evidence.items() if limit is not None and n > limit}
-    per_part = partition_counts(a, needs_cap) if needs_cap else {}
-
-    def cut(kind):
-        return cut_for(per_part[kind], limit) if kind in per_part else None
-
-    def kept(kind):
-        n = evidence[kind][1]
-        return n if limit is None else min(n, limit)
-
-    lo_pred = evidence["left_only"][0]
-    put(comparison._restore_left(apply_cut(a, lo_pred, cut("left_only"))), "left_only", None, "left_only", kept("left_only"))
-    ro_pred = evidence["right_only"][0]
-    put(comparison._restore_right(apply_cut(a, ro_pred, cut("right_only"))), "right_only", None, "right_only", kept("right_only"))
-    for c in summary.changed_columns:
-        kind = f"column:{c}"
-        i = comparison.columns.index(c)
-        rows = apply_cut(a, evidence[kind][0], cut(kind)).select(
-            *comparison._key_out(),
-            F.col(comparison._l(c)).alias("left_value"),
-            F.col(comparison._r(c)).alias("right_value"),
+        rows, n = rows_of(f"column:{c}")
+        put(
+            rows.select(
+                *comparison._key_out(),
+                F.col(comparison._l(c)).alias("left_value"),
+                F.col(comparison._r(c)).alias("right_value"),
+            ),
+            "column_differences", c, f"column_differences/{i + 1:04d}", n,
         )
-        put(rows, "column_differences", c, f"column_differences/{i + 1:04d}", kept(kind))
 
     # Each table is its own small job over the written alignment; run several at once so
     # the cluster is not idle between them.
