@@ -413,3 +413,35 @@ UNION ALL SELECT kind, "column", CAST({capped("n")} AS BIGINT) FROM cols WHERE n
 
 EVIDENCE_BUNDLE_WRITE_SQL = _evidence_counts_sql(_sql_aligned(True, False, "0.0001"), 25, True)
 EVIDENCE_FULL_EXPORT_SQL = _evidence_counts_sql(LEDGER_DAILY_ALIGNED_SQL, None, False)
+
+
+def amount_drift_by_account(spark: SparkSession, root: str) -> DataFrame:
+    """Per ledger account, how much money the replica is off on entries whose amount differs."""
+    return breakdowns.value_drift_by(daily(spark, root), "amount", "account_id")
+
+
+AMOUNT_DRIFT_BY_ACCOUNT_SQL = """
+SELECT l.account_id, CAST(count(*) AS BIGINT) AS changed_entries, sum(l.amount) AS left_sum, sum(r.amount) AS right_sum,
+  sum(r.amount - l.amount) AS net_difference, max(abs(r.amount - l.amount)) AS max_abs_difference
+FROM ledger_left l JOIN ledger_right r ON l.entry_id IS NOT DISTINCT FROM r.entry_id
+WHERE l.amount IS DISTINCT FROM r.amount
+GROUP BY l.account_id"""
+
+
+def missing_value_by_posting_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC posting day, how many entries and how much amount exist on one side only."""
+    return breakdowns.one_sided_totals_by(
+        daily(spark, root), "amount", "posted_at", output="posting_day", transform=breakdowns.utc_date
+    )
+
+
+MISSING_VALUE_BY_POSTING_DAY_SQL = """
+WITH lo AS (SELECT l.* FROM ledger_left l WHERE NOT EXISTS (SELECT 1 FROM ledger_right r WHERE r.entry_id IS NOT DISTINCT FROM l.entry_id)),
+ro AS (SELECT r.* FROM ledger_right r WHERE NOT EXISTS (SELECT 1 FROM ledger_left l WHERE l.entry_id IS NOT DISTINCT FROM r.entry_id)),
+u AS (SELECT posted_at, amount, TRUE AS is_left FROM lo UNION ALL SELECT posted_at, amount, FALSE FROM ro)
+SELECT CAST(to_timestamp(floor(epoch_us(posted_at) / 86400000000) * 86400) AS DATE) AS posting_day,
+  CAST(count(*) FILTER (WHERE is_left) AS BIGINT) AS left_only_entries,
+  sum(amount) FILTER (WHERE is_left) AS left_only_sum,
+  CAST(count(*) FILTER (WHERE NOT is_left) AS BIGINT) AS right_only_entries,
+  sum(amount) FILTER (WHERE NOT is_left) AS right_only_sum
+FROM u GROUP BY 1"""

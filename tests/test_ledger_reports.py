@@ -25,6 +25,8 @@ CASES = [
     (ledger.diff_numeric_tolerance, ledger.DIFF_NUMERIC_TOLERANCE_SQL),
     (ledger.diff_any_column, ledger.DIFF_ANY_COLUMN_SQL),
     (ledger.comparable_columns, ledger.COMPARABLE_COLUMNS_SQL),
+    (ledger.amount_drift_by_account, ledger.AMOUNT_DRIFT_BY_ACCOUNT_SQL),
+    (ledger.missing_value_by_posting_day, ledger.MISSING_VALUE_BY_POSTING_DAY_SQL),
 ]
 
 
