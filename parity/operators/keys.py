@@ -60,9 +60,10 @@ def single_side_duplicates(df: DataFrame, key_cols: list[str]) -> DataFrame:
     return dups.select(*[F.col(i).alias(k) for i, k in zip(inner, key_cols)], "row_count")
 
 
-def _ordered_names(pairs: Column) -> Column:
-    """Column names of an array of (position, column_name) structs, in position order."""
-    return F.transform(F.array_sort(pairs), lambda s: s["column_name"])
+def _ordered_names(entries: Column) -> Column:
+    """Column names of an array of (no_position, position, column_name) structs, in
+    position order with unknown positions last, ties by name."""
+    return F.transform(F.array_sort(entries), lambda s: s["column_name"])
 
 
 def declared_keys(catalog: DataFrame, columns: DataFrame) -> DataFrame:
@@ -82,7 +83,9 @@ def declared_keys(catalog: DataFrame, columns: DataFrame) -> DataFrame:
     )
     keyed = pk.join(cols, ["connection_id", "owner", "constraint_name"], "inner")
     return keyed.groupBy("connection_id", "owner", "table_name", "constraint_name").agg(
-        _ordered_names(F.collect_list(F.struct("position", "column_name"))).alias("key_columns")
+        _ordered_names(
+            F.collect_list(F.struct(F.col("position").isNull().alias("no_position"), "position", "column_name"))
+        ).alias("key_columns")
     )
 
 

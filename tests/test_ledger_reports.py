@@ -31,8 +31,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, sf001, query, sql):
-    assert_same_rows(spark_rows(query(spark, sf001)), duck_rows(sql, sf001, LEDGER_TABLES))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_dir, folder, query, sql):
+    import os
+
+    root = os.path.join(data_dir, folder)
+    assert_same_rows(spark_rows(query(spark, root)), duck_rows(sql, root, LEDGER_TABLES))
 
 
 def test_run_summaries_match_reference_sql(spark, sf001):

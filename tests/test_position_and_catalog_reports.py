@@ -41,3 +41,24 @@ def test_registry_reports_match_reference_sql(spark, data_dir, folder, query, sq
 
     root = os.path.join(data_dir, folder)
     assert_same_rows(spark_rows(query(spark, root)), duck_rows(sql, root, CATALOG_TABLES))
+
+
+def test_positions_with_repeated_keys_fail_and_list_them(spark, data_dir):
+    import os
+
+    from parity.operators.keys import DuplicateKeyError
+
+    root = os.path.join(data_dir, "odd")
+    dups = spark_rows(positions.duplicate_key_check(spark, root))
+    assert dups == duck_rows(positions.DUPLICATE_KEY_CHECK_SQL, root, POSITION_TABLES)
+    if dups:
+        with pytest.raises(DuplicateKeyError):
+            positions.positions_row_status(spark, root)
+    assert_same_rows(
+        spark_rows(catalog.duplicate_key_check_catalog(spark, root)),
+        duck_rows(catalog.DUPLICATE_KEY_CHECK_CATALOG_SQL, root, CATALOG_TABLES),
+    )
+    assert_same_rows(
+        spark_rows(catalog.declared_key_discovery(spark, root)),
+        duck_rows(catalog.DECLARED_KEY_DISCOVERY_SQL, root, CATALOG_TABLES),
+    )
