@@ -1,17 +1,19 @@
 """Reconcile a replica that arrives as a stream against a fixed system of record.
 
-Replica rows arrive in micro-batches.  Each batch is joined (stream-static, null-safe on
-the key) to the fixed left table, so every arriving row is labelled at once:
-``matching``/``different`` when its key is on the left, ``right_only`` otherwise.
-
-* ``stream_status_counts`` keeps running status counts in a streaming aggregation (the
-  state is a handful of counters) and writes the latest counts, after every batch, to a
-  new epoch folder of an output table.  Left keys not seen yet count as ``left_only``.
-* ``stream_right_only_rows`` appends replica rows that have no left counterpart to an
-  output table as they arrive.
-
-Both keep their progress in a checkpoint folder: a restarted query resumes after the
-last committed batch, so no row is counted or emitted twice.
+Replica rows arrive in micro-batches.  Each batch is joined (null-safe on the key) to the
+fixed left table, so every arriving row is labelled at once: ``matching``/``different``
+when its key is on the left, ``right_only`` otherwise.  A small batch is broadcast, so the
+large fixed side is scanned but never shuffled per batch.
+
+* ``stream_status_counts`` keeps running status counts: each batch's counts are added to
+  the previous totals and written, after every batch, to a new epoch folder of an output
+  table.  Left keys not seen yet count as ``left_only``.
+* ``stream_right_only_rows`` writes replica rows that have no left counterpart, batch by
+  batch, to epoch folders of an output table as they arrive.
+
+Both keep their progress in a checkpoint folder and write each batch's output once, to
+its own folder with a completion marker: a restarted query resumes after the last
+committed batch, and a replayed batch is skipped, so no row is counted or emitted twice.
 """
 
 from __future__ import annotations
@@ -29,15 +31,33 @@ from parity.spec import Rules
 EPOCH_PREFIX = "epoch="
 
 
-def _labelled(left: DataFrame, right_stream: DataFrame, key, exclude, rules: Rules) -> tuple[Comparison, DataFrame]:
+# Micro-batches up to this many rows are broadcast to the fixed side, which is then
+# scanned without being shuffled; larger batches fall back to a shuffle join.
+BROADCAST_BATCH_ROWS = 2_000_000
+
+
+def _check_left(left: DataFrame, key) -> None:
     if single_side_duplicates(left, list(key)).limit(1).count():
         raise DuplicateKeyError("left", key)
-    c = Comparison(left, right_stream, key, exclude=exclude, rules=rules, check_unique=False)
-    j = c._joined("right_outer")
-    lp = F.coalesce(F.col("_lp"), F.lit(False))
-    diff = lp & any_true([c._flag(col) for col in c.columns])
-    status = F.when(~lp, F.lit("right_only")).when(diff, F.lit("different")).otherwise(F.lit("matching"))
-    return c, j.withColumn("_status", status)
+
+
+def _batch_counts(left: DataFrame, batch: DataFrame, key, exclude, rules: Rules) -> tuple[int, int, int]:
+    """(matching, different, right_only) of one micro-batch of replica rows against ``left``."""
+    rows = batch.count()
+    if rows == 0:
+        return 0, 0, 0
+    c = Comparison(left, batch, key, exclude=exclude, rules=rules, check_unique=False)
+    right = c._right_side()
+    if rows <= BROADCAST_BATCH_ROWS:
+        right = F.broadcast(right)
+    matched = c._left_side().join(right, c._key_condition(), "inner")
+    diff = any_true([c._flag(col) for col in c.columns])
+    r = matched.agg(F.count(F.lit(1)).alias("m"), F.count_if(diff).alias("d")).first()
+    return r["m"] - r["d"], r["d"], rows - r["m"]
+
+
+def _epoch_base(output: str, epoch_id: int) -> str:
+    return f"{output.rstrip('/')}/{EPOCH_PREFIX}{epoch_id:012d}"
 
 
 def stream_status_counts(
@@ -54,37 +74,35 @@ def stream_status_counts(
 ) -> StreamingQuery:
     """Start the running status-count query; the latest counts land under ``output``.
 
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what is
-    available now, then stop).
+    Every micro-batch is compared with the fixed left side on its own (the batch is
+    broadcast when small, so the left side is never shuffled), and its counts are added
+    to the totals of the previous batch, which are stored per batch under ``output``.
+    A replayed batch finds its folder complete and is skipped, so nothing is counted
+    twice.  ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what
+    is available now, then stop).
     """
     rules = rules or Rules()
-    _, labelled = _labelled(left, right_stream, key, exclude, rules)
+    key = tuple(key)
+    _check_left(left, key)
     left_total = left.count()
-    counts = labelled.agg(
-        F.count_if(F.col("_status") == "matching").alias("matching"),
-        F.count_if(F.col("_status") == "different").alias("different"),
-        F.count_if(F.col("_status") == "right_only").alias("right_only"),
-    )
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        base = f"{output.rstrip('/')}/{EPOCH_PREFIX}{epoch_id:012d}"
+        base = _epoch_base(output, epoch_id)
         if storage.latest_complete(spark, base) is not None:
-            return  # this epoch was already written before a restart
+            return  # this batch was already counted before a restart
+        prev = (0, 0, 0)
+        if epoch_id > 0:
+            before = latest_counts(spark, output).first()
+            prev = (before["matching"], before["different"], before["right_only"])
+        m, d, ro = (a + b for a, b in zip(prev, _batch_counts(left, batch, key, exclude, rules)))
         version = storage.new_version(base)
-        m, d = F.col("matching"), F.col("different")
-        batch.select(
-            m.alias("matching"), d.alias("different"),
-            (F.lit(left_total) - m - d).alias("left_only"), F.col("right_only"),
-            F.lit(left_total).cast("bigint").alias("left_total"),
-            (m + d + F.col("right_only")).alias("right_total"),
+        spark.createDataFrame(
+            [(m, d, left_total - m - d, ro, left_total, m + d + ro)],
+            "matching bigint, different bigint, left_only bigint, right_only bigint, left_total bigint, right_total bigint",
         ).coalesce(1).write.parquet(f"{version}/data")
         storage.mark_complete(spark, version)
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_epoch)
-    )
+    writer = right_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_epoch)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
@@ -102,6 +120,19 @@ def latest_counts(spark: SparkSession, output: str) -> DataFrame:
     raise FileNotFoundError(f"no committed counts under {output}")
 
 
+def _batch_right_only(left: DataFrame, batch: DataFrame, key) -> DataFrame:
+    """Rows of one micro-batch whose key is absent from ``left``, with the batch's columns."""
+    rows = batch.count()
+    c = Comparison(left, batch, key, check_unique=False)
+    right = c._right_side()
+    small = F.broadcast(right) if rows <= BROADCAST_BATCH_ROWS else right
+    # Keys of the batch found on the left: the fixed side is only scanned (key columns).
+    found = c._left_side().join(small.select(*[c._r(k) for k in c.key]), c._key_condition(), "inner").select(
+        *[c._l(k) for k in c.key]
+    )
+    return c._restore_right(right.join(found, c._key_condition(), "left_anti"))
+
+
 def stream_right_only_rows(
     spark: SparkSession,
     left: DataFrame,
@@ -112,15 +143,35 @@ def stream_right_only_rows(
     output: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append arriving replica rows whose key is absent on the left to Parquet at ``output``.
+    """Append arriving replica rows whose key is absent on the left to ``output``.
 
-    The file sink records committed batches in the checkpoint, so a restart emits no row
-    twice and misses none.
+    Each micro-batch writes its rows to its own epoch folder with a completion marker;
+    a replayed batch finds its folder complete and is skipped, so a restart emits no row
+    twice and misses none.  Read the result with ``emitted_rows``.
     """
-    c = Comparison(left, right_stream, key, check_unique=False)
-    keys = c._left_side().select(*[c._l(k) for k in c.key]).withColumn("_lp", F.lit(True))
-    joined = c._right_side().join(keys, c._key_condition(), "left_outer")
-    rows = c._restore_right(joined.where(F.col("_lp").isNull()))
-    writer = rows.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+    key = tuple(key)
+
+    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
+        base = _epoch_base(output, epoch_id)
+        if storage.latest_complete(spark, base) is not None:
+            return
+        version = storage.new_version(base)
+        _batch_right_only(left, batch, key).write.parquet(f"{version}/data")
+        storage.mark_complete(spark, version)
+
+    writer = right_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_epoch)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start(output)
+    return writer.start()
+
+
+def emitted_rows(spark: SparkSession, output: str, schema) -> DataFrame:
+    """Every row written by ``stream_right_only_rows``, once: the complete version of each batch."""
+    folders = []
+    for name in storage.list_dirs(spark, output):
+        if name.startswith(EPOCH_PREFIX):
+            version = storage.latest_complete(spark, f"{output.rstrip('/')}/{name}")
+            if version is not None:
+                folders.append(f"{version}/data")
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

@@ -57,5 +57,6 @@ def test_stream_right_only_rows_emitted_once(spark):
                                                   output=f"{work}/rows", trigger=trigger)
 
     _run_twice(spark, start)
-    got = sorted((r["ID"] if r["ID"] is not None else -1) for r in spark.read.schema(SCHEMA).parquet(f"{work}/rows").collect())
+    emitted = incremental.emitted_rows(spark, f"{work}/rows", spark.createDataFrame([], SCHEMA).schema).collect()
+    got = sorted((r["ID"] if r["ID"] is not None else -1) for r in emitted)
     assert got == [-1] + list(range(30, 50))
