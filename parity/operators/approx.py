@@ -98,7 +98,9 @@ def estimate_key_overlap(
             F.count_if("_l").alias("lk"), F.count_if("_r").alias("rk"), F.count_if(F.col("_l") & F.col("_r")).alias("sk")
         ).first()
         lk, rk, sk = row["lk"], row["rk"], row["sk"]
-        smallest = min(lk, rk, sk) if sk else min(lk, rk)
+        # Every estimate needs enough sampled keys, shared ones included; few shared keys
+        # drive the fraction up to an exact count.
+        smallest = min(lk, rk, sk)
         if f >= 1.0 or smallest >= needed:
             break
         f = min(1.0, f * 1.5 * needed / max(smallest, 1))

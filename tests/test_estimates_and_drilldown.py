@@ -79,3 +79,11 @@ def test_drilldown_equals_brute_force(spark, left, right):
     brute = {(r["K"], r["status"]) for r in Comparison(lf, rf, ["K"], rules=Rules(trim_strings=False)).row_status().collect()
              if r["status"] != "matching"}
     assert got == brute
+
+
+def test_key_overlap_with_few_shared_keys_is_exact(spark):
+    left = spark.range(0, 200_000).selectExpr("id AS K")
+    right = spark.range(199_990, 400_000).selectExpr("id AS K")
+    row = approx.estimate_key_overlap(left, right, ["K"]).first()
+    assert row["shared_keys"] == 10.0
+    assert abs(row["left_keys"] - 200_000) <= 0.02 * 200_000
