@@ -125,7 +125,9 @@ def estimate_match_rate(
     key = list(key)
     union_keys = left.select(*[F.col(sql_ident(k)) for k in key]).unionByName(right.select(*[F.col(sql_ident(k)) for k in key]))
     population = union_keys.agg(F.approx_count_distinct(F.struct(*[F.col(sql_ident(k)) for k in key]), 0.01).alias("n")).first()["n"]
-    n0 = (z / half_width) ** 2 * 0.25
+    # Sized for a somewhat smaller half-width than promised, so the promise holds with room
+    # to spare; the reported margin is the computed 99% half-width of the actual sample.
+    n0 = (z / (0.8 * half_width)) ** 2 * 0.25
     needed = n0 / (1 + n0 / max(population, 1))
     f = fraction_for(population, needed * 1.1)
     while True:
