@@ -38,7 +38,7 @@ def _has_blank_entry(arr: Column) -> Column:
     return F.coalesce(F.exists(arr, lambda x: x.isNull() | x.rlike(_BLANK)), F.lit(False))
 
 
-def row_reasons(df: DataFrame) -> Column:
+def row_reasons() -> Column:
     """Array of reason codes that apply to one registry row (conflicts excluded)."""
     name = F.col("name")
     bad_name = name.isNull() | ~name.rlike(f"^{NAME_PATTERN}$") | name.isin(".", "..")
@@ -65,17 +65,26 @@ def distinct_definitions(registry: DataFrame) -> DataFrame:
 
 
 def validate_registry(registry: DataFrame) -> DataFrame:
-    """``name, valid, reasons`` per distinct name; ``reasons`` sorted, empty when valid."""
-    rows = distinct_definitions(registry).withColumn("_reasons", row_reasons(registry))
-    per_name = rows.groupBy("name").agg(
-        F.count(F.lit(1)).alias("_versions"),
-        F.array_distinct(F.flatten(F.collect_list("_reasons"))).alias("_reasons"),
+    """``name, valid, reasons`` per distinct name; ``reasons`` sorted, empty when valid.
+
+    Every step combines map-side: distinct rows are counted per name, and reasons are
+    de-duplicated per name before they are gathered (at most one of each code), so a
+    name repeated on a large share of the rows never gathers its rows in one task.
+    """
+    rows = distinct_definitions(registry)
+    versions = rows.groupBy("name").agg(F.count(F.lit(1)).alias("_versions"))
+    reasons = (
+        rows.select("name", F.explode(row_reasons()).alias("_reason"))
+        .dropDuplicates()
+        .groupBy("name")
+        .agg(F.collect_set("_reason").alias("_reasons"))
     )
-    reasons = F.array_sort(
-        F.when(F.col("_versions") > 1, F.array_union(F.col("_reasons"), F.array(F.lit("conflicting_definition"))))
-        .otherwise(F.col("_reasons"))
+    per_name = versions.join(reasons, "name", "left")
+    found = F.coalesce(F.col("_reasons"), F.array().cast("array<string>"))
+    all_reasons = F.array_sort(
+        F.when(F.col("_versions") > 1, F.array_union(found, F.array(F.lit("conflicting_definition")))).otherwise(found)
     )
-    return per_name.select("name", (F.size(reasons) == 0).alias("valid"), reasons.alias("reasons"))
+    return per_name.select("name", (F.size(all_reasons) == 0).alias("valid"), all_reasons.alias("reasons"))
 
 
 def valid_definitions(registry: DataFrame) -> DataFrame:
