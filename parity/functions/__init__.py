@@ -1,0 +1 @@
+"""Column expressions: the difference tests of the comparison rules and text rendering of values."""
