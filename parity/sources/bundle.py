@@ -84,10 +84,10 @@ def write_bundle(
         writes.append((df, f"{location}/{folder}"))
         entries.append((kind, column, int(rows), folder))
 
-    put(summary_row, "summary", None, "summary", 1)
+    put(summary_row.coalesce(1), "summary", None, "summary", 1)
     # The per-column counts are already known from the summary: one small row per column.
     rows = [(c, comparison.ordinal(c), n) for c, n in summary.changed_columns.items()]
-    counts_df = spark.createDataFrame(rows, "column string, ordinal int, difference_count bigint")
+    counts_df = spark.createDataFrame(rows, "column string, ordinal int, difference_count bigint").coalesce(1)
     put(counts_df, "changed_columns", None, "changed_columns", len(rows))
 
     preds = comparison.evidence_rows()

@@ -17,6 +17,7 @@ CASES = [
     (positions.positions_one_sided_rows, positions.POSITIONS_ONE_SIDED_ROWS_SQL, POSITION_TABLES),
     (positions.duplicate_key_check, positions.DUPLICATE_KEY_CHECK_SQL, POSITION_TABLES),
     (positions.key_drift_candidates, positions.KEY_DRIFT_CANDIDATES_SQL, POSITION_TABLES),
+    (positions.market_value_drift_by_book, positions.MARKET_VALUE_DRIFT_BY_BOOK_SQL, POSITION_TABLES),
     (catalog.declared_key_discovery, catalog.DECLARED_KEY_DISCOVERY_SQL, CATALOG_TABLES),
     (catalog.catalog_key_audit, catalog.CATALOG_KEY_AUDIT_SQL, CATALOG_TABLES),
     (catalog.duplicate_key_check_catalog, catalog.DUPLICATE_KEY_CHECK_CATALOG_SQL, CATALOG_TABLES),
