@@ -186,3 +186,13 @@ def test_live_reconcile_is_single_pass_and_rejects_hot_duplicates(spark):
     _write_lake(spark, hot, rows, rows, SCHEMA)
     with pytest.raises(DuplicateKeyError, match="left"):
         reconcile_live(spark, _definition(), SourceCatalog({"lake": LakeConnection(hot)}))
+
+
+def test_reconcile_many_reports_duplicate_keys(spark):
+    lake, out = fresh_dir(), fresh_dir()
+    rows = [(1, "a", None), (2, "a", None), (3, "b", None)]
+    _write_lake(spark, lake, rows, rows, SCHEMA)
+    registry = _registry(spark, [("by_name", "lake", ["NAME"], {}), ("by_id", "lake", ["ID"], {})])
+    got = {r["name"]: (r["outcome"], r["error"], r["primary_key"], r["left_total"])
+           for r in reconcile_many(spark, registry, SourceCatalog({"lake": LakeConnection(lake)}), out, "r1").collect()}
+    assert got == {"by_name": ("failed", "duplicate_key", "NAME", None), "by_id": ("compared", None, "ID", 3)}
