@@ -101,7 +101,10 @@ class Comparison:
     columns left out of the comparison (unknown names are ignored).  Keys match
     null-safely and exactly: rules never touch keys.  When ``check_unique`` is true (the
     default) a repeated key on either side raises ``DuplicateKeyError`` at construction,
-    checking the left side first.
+    checking the left side first.  ``join_columns`` names columns present on both sides
+    whose plain equality stands for null-safe key equality (the surrogate columns of
+    co-located snapshots); they are then used for the join and the duplicate check, and
+    are neither compared nor returned.
     """
 
     def __init__(
@@ -113,14 +116,19 @@ class Comparison:
         exclude=(),
         rules: Rules | None = None,
         check_unique: bool = True,
+        join_columns=(),
     ):
         self.rules = rules or Rules()
-        self.plan: ColumnPlan = plan_columns(left.schema, right.schema, key, exclude)
+        self.join_columns = tuple(join_columns or ())
+        missing = [c for c in self.join_columns if c not in left.columns or c not in right.columns]
+        if missing:
+            raise ComparisonError(f"join columns {missing} must exist on both sides")
+        self.plan: ColumnPlan = plan_columns(left.schema, right.schema, key, tuple(exclude or ()) + self.join_columns)
         self.left = left
         self.right = right
         self.spark = left.sparkSession
         if check_unique:
-            assert_unique_keys(left, right, self.plan.key)
+            assert_unique_keys(left, right, self.join_columns or self.plan.key)
         self._lnames = [f"_l{i}" for i in range(len(left.columns))]
         self._rnames = [f"_r{i}" for i in range(len(right.columns))]
         self._aligned: DataFrame | None = None
@@ -162,6 +170,14 @@ class Comparison:
         return self.right.toDF(*self._rnames)
 
     def _key_condition(self) -> Column:
+        if self.join_columns:
+            # Surrogate columns whose plain equality is null-safe key equality; on
+            # co-located snapshots this join needs no shuffle.
+            conds = [F.col(self._l(c)) == F.col(self._r(c)) for c in self.join_columns]
+            cond = conds[0]
+            for c in conds[1:]:
+                cond = cond & c
+            return cond
         conds = []
         for k in self.key:
             lf = self.plan.left_schema.fields[self.plan.left_index[k]]
@@ -273,10 +289,14 @@ class Comparison:
         return self.aligned().select(*self._key_out(), F.col("_lp").alias("in_left"), F.col("_rp").alias("in_right"))
 
     def _restore_left(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(i).alias(n) for i, n in zip(self._lnames, self.left.columns)])
+        return df.select(
+            *[F.col(i).alias(n) for i, n in zip(self._lnames, self.left.columns) if n not in self.join_columns]
+        )
 
     def _restore_right(self, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(i).alias(n) for i, n in zip(self._rnames, self.right.columns)])
+        return df.select(
+            *[F.col(i).alias(n) for i, n in zip(self._rnames, self.right.columns) if n not in self.join_columns]
+        )
 
     def left_only_rows(self) -> DataFrame:
         """Whole left rows, every column in left order, whose key is absent on the right."""

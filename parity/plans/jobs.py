@@ -27,7 +27,7 @@ from parity.sources import storage
 from parity.sources.bundle import write_bundle
 from parity.sources.registry import REGISTRY_COLUMNS, distinct_definitions, validate_registry
 from parity.sources.scan import SourceCatalog, SourceUnavailable
-from parity.sources.stage import stage_snapshot
+from parity.sources.stage import stage_clustered, stage_snapshot
 from parity.spec import Definition, check_name
 
 SUMMARY_SCHEMA = T.StructType(
@@ -123,6 +123,7 @@ def reconcile_run(
     columns: DataFrame | None = None,
     fmt: str = "parquet",
     stage: bool = True,
+    buckets: int | None = None,
 ) -> RunResult:
     """Run one comparison end to end and write its bundle; see the module docstring.
 
@@ -130,6 +131,10 @@ def reconcile_run(
     bundle for readers (``latest_bundle``).  Differences are a successful outcome; only
     errors raise.  ``stage=False`` skips the snapshot copies for sources that cannot
     change during the run (immutable files); the alignment is still written once.
+
+    Snapshots are staged co-located: bucketed into ``buckets`` buckets (default: the
+    session's shuffle partitions) by surrogate key columns, so the duplicate check and
+    the join read them without a shuffle.  ``buckets=0`` stages plain copies.
     """
     check_name(run_id, "run id")
     _, key = resolve_key(spark, definition, catalog, columns)
@@ -139,25 +144,54 @@ def reconcile_run(
 
     left_src = sources.read(spark, definition.left, key[0] if len(key) == 1 else None)
     right_src = sources.read(spark, definition.right, key[0] if len(key) == 1 else None)
-    if stage:
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            lf = pool.submit(stage_snapshot, spark, [left_src], f"{work}/staged/left")
-            rf = pool.submit(stage_snapshot, spark, [right_src], f"{work}/staged/right")
-            left, right = lf.result(), rf.result()
-    else:
-        left, right = left_src, right_src
-
-    comparison = Comparison(left, right, key, exclude=definition.exclude_columns, rules=definition.rules)
-    comparison.materialize(f"{work}/aligned")
-    counts = comparison.summary()
-    summary_row = spark.createDataFrame([summary_values(definition, key, counts)], SUMMARY_SCHEMA)
-    outcome = json.dumps(list(_outcome_row(definition.name, key=key, s=counts)))
-    bundle = write_bundle(
-        spark, comparison, counts, summary_row, attempt, limit=definition.detail_row_limit, fmt=fmt,
-        extra_files={OUTCOME_FILE: outcome},
-    )
-    return RunResult(spark.read.schema(SUMMARY_SCHEMA).format(fmt).load(f"{attempt}/summary") if fmt == "parquet" else summary_row,
-                     attempt, bundle.tables(), counts, tuple(key))
+    tables: list[str] = []
+    join_columns: tuple = ()
+    try:
+        left = right = None
+        if stage and buckets != 0 and _same_key_types(left_src, right_src, key):
+            n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                lf = pool.submit(stage_clustered, spark, left_src, f"{work}/staged/left", key, n)
+                rf = pool.submit(stage_clustered, spark, right_src, f"{work}/staged/right", key, n)
+                staged = [lf.result(), rf.result()]
+            tables = [t for _, t in (x for x in staged if x is not None)]
+            if all(x is not None for x in staged):
+                (left, _), (right, _) = staged
+                join_columns = tuple(c for c in left.columns if c.startswith("__bk") or c.startswith("__bn"))
+        if left is None and stage:
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                lf = pool.submit(stage_snapshot, spark, [left_src], f"{work}/staged/left")
+                rf = pool.submit(stage_snapshot, spark, [right_src], f"{work}/staged/right")
+                left, right = lf.result(), rf.result()
+        elif left is None:
+            left, right = left_src, right_src
+
+        comparison = Comparison(
+            left, right, key, exclude=definition.exclude_columns, rules=definition.rules, join_columns=join_columns
+        )
+        comparison.materialize(f"{work}/aligned")
+        counts = comparison.summary()
+        summary_row = spark.createDataFrame([summary_values(definition, key, counts)], SUMMARY_SCHEMA)
+        outcome = json.dumps(list(_outcome_row(definition.name, key=key, s=counts)))
+        bundle = write_bundle(
+            spark, comparison, counts, summary_row, attempt, limit=definition.detail_row_limit, fmt=fmt,
+            extra_files={OUTCOME_FILE: outcome},
+        )
+        summary = (
+            spark.read.schema(SUMMARY_SCHEMA).format(fmt).load(f"{attempt}/summary") if fmt == "parquet" else summary_row
+        )
+        return RunResult(summary, attempt, bundle.tables(), counts, tuple(key))
+    finally:
+        for t in tables:
+            # External tables: dropping the catalog entry keeps the snapshot files.
+            spark.sql(f"DROP TABLE IF EXISTS {t}")
+
+
+def _same_key_types(left: DataFrame, right: DataFrame, key) -> bool:
+    try:
+        return all(left.schema[k].dataType == right.schema[k].dataType for k in key)
+    except KeyError:
+        return False
 
 
 def latest_bundle(spark: SparkSession, output_root: str, name: str, run_id: str) -> str | None:

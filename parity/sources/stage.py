@@ -9,10 +9,12 @@ nothing is deleted.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parity.functions.predicates import sql_ident
 from parity.sources import storage
@@ -70,3 +72,54 @@ def read_snapshot(spark: SparkSession, location: str, schema=None) -> DataFrame:
         raise FileNotFoundError(f"no complete snapshot under {location}")
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(f"{version}/data")
+
+
+def surrogate_key_columns(df: DataFrame, key) -> list | None:
+    """Non-null columns whose plain equality is null-safe equality of ``key``.
+
+    Each key part ``k`` gives ``coalesce(k, default)`` and ``k IS NULL``; together they
+    identify the value, null included.  None when a key type has no default here.
+    """
+    cols = []
+    for i, k in enumerate(key):
+        t = df.schema[k].dataType
+        if isinstance(t, T.StringType):
+            default = F.lit("")
+        elif isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)):
+            default = F.lit(0).cast(t)
+        elif isinstance(t, T.BooleanType):
+            default = F.lit(False)
+        elif isinstance(t, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+            default = F.lit(0).cast("timestamp").cast(t)
+        else:
+            return None
+        c = F.col(sql_ident(k))
+        cols += [F.coalesce(c, default).alias(f"__bk{i}"), c.isNull().alias(f"__bn{i}")]
+    return cols
+
+
+def stage_clustered(spark: SparkSession, df: DataFrame, location: str, key, buckets: int) -> tuple[DataFrame, str] | None:
+    """Stage ``df`` as a snapshot bucketed by the surrogate key columns of ``key``.
+
+    Two snapshots staged with the same key types and bucket count are co-located: the
+    duplicate check and the join on the surrogate columns need no shuffle.  The snapshot
+    is registered as an external catalog table; returns the snapshot read back and the
+    table name (dropping the table later keeps the files).  None when the key types are
+    not supported, so the caller can stage plainly.
+    """
+    surrogates = surrogate_key_columns(df, key)
+    if surrogates is None:
+        return None
+    names = [f"__bk{i // 2}" if i % 2 == 0 else f"__bn{i // 2}" for i in range(len(surrogates))]
+    table = f"parity_snapshot_{uuid.uuid4().hex}"
+    version = storage.new_version(location)
+    staged = df.select("*", *surrogates)
+    (
+        staged.repartition(buckets, *names)
+        .write.bucketBy(buckets, *names)
+        .sortBy(*names)
+        .option("path", f"{version}/data")
+        .saveAsTable(table)
+    )
+    storage.mark_complete(spark, version)
+    return spark.table(table), table
