@@ -27,7 +27,7 @@ from parity.sources import storage
 from parity.sources.bundle import write_bundle
 from parity.sources.registry import REGISTRY_COLUMNS, distinct_definitions, validate_registry
 from parity.sources.scan import SourceCatalog, SourceUnavailable
-from parity.sources.stage import stage_clustered, stage_snapshot
+from parity.sources.stage import SnapshotCache, stage_clustered, stage_snapshot
 from parity.spec import Definition, check_name
 
 SUMMARY_SCHEMA = T.StructType(
@@ -124,6 +124,7 @@ def reconcile_run(
     fmt: str = "parquet",
     stage: bool = True,
     buckets: int | None = None,
+    snapshots: SnapshotCache | None = None,
 ) -> RunResult:
     """Run one comparison end to end and write its bundle; see the module docstring.
 
@@ -134,7 +135,8 @@ def reconcile_run(
 
     Snapshots are staged co-located: bucketed into ``buckets`` buckets (default: the
     session's shuffle partitions) by surrogate key columns, so the duplicate check and
-    the join read them without a shuffle.  ``buckets=0`` stages plain copies.
+    the join read them without a shuffle.  ``buckets=0`` stages plain copies.  With
+    ``snapshots``, sources already staged in the same run are reused.
     """
     check_name(run_id, "run id")
     _, key = resolve_key(spark, definition, catalog, columns)
@@ -151,10 +153,15 @@ def reconcile_run(
         if stage and buckets != 0 and _same_key_types(left_src, right_src, key):
             n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
             with ThreadPoolExecutor(max_workers=2) as pool:
-                lf = pool.submit(stage_clustered, spark, left_src, f"{work}/staged/left", key, n)
-                rf = pool.submit(stage_clustered, spark, right_src, f"{work}/staged/right", key, n)
+                if snapshots is not None:
+                    lf = pool.submit(snapshots.get, definition.left, left_src, key, n)
+                    rf = pool.submit(snapshots.get, definition.right, right_src, key, n)
+                else:
+                    lf = pool.submit(stage_clustered, spark, left_src, f"{work}/staged/left", key, n)
+                    rf = pool.submit(stage_clustered, spark, right_src, f"{work}/staged/right", key, n)
                 staged = [lf.result(), rf.result()]
-            tables = [t for _, t in (x for x in staged if x is not None)]
+            if snapshots is None:
+                tables = [t for _, t in (x for x in staged if x is not None)]
             if all(x is not None for x in staged):
                 (left, _), (right, _) = staged
                 join_columns = tuple(c for c in left.columns if c.startswith("__bk") or c.startswith("__bn"))
@@ -275,16 +282,22 @@ def reconcile_many(
         pending.append((len(out), definition))
         out.append(None)
     # Comparisons are independent Spark jobs; run a few at once so small ones overlap.
-    with ThreadPoolExecutor(max_workers=max(1, max_concurrent)) as pool:
-        futures = [
-            (i, pool.submit(_run_one, spark, d, sources, output_root, run_id, catalog, columns)) for i, d in pending
-        ]
-        for i, f in futures:
-            out[i] = f.result()
+    # Sources compared by several definitions are staged once for the whole run.
+    snapshots = SnapshotCache(spark, storage.scratch(spark, f"snapshots/{run_id}"))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, max_concurrent)) as pool:
+            futures = [
+                (i, pool.submit(_run_one, spark, d, sources, output_root, run_id, catalog, columns, snapshots))
+                for i, d in pending
+            ]
+            for i, f in futures:
+                out[i] = f.result()
+    finally:
+        snapshots.drop()
     return spark.createDataFrame(out, OUTCOME_SCHEMA)
 
 
-def _run_one(spark, definition, sources, output_root, run_id, catalog, columns) -> tuple:
+def _run_one(spark, definition, sources, output_root, run_id, catalog, columns, snapshots=None) -> tuple:
     name = definition.name
     try:
         _, key = resolve_key(spark, definition, catalog, columns)
@@ -293,7 +306,9 @@ def _run_one(spark, definition, sources, output_root, run_id, catalog, columns)
     if not (sources.has(definition.left.connection) and sources.has(definition.right.connection)):
         return _outcome_row(name, "source_unavailable", key)
     try:
-        result = reconcile_run(spark, definition, sources, output_root, run_id, catalog=catalog, columns=columns)
+        result = reconcile_run(
+            spark, definition, sources, output_root, run_id, catalog=catalog, columns=columns, snapshots=snapshots
+        )
     except DuplicateKeyError:
         row = _outcome_row(name, "duplicate_key", key)
         _record_failure(spark, output_root, name, run_id, row)

@@ -9,8 +9,10 @@ nothing is deleted.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,3 +125,47 @@ def stage_clustered(spark: SparkSession, df: DataFrame, location: str, key, buck
     )
     storage.mark_complete(spark, version)
     return spark.table(table), table
+
+
+class SnapshotCache:
+    """Co-located snapshots shared by the comparisons of one run.
+
+    Several definitions often compare the same source tables under other rules; each
+    source is then staged once per run (per key and bucket count) and every comparison
+    of the run sees the same rows.  Safe to use from several threads: a snapshot being
+    staged by one comparison is awaited by the others.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self._lock = threading.Lock()
+        self._staged: dict = {}
+        self.tables: list[str] = []
+
+    def get(self, source, df: DataFrame, key, buckets: int):
+        """``(snapshot, table)`` of ``source`` staged by ``key``, or None if the key types are not supported."""
+        k = (source.connection, source.schema.upper(), source.table.upper(), tuple(key), buckets)
+        with self._lock:
+            future = self._staged.get(k)
+            owner = future is None
+            if owner:
+                future = Future()
+                self._staged[k] = future
+        if owner:
+            try:
+                folder = f"{self.location}/{len(self._staged):04d}-{source.connection}-{source.table.lower()}"
+                result = stage_clustered(self.spark, df, folder, key, buckets)
+            except BaseException as e:
+                future.set_exception(e)
+                raise
+            if result is not None:
+                with self._lock:
+                    self.tables.append(result[1])
+            future.set_result(result)
+        return future.result()
+
+    def drop(self) -> None:
+        """Drop the catalog entries of the shared snapshots (their files stay)."""
+        for t in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {t}")
