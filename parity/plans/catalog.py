@@ -10,7 +10,6 @@ the registry.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parity.operators.keys import audit_declared_keys, declared_keys, resolve_keys, single_side_duplicates
 from parity.plans.lake import read_table
