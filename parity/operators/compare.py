@@ -169,6 +169,10 @@ class Comparison:
     def _right_side(self) -> DataFrame:
         return self.right.toDF(*self._rnames)
 
+    def _join_on(self) -> tuple[str, ...]:
+        """The columns the join condition reads: the join columns if given, else the key."""
+        return self.join_columns or self.key
+
     def _key_condition(self) -> Column:
         if self.join_columns:
             # Surrogate columns whose plain equality is null-safe key equality; on
@@ -302,14 +306,14 @@ class Comparison:
         """Whole left rows, every column in left order, whose key is absent on the right."""
         if self._aligned is not None:
             return self._restore_left(self._aligned.where(F.col("_status") == "left_only"))
-        keys = self._right_side().select(*[self._r(k) for k in self.key])
+        keys = self._right_side().select(*[self._r(k) for k in self._join_on()])
         return self._restore_left(self._left_side().join(keys, self._key_condition(), "left_anti"))
 
     def right_only_rows(self) -> DataFrame:
         """Whole right rows, every column in right order, whose key is absent on the left."""
         if self._aligned is not None:
             return self._restore_right(self._aligned.where(F.col("_status") == "right_only"))
-        keys = self._left_side().select(*[self._l(k) for k in self.key])
+        keys = self._left_side().select(*[self._l(k) for k in self._join_on()])
         return self._restore_right(self._right_side().join(keys, self._key_condition(), "left_anti"))
 
     def _matched(self) -> DataFrame:

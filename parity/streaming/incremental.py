@@ -127,8 +127,8 @@ def _batch_right_only(left: DataFrame, batch: DataFrame, key) -> DataFrame:
     right = c._right_side()
     small = F.broadcast(right) if rows <= BROADCAST_BATCH_ROWS else right
     # Keys of the batch found on the left: the fixed side is only scanned (key columns).
-    found = c._left_side().join(small.select(*[c._r(k) for k in c.key]), c._key_condition(), "inner").select(
-        *[c._l(k) for k in c.key]
+    found = c._left_side().join(small.select(*[c._r(k) for k in c._join_on()]), c._key_condition(), "inner").select(
+        *[c._l(k) for k in c._join_on()]
     )
     return c._restore_right(right.join(found, c._key_condition(), "left_anti"))
 

@@ -196,3 +196,49 @@ def test_reconcile_many_reports_duplicate_keys(spark):
     got = {r["name"]: (r["outcome"], r["error"], r["primary_key"], r["left_total"])
            for r in reconcile_many(spark, registry, SourceCatalog({"lake": LakeConnection(lake)}), out, "r1").collect()}
     assert got == {"by_name": ("failed", "duplicate_key", "NAME", None), "by_id": ("compared", None, "ID", 3)}
+
+
+def test_co_located_comparison_equals_plain_one(spark):
+    from parity.operators.keys import DuplicateKeyError
+    from parity.sources.stage import stage_clustered
+
+    schema = "B string, I bigint, D date, V double"
+    import datetime as dt
+
+    day = dt.date(2026, 3, 1)
+    left_rows = [(None, 1, day, 1.0), ("x", 1, day, 2.0), ("x", 2, None, 3.0), ("", 3, day, 4.0)]
+    right_rows = [(None, 1, day, 1.5), ("x", 1, day, 2.0), ("X", 2, None, 3.0), (None, 3, day, 4.0)]
+    left = spark.createDataFrame(left_rows, schema)
+    right = spark.createDataFrame(right_rows, schema)
+    key = ["B", "I", "D"]
+    ls, lt = stage_clustered(spark, left, os.path.join(fresh_dir(), "l"), key, 4)
+    rs, rt = stage_clustered(spark, right, os.path.join(fresh_dir(), "r"), key, 4)
+    join_columns = [c for c in ls.columns if c.startswith("__b")]
+    co = Comparison(ls, rs, key, join_columns=join_columns)
+    plain = Comparison(left, right, key)
+    assert sorted(map(tuple, co.row_status().collect()), key=repr) == sorted(map(tuple, plain.row_status().collect()), key=repr)
+    assert co.left_only_rows().columns == left.columns
+    plan = co.aligned()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    dup, dt_ = stage_clustered(spark, left.unionByName(left.limit(1)), os.path.join(fresh_dir(), "d"), key, 4)
+    with pytest.raises(DuplicateKeyError):
+        Comparison(dup, rs, key, join_columns=join_columns)
+    for t in (lt, rt, dt_):
+        spark.sql(f"DROP TABLE IF EXISTS {t}")
+
+
+def test_snapshot_cache_stages_each_source_once(spark):
+    from parity.sources.stage import SnapshotCache
+
+    lake = fresh_dir()
+    _write_lake(spark, lake, _as_decimal_rows(LEFT), _as_decimal_rows(RIGHT), SCHEMA)
+    sources = SourceCatalog({"lake": LakeConnection(lake)})
+    cache = SnapshotCache(spark, os.path.join(fresh_dir(), "snaps"))
+    out = fresh_dir()
+    try:
+        a = reconcile_run(spark, _definition("a"), sources, out, "r1", snapshots=cache)
+        b = reconcile_run(spark, _definition("b", rules=Rules(case_sensitive=False)), sources, out, "r1", snapshots=cache)
+        assert len(cache.tables) == 2
+        assert a.counts.left_only == b.counts.left_only == 4 and b.counts.different < a.counts.different
+    finally:
+        cache.drop()
