@@ -2,8 +2,8 @@
 
 Replica rows arrive in micro-batches.  Each batch is joined (null-safe on the key) to the
 fixed left table, so every arriving row is labelled at once: ``matching``/``different``
-when its key is on the left, ``right_only`` otherwise.  A small batch is broadcast, so the
-large fixed side is scanned but never shuffled per batch.
+when its key is on the left, ``right_only`` otherwise.  The batch's keys are broadcast
+(behind a size check), so the large fixed side is scanned but never shuffled per batch.
 
 * ``stream_status_counts`` keeps running status counts: each batch's counts are added to
   the previous totals and written, after every batch, to a new epoch folder of an output
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parity.functions.predicates import any_true
@@ -31,9 +32,9 @@ from parity.spec import Rules
 EPOCH_PREFIX = "epoch="
 
 
-# Micro-batches up to this many rows are broadcast to the fixed side, which is then
-# scanned without being shuffled; larger batches fall back to a shuffle join.
-BROADCAST_BATCH_ROWS = 2_000_000
+# The keys of a micro-batch are broadcast to the fixed side when their estimated size is
+# at most this many bytes; larger batches fall back to a shuffle join.
+BROADCAST_KEY_BYTES = 64 * 1024 * 1024
 
 
 def _check_left(left: DataFrame, key) -> None:
@@ -41,16 +42,45 @@ def _check_left(left: DataFrame, key) -> None:
         raise DuplicateKeyError("left", key)
 
 
+_FIXED_WIDTH = {
+    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.LongType: 8,
+    T.FloatType: 4, T.DoubleType: 8, T.DateType: 4, T.TimestampType: 8, T.TimestampNTZType: 8,
+}
+
+
+def _key_bytes(keys: DataFrame, rows: int) -> int:
+    """Size of a batch's key columns: exact for fixed-width types, else measured."""
+    widths = [_FIXED_WIDTH.get(type(f.dataType)) for f in keys.schema.fields]
+    if all(w is not None for w in widths):
+        return rows * (sum(widths) + 8 * len(widths))
+    measured = keys.agg(
+        F.sum(sum((F.coalesce(F.octet_length(F.col(f.name).cast("string")), F.lit(0)) + 8 for f in keys.schema.fields),
+                  F.lit(0))).alias("b")
+    ).first()["b"]
+    return int(measured or 0)
+
+
+def _left_rows_of_batch(c: Comparison, rows: int) -> DataFrame:
+    """Left rows whose key occurs in the micro-batch (internal column names).
+
+    Only the batch's key columns are broadcast, behind a size estimate from the key
+    types, so the fixed side is scanned once per batch and never shuffled.
+    """
+    on = c._join_on()
+    keys = c._right_side().select(*[c._r(k) for k in on])
+    if _key_bytes(keys, rows) <= BROADCAST_KEY_BYTES:
+        keys = F.broadcast(keys)
+    return c._left_side().join(keys, c._key_condition(), "left_semi")
+
+
 def _batch_counts(left: DataFrame, batch: DataFrame, key, exclude, rules: Rules) -> tuple[int, int, int]:
     """(matching, different, right_only) of one micro-batch of replica rows against ``left``."""
     rows = batch.count()
     if rows == 0:
         return 0, 0, 0
     c = Comparison(left, batch, key, exclude=exclude, rules=rules, check_unique=False)
-    right = c._right_side()
-    if rows <= BROADCAST_BATCH_ROWS:
-        right = F.broadcast(right)
-    matched = c._left_side().join(right, c._key_condition(), "inner")
+    # Both sides of this join are batch-sized.
+    matched = _left_rows_of_batch(c, rows).join(c._right_side(), c._key_condition(), "inner")
     diff = any_true([c._flag(col) for col in c.columns])
     r = matched.agg(F.count(F.lit(1)).alias("m"), F.count_if(diff).alias("d")).first()
     return r["m"] - r["d"], r["d"], rows - r["m"]
@@ -74,8 +104,8 @@ def stream_status_counts(
 ) -> StreamingQuery:
     """Start the running status-count query; the latest counts land under ``output``.
 
-    Every micro-batch is compared with the fixed left side on its own (the batch is
-    broadcast when small, so the left side is never shuffled), and its counts are added
+    Every micro-batch is compared with the fixed left side on its own (the batch's keys
+    are broadcast when small, so the left side is never shuffled), and its counts are added
     to the totals of the previous batch, which are stored per batch under ``output``.
     A replayed batch finds its folder complete and is skipped, so nothing is counted
     twice.  ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what
@@ -124,13 +154,8 @@ def _batch_right_only(left: DataFrame, batch: DataFrame, key) -> DataFrame:
     """Rows of one micro-batch whose key is absent from ``left``, with the batch's columns."""
     rows = batch.count()
     c = Comparison(left, batch, key, check_unique=False)
-    right = c._right_side()
-    small = F.broadcast(right) if rows <= BROADCAST_BATCH_ROWS else right
-    # Keys of the batch found on the left: the fixed side is only scanned (key columns).
-    found = c._left_side().join(small.select(*[c._r(k) for k in c._join_on()]), c._key_condition(), "inner").select(
-        *[c._l(k) for k in c._join_on()]
-    )
-    return c._restore_right(right.join(found, c._key_condition(), "left_anti"))
+    found = _left_rows_of_batch(c, rows).select(*[c._l(k) for k in c._join_on()])
+    return c._restore_right(c._right_side().join(found, c._key_condition(), "left_anti"))
 
 
 def stream_right_only_rows(

@@ -60,3 +60,11 @@ def test_stream_right_only_rows_emitted_once(spark):
     emitted = incremental.emitted_rows(spark, f"{work}/rows", spark.createDataFrame([], SCHEMA).schema).collect()
     got = sorted((r["ID"] if r["ID"] is not None else -1) for r in emitted)
     assert got == [-1] + list(range(30, 50))
+
+
+def test_broadcast_size_check_measures_variable_width_keys(spark):
+    keys = spark.createDataFrame([("abc", 1), (None, 2), ("", 3)], "B string, I bigint")
+    # Per row: text bytes of each key part plus 8 bytes of overhead per part.
+    assert incremental._key_bytes(keys, 3) == (3 + 8) + (1 + 8) + (0 + 8) + (1 + 8) + (0 + 8) + (1 + 8)
+    fixed = spark.createDataFrame([(1,), (2,)], "I bigint")
+    assert incremental._key_bytes(fixed, 2) == 2 * (8 + 8)
