@@ -27,7 +27,7 @@ from parity.sources import storage
 from parity.sources.bundle import write_bundle
 from parity.sources.registry import REGISTRY_COLUMNS, distinct_definitions, validate_registry
 from parity.sources.scan import SourceCatalog, SourceUnavailable
-from parity.sources.stage import SnapshotCache, stage_clustered, stage_snapshot
+from parity.sources.stage import SnapshotCache, stage_clustered, stage_snapshot, surrogate_key_columns
 from parity.spec import Definition, check_name
 
 SUMMARY_SCHEMA = T.StructType(
@@ -332,20 +332,31 @@ __all__ = [
 ]
 
 
-def _collapse_by_key(df: DataFrame, key) -> DataFrame:
+def _collapse_by_key(df: DataFrame, key) -> tuple[DataFrame, tuple]:
     """One row per key value: the row (any one, when repeated) and ``_rows``, how many there were.
 
     The count is combined map-side, so a key repeated on a large share of the rows is
-    reduced to one row per task before the shuffle and never multiplies in a join.
+    reduced to one row per task before the shuffle and never multiplies in a join.  The
+    rows are grouped by the surrogate key columns when the key types allow, and those are
+    returned as join columns: the join then reuses the grouping's partitioning.
     """
-    inner = [f"_c{i}" for i in range(len(df.columns))]
+    surrogates = surrogate_key_columns(df, key)
+    if surrogates is not None:
+        df = df.select("*", *surrogates)
+    names = list(df.columns)
+    inner = [f"_c{i}" for i in range(len(names))]
     renamed = df.toDF(*inner)
-    key_cols = [inner[df.columns.index(k)] for k in key]
-    collapsed = renamed.groupBy(*key_cols).agg(
-        F.count(F.lit(1)).alias("_rows"), F.first(F.struct(*[c for c in inner if c not in key_cols])).alias("_row")
+    group = (
+        [inner[names.index(n)] for n in names if n.startswith("__bk") or n.startswith("__bn")]
+        if surrogates is not None
+        else [inner[names.index(k)] for k in key]
     )
-    ordered = [F.col(c) if c in key_cols else F.col(f"_row.{c}") for c in inner]
-    return collapsed.select(*[c.alias(n) for c, n in zip(ordered, df.columns)], "_rows")
+    collapsed = renamed.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_rows"), F.first(F.struct(*[c for c in inner if c not in group])).alias("_row")
+    )
+    ordered = [F.col(c) if c in group else F.col(f"_row.{c}") for c in inner]
+    join_columns = tuple(n for n in names if n.startswith("__bk") or n.startswith("__bn")) if surrogates is not None else ()
+    return collapsed.select(*[c.alias(n) for c, n in zip(ordered, names)], "_rows"), join_columns
 
 
 def reconcile_live(
@@ -366,11 +377,12 @@ def reconcile_live(
     the summary row and the checkpointed comparison.
     """
     _, key = resolve_key(spark, definition, catalog, columns)
-    left = _collapse_by_key(sources.read(spark, definition.left), key)
-    right = _collapse_by_key(sources.read(spark, definition.right), key)
+    left, ljoin = _collapse_by_key(sources.read(spark, definition.left), key)
+    right, rjoin = _collapse_by_key(sources.read(spark, definition.right), key)
+    same_types = _same_key_types(left, right, key)
     comparison = Comparison(
-        left, right, key, exclude=tuple(definition.exclude_columns) + ("_rows",), rules=definition.rules,
-        check_unique=False,
+        left, right, key, exclude=tuple(definition.exclude_columns) + ("_rows",) + ljoin + rjoin,
+        rules=definition.rules, check_unique=False, join_columns=ljoin if ljoin == rjoin and same_types else (),
     )
     comparison.checkpointed()
     a = comparison.aligned()
