@@ -242,3 +242,20 @@ def test_snapshot_cache_stages_each_source_once(spark):
         assert a.counts.left_only == b.counts.left_only == 4 and b.counts.different < a.counts.different
     finally:
         cache.drop()
+
+
+def test_staging_paths_agree(spark):
+    lake = fresh_dir()
+    _write_lake(spark, lake, _as_decimal_rows(LEFT), _as_decimal_rows(RIGHT), SCHEMA)
+    sources = SourceCatalog({"lake": LakeConnection(lake)})
+    results = [
+        reconcile_run(spark, _definition(), sources, fresh_dir(), "r1"),
+        reconcile_run(spark, _definition(), sources, fresh_dir(), "r1", buckets=0),
+        reconcile_run(spark, _definition(), sources, fresh_dir(), "r1", stage=False),
+    ]
+    rows = [tuple(r.summary.first()) for r in results]
+    assert rows[0] == rows[1] == rows[2]
+    tables = [sorted((t["kind"], t["column"], t["row_count"]) for t in r.tables.collect()) for r in results]
+    assert tables[0] == tables[1] == tables[2]
+    left_only = spark.read.parquet(f"{results[0].location}/left_only")
+    assert left_only.columns == ["ID", "NAME", "AMT"]
