@@ -259,3 +259,17 @@ def test_staging_paths_agree(spark):
     assert tables[0] == tables[1] == tables[2]
     left_only = spark.read.parquet(f"{results[0].location}/left_only")
     assert left_only.columns == ["ID", "NAME", "AMT"]
+
+
+def test_json_bundle_keeps_nested_values_and_caps(spark):
+    lake = fresh_dir()
+    schema = "ID bigint, TAGS array<string>"
+    left = [(i, ["a", str(i)]) for i in range(10)]
+    right = [(i, [str(i), "a"]) for i in range(10)]
+    _write_lake(spark, lake, left, right, schema)
+    d = Definition("jsonrun", SourceRef("lake", "S", "t_left"), SourceRef("lake", "S", "t_right"),
+                   primary_key=("ID",), detail_row_limit=4)
+    result = reconcile_run(spark, d, SourceCatalog({"lake": LakeConnection(lake)}), fresh_dir(), "r1", fmt="json")
+    diffs = spark.read.json(f"{result.location}/column_differences/0001").collect()
+    assert len(diffs) == 4 and all(r["left_value"] == ["a", str(r["ID"])] for r in diffs)
+    assert result.summary.first()["changed_rows"] == 10
