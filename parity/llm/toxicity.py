@@ -47,7 +47,7 @@ def _numbers(found: set[str], index: dict[str, int]) -> list[int]:
     return sorted({index[f] for word in found for f in features(word) if f in index})
 
 
-def learn_toxicity(labelled: DataFrame, sample_rows: int = 10_000, most_features: int = 5_000, fairness: float = 10.0,
+def learn_toxicity(labelled: DataFrame, sample_rows: int = 10_000, most_features: int = 5_000, fairness: float = 3.0,
                    text: str = "text", label: str = "toxic") -> dict[str, float]:
     """Weights of features ('' has the constant), from about ``sample_rows`` labelled texts at most."""
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("toxic")).where("toxic is not null")
@@ -85,7 +85,7 @@ def learn_toxicity(labelled: DataFrame, sample_rows: int = 10_000, most_features
     return dict(zip([*names, ""], _fit(data, len(names), fairness).tolist()))
 
 
-def _fit(data, size: int, fairness: float, rounds: int = 400) -> np.ndarray:
+def _fit(data, size: int, fairness: float, rounds: int = 1_000) -> np.ndarray:
     """Gradient steps with momentum on log loss, squared weights and squared changes of score under swaps."""
     def matrix(column):
         return np.repeat(np.arange(len(column)), [len(x) for x in column]), np.concatenate([np.asarray(x, dtype=int) for x in column] or [np.empty(0, int)])
@@ -98,6 +98,7 @@ def _fit(data, size: int, fairness: float, rounds: int = 400) -> np.ndarray:
     weights, speed, n = np.zeros(size + 1), np.zeros(size + 1), len(toxic)
     weights[-1] = np.log(toxic.mean() / (1 - toxic.mean()))
     scale = 1 / np.sqrt(np.bincount(cols, minlength=size) / n + 1 / n)  # rare features take larger steps
+    step = 0.1 / (1 + fairness)  # swaps add to the curvature
     for _ in range(rounds):
         score = np.bincount(rows, weights[cols], n) + weights[-1]
         error = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic
@@ -105,7 +106,7 @@ def _fit(data, size: int, fairness: float, rounds: int = 400) -> np.ndarray:
         if len(some):
             change = np.bincount(r1, weights[c1], len(some)) - np.bincount(r2, weights[c2], len(some))
             slope[:-1] += fairness * (np.bincount(c1, change[r1], size) - np.bincount(c2, change[r2], size)) / n
-        speed = 0.9 * speed - 0.1 * slope * np.append(np.minimum(scale, 10), 1)
+        speed = 0.9 * speed - step * slope * np.append(np.minimum(scale, 10), 1)
         weights += speed
     return weights
 
