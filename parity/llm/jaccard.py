@@ -17,6 +17,7 @@ from parity.llm.shingles import shingle_set
 
 COUNTERS = 1 << 20
 PARTS = 64
+ID_CLASSES = 1 << 22
 
 
 def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
@@ -82,31 +83,35 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
     # Documents with one and the same set are linked; the smallest id stands for them.
     same = sets.where("n > 0").groupBy("n", "mark").agg(F.min("doc_id").alias("id"))
     heads = sets.join(same, ["n", "mark"]).where("doc_id = id").select("id", "n", "firsts").dropDuplicates(["id"])
-    lists = heads.selectExpr("id", "n", "posexplode(firsts) as (at, shingle)")
-    counts = lists.groupBy("shingle").agg(F.count("*").alias("many"), F.min(F.struct("n", "id")).alias("hub")).where("many > 1")
+    # Dealt once by shingle; the counts and the join with them keep that partitioning.
+    lists = heads.selectExpr("id", "cast(n as int) as n", "posexplode(firsts) as (at, shingle)").repartition("shingle")
+    counts = lists.groupBy("shingle").agg(F.count("*").alias("many"), F.min(F.struct("n", "id", "at")).alias("hub")).where("many > 1")
     lists = lists.join(counts, "shingle").select("shingle", "id", "n", "at", "hub").checkpoint()
 
     def fits(a: str, b: str) -> str:
         least = f"{percent} * ({a}.n + {b}.n)"
         return f"100 * {a}.n >= {percent} * {b}.n and 100 * {b}.n >= {percent} * {a}.n and {100 + percent} * (1 + least({a}.n - {a}.at - 1, {b}.n - {b}.at - 1) + least({a}.at, {b}.at)) >= {least}"
 
-    found = lists.select("id").distinct()
-    needed = docs.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+    # Whole sets are needed for the documents in lists; a table of id classes finds them without moving texts.
+    listed = np.zeros(ID_CLASSES, dtype=bool)
+    listed[lists.selectExpr(f"pmod(id, {ID_CLASSES}) as c").distinct().toPandas()["c"].to_numpy(dtype=int)] = True
+    wanted = docs.sparkSession.sparkContext.broadcast(listed)
 
     def whole(batches):
         for batch in batches:
+            batch = batch.filter(pa.array(wanted.value[batch.column(0).to_numpy(zero_copy_only=False) % ID_CLASSES]))
             for start in range(0, batch.num_rows, 256):
                 some = batch.slice(start, 256)
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array([shingle_set(x, width).astype(np.int64) for x in some.column(1).to_pylist()], pa.list_(pa.int64()))], ["id", "shingles"])
 
-    full = needed.mapInArrow(whole, "id long, shingles array<long>").dropDuplicates(["id"]).checkpoint()
+    full = docs.where("doc_id is not null").mapInArrow(whole, "id long, shingles array<long>").dropDuplicates(["id"]).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
         met = pairs.join(full.selectExpr("id as a", "shingles as x"), "a").join(full.selectExpr("id as b", "shingles as y"), "b")
         common = met.select("a", "b", F.expr("size(array_intersect(x, y))").alias("c"), F.expr("size(x) + size(y)").alias("s"))
         return common.where(f"100 * c >= {percent} * (s - c)").select("a", "b")
 
-    hubs = linked(lists.where("id <> hub.id").selectExpr("hub.id as a", "id as b").distinct()).checkpoint()
+    hubs = linked(lists.where("id <> hub.id").where(fits("lists", "hub").replace("lists.", "")).selectExpr("hub.id as a", "id as b").distinct()).checkpoint()
     classes = connected(hubs)
     classed = lists.join(classes, "id", "left").select("shingle", "id", "n", "at", F.coalesce("class", "id").alias("class"))
     others = (classed.alias("p").join(classed.alias("q"), F.expr(f"p.shingle = q.shingle and p.class < q.class and {fits('p', 'q')}"))
