@@ -127,8 +127,10 @@ def numeric_within_tolerance_sql(a: str, b: str, ta: T.DataType, tb: T.DataType,
     # Very wide decimals: subtract at precision 37 when the values allow it, else fall
     # back to a subtraction that yields null instead of failing on overflow.
     dt = f"DECIMAL(37, {min(scale, 37)})"
-    diff = f"coalesce(try_cast({a} AS {dt}) - try_cast({b} AS {dt}), try_subtract({a}, {b}))"
-    return _not_equal_unless_close(a, b, diff, literal)
+    # Each difference meets the tolerance on its own: one common type would round both.
+    close = (f"coalesce(abs(try_cast({a} AS {dt}) - try_cast({b} AS {dt})) <= {literal}, "
+             f"abs(try_subtract({a}, {b})) <= {literal}, false)")
+    return f"(NOT (({a} <=> {b}) OR {close}))"
 
 
 def differs_sql(a: str, b: str, ta: T.DataType, tb: T.DataType, rules: Rules) -> str:

@@ -140,7 +140,10 @@ def estimate_match_rate(
             break
         pop = sampled / f
         fpc = max(0.0, 1 - sampled / pop) if pop else 0.0
-        margin = z * math.sqrt(rate * (1 - rate) / max(sampled, 1) * fpc)
+        # Wilson's interval around its own centre, so that a sample without differences keeps a margin.
+        n = max(sampled, 1)
+        centre = (rate + z * z / (2 * n)) / (1 + z * z / n)
+        margin = abs(rate - centre) + z / (1 + z * z / n) * math.sqrt((rate * (1 - rate) / n + z * z / (4 * n * n)) * fpc)
         if margin <= half_width and sampled >= needed * 0.5:
             break
         f = min(1.0, f * 2)

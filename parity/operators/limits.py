@@ -1,15 +1,12 @@
 """Exact, distributed row caps for evidence tables.
 
-``df.orderBy(k).limit(n)`` keeps a top-n heap per partition and merges all of them in
-one task, so a large cap funnels up to ``n`` rows per partition through a single task.
-Here the rows of a capped table are counted per partition instead (one small row per
-partition reaches the driver), the driver works out the cut, and every partition is
-filtered in place.  The kept rows are an arbitrary but exact ``min(n, total)`` subset
-of the table.
+``df.limit(n)`` funnels up to ``n`` rows of every partition through a single task.  Here
+the rows of a capped table are counted per file instead (one small row per file reaches
+the driver); whole files are kept up to the cap, and only the file at the boundary is
+limited.  The kept rows are an arbitrary but exact ``min(n, total)`` subset of the table.
 
-Counting and filtering are two passes over the same rows, so the input must be
-deterministic between them: read it from written files or a checkpoint, with the
-same filter in both passes (the file splits, and so the partition numbers, then match).
+Files do not change with the number of executors, so counting and filtering agree however
+the scan is split.  Rows that come from no file count as one file.
 """
 
 from __future__ import annotations
@@ -17,41 +14,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# monotonically_increasing_id keeps the record number within a partition in its low 33 bits.
-_ROW_BITS_MASK = (1 << 33) - 1
 
-
-def partition_counts(rows: DataFrame) -> list:
-    """``[(partition, count), ...]`` of ``rows``, sorted by partition, empty partitions left out."""
-    counted = rows.groupBy(F.spark_partition_id().alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
+def file_counts(rows: DataFrame) -> list:
+    """``[(file, count), ...]`` of ``rows``, sorted by file, files without rows left out."""
+    counted = rows.groupBy(F.input_file_name().alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
     return sorted((r["_p"], r["_n"]) for r in counted)
 
 
-def cut_for(per_part: list, n: int):
-    """The ``(last_partition, rows_in_last)`` cut keeping ``n`` rows, or None when all fit."""
+def cut_for(per_file: list, n: int):
+    """The ``(last_file, rows_in_last)`` cut keeping ``n`` rows, or None when all fit."""
     if n < 0:
         raise ValueError("a row cap cannot be negative")
-    if sum(c for _, c in per_part) <= n:
+    if sum(c for _, c in per_file) <= n:
         return None
     remaining = n
-    last_part, last_rows = -1, 0
-    for part, count in per_part:
+    last_file, last_rows = "", 0
+    for file, count in per_file:
         if remaining <= 0:
             break
-        last_part, last_rows = part, min(count, remaining)
+        last_file, last_rows = file, min(count, remaining)
         remaining -= last_rows
-    return last_part, last_rows
+    return last_file, last_rows
 
 
 def apply_cut(rows: DataFrame, cut) -> DataFrame:
     """``rows`` limited by a cut from ``cut_for`` (all of them when the cut is None)."""
     if cut is None:
         return rows
-    last_part, last_rows = cut
-    tagged = rows.withColumn("_cap_part", F.spark_partition_id()).withColumn("_cap_id", F.monotonically_increasing_id())
-    row_no = F.col("_cap_id").bitwiseAND(F.lit(_ROW_BITS_MASK))
-    keep = (F.col("_cap_part") < last_part) | ((F.col("_cap_part") == last_part) & (row_no < last_rows))
-    return tagged.where(keep).drop("_cap_part", "_cap_id")
+    last_file, last_rows = cut
+    file = F.input_file_name()
+    return rows.where(file < last_file).unionAll(rows.where(file == last_file).limit(last_rows))
 
 
 def cap_rows(rows: DataFrame, n: int, total: int | None = None) -> tuple[DataFrame, int]:
@@ -61,5 +53,5 @@ def cap_rows(rows: DataFrame, n: int, total: int | None = None) -> tuple[DataFra
     """
     if total is not None and total <= n:
         return rows, total
-    per_part = partition_counts(rows)
-    return apply_cut(rows, cut_for(per_part, n)), sum(c for _, c in per_part)
+    per_file = file_counts(rows)
+    return apply_cut(rows, cut_for(per_file, n)), sum(c for _, c in per_file)

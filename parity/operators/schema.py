@@ -51,8 +51,7 @@ def plan_columns(
     left_schema: T.StructType,
     right_schema: T.StructType,
     key,
-    exclude=(),
-) -> ColumnPlan:
+    exclude=(), check_types=True) -> ColumnPlan:
     """Check the key and list the compared columns in left-side order.
 
     A compared column exists on both sides under the exact same name and is neither a
@@ -82,7 +81,7 @@ def plan_columns(
         n = f.name
         if n in ri and n not in key and n not in excluded:
             rt = right_schema.fields[ri[n]].dataType
-            if not types_compatible(f.dataType, rt):
+            if check_types and not types_compatible(f.dataType, rt):
                 raise ComparisonError(
                     f"column {n!r} has types {f.dataType.simpleString()} and {rt.simpleString()}, "
                     "which cannot be compared; exclude it or cast one side"
@@ -93,7 +92,7 @@ def plan_columns(
 
 def comparable_columns(spark: SparkSession, left: DataFrame, right: DataFrame, key, exclude=()) -> DataFrame:
     """The compared columns as rows ``(ordinal, column)``, ordinal 1-based in left order."""
-    plan = plan_columns(left.schema, right.schema, key, exclude)
+    plan = plan_columns(left.schema, right.schema, key, exclude, check_types=False)
     schema = T.StructType([T.StructField("ordinal", T.IntegerType(), False), T.StructField("column", T.StringType(), False)])
     return spark.createDataFrame([(i + 1, c) for i, c in enumerate(plan.compared)], schema)
 
@@ -104,7 +103,7 @@ def schema_alignment(spark: SparkSession, left: DataFrame, right: DataFrame, key
     Columns ``column, left_type, right_type, role, compatible``.  Types are Spark SQL
     type names; ``compatible`` is null unless the column exists on both sides.
     """
-    plan = plan_columns(left.schema, right.schema, key, exclude)
+    plan = plan_columns(left.schema, right.schema, key, exclude, check_types=False)
     excluded = set(exclude or ())
     rows = []
     names = [f.name for f in left.schema.fields] + [f.name for f in right.schema.fields if f.name not in plan.left_index]

@@ -265,7 +265,11 @@ def reconcile_many(
         if reasons:
             out.append(_outcome_row(name, "invalid_definition"))
             continue
-        definition = Definition.from_row(defs[name])
+        try:
+            definition = Definition.from_row(defs[name])
+        except ValueError:  # one definition must not stop the others
+            out.append(_outcome_row(name, "invalid_definition"))
+            continue
         run_dir = f"{output_root.rstrip('/')}/{name}/{run_id}"
         done = storage.latest_complete(spark, run_dir)
         if done is not None:

@@ -41,7 +41,7 @@ def _has_blank_entry(arr: Column) -> Column:
 def row_reasons() -> Column:
     """Array of reason codes that apply to one registry row (conflicts excluded)."""
     name = F.col("name")
-    bad_name = name.isNull() | ~name.rlike(f"^{NAME_PATTERN}$") | name.isin(".", "..")
+    bad_name = name.isNull() | ~name.rlike(rf"\A(?:{NAME_PATTERN})\z") | name.isin(".", "..")
     blank_source = F.lit(False)
     for f in SOURCE_FIELDS:
         blank_source = blank_source | _blank(F.col(f))
