@@ -82,7 +82,7 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
     sets = docs.mapInArrow(prefixes, "doc_id long, n long, mark long, firsts array<long>").checkpoint()
     # Documents with one and the same set are linked; the smallest id stands for them.
     same = sets.where("n > 0").groupBy("n", "mark").agg(F.min("doc_id").alias("id"))
-    heads = sets.join(same, ["n", "mark"]).where("doc_id = id").select("id", "n", "firsts").dropDuplicates(["id"])
+    heads = sets.join(same, ["n", "mark"]).where("doc_id = id").select("id", "n", "firsts")
     # Dealt once by shingle; the counts and the join with them keep that partitioning.
     lists = heads.selectExpr("id", "cast(n as int) as n", "posexplode(firsts) as (at, shingle)").repartition("shingle")
     counts = lists.groupBy("shingle").agg(F.count("*").alias("many"), F.min(F.struct("n", "id", "at")).alias("hub")).where("many > 1")
@@ -104,7 +104,7 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
                 some = batch.slice(start, 256)
                 yield pa.RecordBatch.from_arrays([some.column(0), pa.array([shingle_set(x, width).astype(np.int64) for x in some.column(1).to_pylist()], pa.list_(pa.int64()))], ["id", "shingles"])
 
-    full = docs.where("doc_id is not null").mapInArrow(whole, "id long, shingles array<long>").dropDuplicates(["id"]).checkpoint()
+    full = docs.where("doc_id is not null").mapInArrow(whole, "id long, shingles array<long>").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
         met = pairs.join(full.selectExpr("id as a", "shingles as x"), "a").join(full.selectExpr("id as b", "shingles as y"), "b")
