@@ -18,6 +18,7 @@ from parity.llm.shingles import shingle_set
 COUNTERS = 1 << 20
 PARTS = 64
 ID_CLASSES = 1 << 22
+SIGN_WORDS = 8
 
 
 def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
@@ -40,9 +41,39 @@ def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], dtype=np.uint32) for r in rows]) if rows else np.zeros(COUNTERS, np.uint32)
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """``id, class`` of every id in the links (a, b): the smallest id that it is connected with."""
-    both = links.select("a", "b").unionByName(links.selectExpr("b as a", "a as b")).distinct().checkpoint()
+def _signs(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of ``64 * SIGN_WORDS`` bits."""
+    return np.packbits(np.bincount(shingles & (64 * SIGN_WORDS - 1), minlength=64 * SIGN_WORDS) & 1).view(np.int64)
+
+
+def _stars(batches):
+    """The links (a, b) of one task as stars: each id with the smallest one that they connect it with."""
+    batches = list(batches)
+    if not sum(batch.num_rows for batch in batches):
+        return
+    links = pa.Table.from_batches(batches)
+    ids, ends = np.unique(np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()]), return_inverse=True)
+    one, other = np.split(ends, 2)
+    root = np.arange(len(ids))
+    while (differ := root[one] != root[other]).any():
+        one, other = one[differ], other[differ]
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while not np.array_equal(farther := root[root], root):
+            root = farther
+    leaves = np.flatnonzero(root != np.arange(len(ids)))
+    yield pa.RecordBatch.from_arrays([pa.array(ids[leaves]), pa.array(ids[root[leaves]])], ["a", "b"])
+
+
+def connected(links: DataFrame, task_links: int = 1_000_000) -> DataFrame:
+    """``id, class`` of every id in the links (a, b): the smallest id that it is connected with.
+
+    Tasks first shorten the ways between ids within about ``task_links`` links each; the
+    rounds that follow join what different tasks have found.
+    """
+    links = links.select("a", "b").where("a <> b").checkpoint()
+    tasks = max(1, -(-links.count() // task_links))
+    links = links.repartition(tasks, "a", "b").mapInArrow(_stars, "a long, b long")
+    both = links.unionByName(links.selectExpr("b as a", "a as b")).distinct().checkpoint()
     labels = both.groupBy("a").agg(F.least("a", F.min("b")).alias("class")).withColumnRenamed("a", "id").checkpoint()
     while True:
         near = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.min("class").alias("other")).withColumnRenamed("a", "id")
@@ -102,12 +133,18 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
             batch = batch.filter(pa.array(wanted.value[batch.column(0).to_numpy(zero_copy_only=False) % ID_CLASSES]))
             for start in range(0, batch.num_rows, 256):
                 some = batch.slice(start, 256)
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array([shingle_set(x, width).astype(np.int64) for x in some.column(1).to_pylist()], pa.list_(pa.int64()))], ["id", "shingles"])
+                sets = [shingle_set(x, width).astype(np.int64) for x in some.column(1).to_pylist()]
+                kind = pa.list_(pa.int64())
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(map(_signs, sets), kind), pa.array(sets, kind)], ["id", "n", "signs", "shingles"])
 
-    full = docs.where("doc_id is not null").mapInArrow(whole, "id long, shingles array<long>").checkpoint()
+    full = docs.where("doc_id is not null").mapInArrow(whole, "id long, n long, signs array<long>, shingles array<long>").checkpoint()
+    unlike = " + ".join(f"bit_count(s[{k}] ^ t[{k}])" for k in range(SIGN_WORDS))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        met = pairs.join(full.selectExpr("id as a", "shingles as x"), "a").join(full.selectExpr("id as b", "shingles as y"), "b")
+        # Each shingle in only one of two sets changes one bit at most, so more unlike bits than a link allows rule it out.
+        signed = pairs.join(full.selectExpr("id as a", "n as m", "signs as s"), "a").join(full.selectExpr("id as b", "n", "signs as t"), "b")
+        near = signed.where(f"{100 + percent} * ({unlike}) <= {100 - percent} * (m + n)").select("a", "b")
+        met = near.join(full.selectExpr("id as b", "shingles as y"), "b").join(full.selectExpr("id as a", "shingles as x"), "a")
         common = met.select("a", "b", F.expr("size(array_intersect(x, y))").alias("c"), F.expr("size(x) + size(y)").alias("s"))
         return common.where(f"100 * c >= {percent} * (s - c)").select("a", "b")
 

@@ -192,3 +192,11 @@ def test_swapped_groups_weigh_the_same(spark):
         return abs(women - men)
 
     assert gap(3.0) < 0.3 * gap(0.0)
+
+
+def test_classes_are_the_same_however_links_are_dealt(spark):
+    chain = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (60, 50), (7, 7)]
+    links = spark.createDataFrame(chain, "a long, b long")
+    wanted = {**{i: 1 for i in range(1, 31)}, 40: 40, 50: 40, 60: 40}
+    for task_links in (8, 1000):
+        assert {r["id"]: r["class"] for r in jaccard.connected(links, task_links).collect()} == wanted
