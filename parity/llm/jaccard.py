@@ -41,9 +41,13 @@ def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
     return np.concatenate([np.frombuffer(r["counts"], dtype=np.uint32) for r in rows]) if rows else np.zeros(COUNTERS, np.uint32)
 
 
-def _signs(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls on each of ``64 * SIGN_WORDS`` bits."""
-    return np.packbits(np.bincount(shingles & (64 * SIGN_WORDS - 1), minlength=64 * SIGN_WORDS) & 1).view(np.int64)
+def _signs(shingles: np.ndarray, count: int = SIGN_WORDS) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of ``64 * count`` bits.
+
+    Each shingle in only one of two sets changes one bit at most, so more unlike bits
+    than a link allows rule it out.
+    """
+    return np.packbits(np.bincount(shingles.astype(np.int64) & (64 * count - 1), minlength=64 * count) & 1).view(np.int64)
 
 
 def _stars(batches):
@@ -100,24 +104,26 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 some = batch.slice(start, 256)
-                sizes, marks, firsts = [], [], []
+                sizes, marks, firsts, signs = [], [], [], []
                 for one in some.column(1).to_pylist():
                     hashes = shingle_set(one, width)
                     n = len(hashes)
                     sizes.append(n)
                     marks.append(hashes.sum(dtype=np.uint64).astype(np.int64))
+                    signs.append(_signs(hashes, 2))
                     order = np.lexsort((hashes, shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]))
                     firsts.append(hashes[order[: n - -(-percent * n // 100) + 1 if n else 0]].astype(np.int64))
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "n", "mark", "firsts"])
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()), *(pa.array([x[k] for x in signs], pa.int64()) for k in (0, 1)),
+                                                   pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "n", "mark", "s0", "s1", "firsts"])
 
-    sets = docs.mapInArrow(prefixes, "doc_id long, n long, mark long, firsts array<long>").checkpoint()
+    sets = docs.mapInArrow(prefixes, "doc_id long, n long, mark long, s0 long, s1 long, firsts array<long>").checkpoint()
     # Documents with one and the same set are linked; the smallest id stands for them.
     same = sets.where("n > 0").groupBy("n", "mark").agg(F.min("doc_id").alias("id"))
-    heads = sets.join(same, ["n", "mark"]).where("doc_id = id").select("id", "n", "firsts")
+    heads = sets.join(same, ["n", "mark"]).where("doc_id = id").select("id", "n", "s0", "s1", "firsts")
     # Dealt once by shingle; the counts and the join with them keep that partitioning.
-    lists = heads.selectExpr("id", "cast(n as int) as n", "posexplode(firsts) as (at, shingle)").repartition("shingle")
+    lists = heads.selectExpr("id", "cast(n as int) as n", "s0", "s1", "posexplode(firsts) as (at, shingle)").repartition("shingle")
     counts = lists.groupBy("shingle").agg(F.count("*").alias("many"), F.min(F.struct("n", "id", "at")).alias("hub")).where("many > 1")
-    lists = lists.join(counts, "shingle").select("shingle", "id", "n", "at", "hub").checkpoint()
+    lists = lists.join(counts, "shingle").select("shingle", "id", "n", "s0", "s1", "at", "hub").checkpoint()
 
     def fits(a: str, b: str) -> str:
         least = f"{percent} * ({a}.n + {b}.n)"
@@ -141,7 +147,6 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
     unlike = " + ".join(f"bit_count(s[{k}] ^ t[{k}])" for k in range(SIGN_WORDS))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        # Each shingle in only one of two sets changes one bit at most, so more unlike bits than a link allows rule it out.
         signed = pairs.join(full.selectExpr("id as a", "n as m", "signs as s"), "a").join(full.selectExpr("id as b", "n", "signs as t"), "b")
         near = signed.where(f"{100 + percent} * ({unlike}) <= {100 - percent} * (m + n)").select("a", "b")
         met = near.join(full.selectExpr("id as b", "shingles as y"), "b").join(full.selectExpr("id as a", "shingles as x"), "a")
@@ -150,8 +155,9 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
 
     hubs = linked(lists.where("id <> hub.id").where(fits("lists", "hub").replace("lists.", "")).selectExpr("hub.id as a", "id as b").distinct()).checkpoint()
     classes = connected(hubs)
-    classed = lists.join(classes, "id", "left").select("shingle", "id", "n", "at", F.coalesce("class", "id").alias("class"))
-    others = (classed.alias("p").join(classed.alias("q"), F.expr(f"p.shingle = q.shingle and p.class < q.class and {fits('p', 'q')}"))
+    classed = lists.join(classes, "id", "left").select("shingle", "id", "n", "s0", "s1", "at", F.coalesce("class", "id").alias("class"))
+    alike = f"{100 + percent} * (bit_count(p.s0 ^ q.s0) + bit_count(p.s1 ^ q.s1)) <= {100 - percent} * (p.n + q.n)"
+    others = (classed.alias("p").join(classed.alias("q"), F.expr(f"p.shingle = q.shingle and p.class < q.class and {alike} and {fits('p', 'q')}"))
               .selectExpr("p.id as a", "q.id as b").distinct())
     final = connected(hubs.unionByName(linked(others)))
     heads_of = same.join(final, "id", "left").select("n", "mark", F.coalesce("class", "id").alias("component_id"))
