@@ -21,7 +21,7 @@ class DuplicateKeyError(ComparisonError):
 
     def __init__(self, side: str, key):
         self.side = side
-        super().__init__(f"the {side} side contains duplicate primary-key values for {list(key)}; comparison is unsafe")
+        super().__init__(f"several rows of the {side} side share one value of {list(key)}; remove the repeats or add a column to the key")
 
 
 def duplicate_keys(left: DataFrame, right: DataFrame, key) -> DataFrame:

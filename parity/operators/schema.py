@@ -61,7 +61,7 @@ def plan_columns(
     """
     key = tuple(key or ())
     if not key:
-        raise ComparisonError("a primary key must be configured or discovered before comparison")
+        raise ComparisonError("no columns to match rows by; name them, or declare a primary key on the source table")
     if len(set(key)) != len(key):
         raise ComparisonError(f"the key {list(key)} names a column twice")
     li = _index(left_schema, "left")

@@ -22,19 +22,19 @@ def df(spark, rows, schema):
     return spark.createDataFrame(rows, schema)
 
 
-def test_all_four_statuses_and_null_equals_null(spark):
-    left = df(spark, [(1, None), (2, "same"), (3, "left")], ID_NAME)
-    right = df(spark, [(1, None), (2, "changed"), (4, "right")], ID_NAME)
-    c = Comparison(left, right, ["ID"])
-    assert counts(c) == (1, 1, 1, 1)
-    r = c.status_counts().first()
-    assert (r["left_total"], r["right_total"]) == (3, 3)
-    assert [tuple(x) for x in c.changed_column_counts().collect()] == [("NAME", 1, 1)]
-    assert [tuple(x) for x in c.column_differences("NAME").collect()] == [(2, "same", "changed")]
-    assert [tuple(x) for x in c.left_only_rows().collect()] == [(3, "left")]
-    assert [tuple(x) for x in c.right_only_rows().collect()] == [(4, "right")]
-    assert dict((r["ID"], r["status"]) for r in c.row_status().collect()) == {
-        1: "matching", 2: "different", 3: "left_only", 4: "right_only"}
+def test_stock_counts_get_one_status_for_each_shelf_and_item(spark):
+    schema = "shelf string, item int, pieces int, note string"
+    first = df(spark, [("A", 1, 5, None), ("A", 2, None, "damp"), ("B", 1, 7, "new"), ("B", 3, 0, ""), ("C", 9, 1, None)], schema)
+    second = df(spark, [("D", 8, 1, None), ("B", 3, 0, ""), ("A", 1, 5, None), ("B", 1, 7, None), ("A", 2, 0, "damp"), ("D", 9, 1, None)], schema)
+    c = Comparison(first, second, ["shelf", "item"])
+    assert counts(c) == (2, 2, 1, 2)
+    assert {(r["shelf"], r["item"]): r["status"] for r in c.row_status().collect()} == {
+        ("A", 1): "matching", ("B", 3): "matching", ("A", 2): "different", ("B", 1): "different",
+        ("C", 9): "left_only", ("D", 8): "right_only", ("D", 9): "right_only"}
+    assert [tuple(r) for r in c.column_differences("pieces").collect()] == [("A", 2, None, 0)]
+    assert [tuple(r) for r in c.column_differences("note").collect()] == [("B", 1, "new", None)]
+    assert [r["shelf"] for r in c.left_only_rows().collect()] == ["C"]
+    assert sorted(r["item"] for r in c.right_only_rows().collect()) == [8, 9]
 
 
 def test_duplicate_left_key_raises_before_right(spark):
@@ -52,13 +52,13 @@ def test_two_null_keys_on_one_side_are_duplicates(spark):
         Comparison(left, left.limit(0), ["ID"])
 
 
-def test_trim_case_and_tolerance_together(spark):
-    schema = "ID bigint, NAME string, AMOUNT double"
-    left = df(spark, [(1, "  Ada ", 10.0)], schema)
-    right = df(spark, [(1, "ada", 10.00001)], schema)
-    loose = Comparison(left, right, ["ID"], rules=Rules(case_sensitive=False, numeric_tolerance=0.001))
-    assert counts(loose) == (1, 0, 0, 0)
-    assert counts(Comparison(left, right, ["ID"])) == (0, 1, 0, 0)
+def test_each_rule_forgives_its_own_kind_of_change(spark):
+    schema = "plot int, tree string, height double"
+    left = df(spark, [(1, " oak", 3.0), (2, "ELM", 4.5), (3, "fir", 8.0), (4, "yew", 1.0)], schema)
+    right = df(spark, [(1, "oak  ", 3.0), (2, "elm", 4.5), (3, "fir", 8.25), (4, "yew", 1.75)], schema)
+    for rules, wanted in [(Rules(), (1, 3, 0, 0)), (Rules(case_sensitive=False), (2, 2, 0, 0)),
+                          (Rules(numeric_tolerance=0.5), (2, 2, 0, 0)), (Rules(case_sensitive=False, numeric_tolerance=0.5), (3, 1, 0, 0))]:
+        assert counts(Comparison(left, right, ["plot"], rules=rules)) == wanted
 
 
 def test_empty_tables_match_with_rate_one(spark):
@@ -75,16 +75,15 @@ def test_half_matching_report(spark):
     assert m["verdict"] == "DIFFERENCES FOUND" and m["matched_keys"] == 2 and m["exact_match_rate"] == 0.5
 
 
-def test_sample_report_counts(spark):
-    schema = "CUSTOMER_ID bigint, NAME string, STATUS string"
-    left = df(spark, [(1001, "Ada", "ACTIVE"), (1002, "Grace", "ACTIVE"), (1003, "Linus", "INACTIVE"),
-                      (1004, None, "ACTIVE")], schema)
-    right = df(spark, [(1001, "Ada", "ACTIVE"), (1002, "Grace Hopper", "ACTIVE"), (1004, None, "INACTIVE"),
-                       (1005, "Margaret", "ACTIVE")], schema)
-    c = Comparison(left, right, ["CUSTOMER_ID"])
+def test_metrics_count_rows_once_and_columns_each(spark):
+    schema = "tram int, line string, depot string"
+    left = df(spark, [(n, "north", "east") for n in range(1, 7)], schema)
+    right = df(spark, [(3, "north", "east"), (4, "south", "east"), (5, "south", "west"), (6, "north", None), (7, "north", "east")], schema)
+    c = Comparison(left, right, ["tram"])
     m = c.coverage_metrics().first()
-    assert (m["left_total"], m["right_total"], m["matched_keys"], m["exact_match_rate"]) == (4, 4, 3, 0.2)
-    assert {r["column"]: r["difference_count"] for r in c.changed_column_counts().collect()} == {"NAME": 1, "STATUS": 1}
+    assert (m["left_total"], m["right_total"], m["matched_keys"]) == (6, 5, 4)
+    assert m["exact_match_rate"] == pytest.approx(1 / 7, abs=1e-4)
+    assert {r["column"]: r["difference_count"] for r in c.changed_column_counts().collect()} == {"line": 2, "depot": 2}
 
 
 def test_trim_strips_unicode_blanks_but_not_tabs(spark):
