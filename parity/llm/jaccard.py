@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from parity.llm.shingles import shingle_set
+from parity.sources.storage import scratch
 
 COUNTERS = 1 << 20
 PARTS = 64
@@ -68,6 +69,13 @@ def _stars(batches):
     yield pa.RecordBatch.from_arrays([pa.array(ids[leaves]), pa.array(ids[root[leaves]])], ["a", "b"])
 
 
+def _written(rows: DataFrame) -> DataFrame:
+    """The rows, read from a table in the shared work folder."""
+    path = scratch(rows.sparkSession, "similar")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def connected(links: DataFrame, task_links: int = 1_000_000) -> DataFrame:
     """``id, class`` of every id in the links (a, b): the smallest id that it is connected with.
 
@@ -110,55 +118,64 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
                     n = len(hashes)
                     sizes.append(n)
                     marks.append(hashes.sum(dtype=np.uint64).astype(np.int64))
-                    signs.append(_signs(hashes, 2))
+                    signs.append(_signs(hashes))
                     order = np.lexsort((hashes, shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]))
                     firsts.append(hashes[order[: n - -(-percent * n // 100) + 1 if n else 0]].astype(np.int64))
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()), *(pa.array([x[k] for x in signs], pa.int64()) for k in (0, 1)),
-                                                   pa.array(firsts, pa.list_(pa.int64()))], ["doc_id", "n", "mark", "s0", "s1", "firsts"])
+                kind = pa.list_(pa.int64())
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()), pa.array(signs, kind), pa.array(firsts, kind)],
+                                                 ["doc_id", "n", "mark", "signs", "firsts"])
 
-    sets = docs.mapInArrow(prefixes, "doc_id long, n long, mark long, s0 long, s1 long, firsts array<long>").checkpoint()
+    sets = _written(docs.mapInArrow(prefixes, "doc_id long, n long, mark long, signs array<long>, firsts array<long>"))
     # Documents with one and the same set are linked; the smallest id stands for them.
     same = sets.where("n > 0").groupBy("n", "mark").agg(F.min("doc_id").alias("id"))
-    heads = sets.join(same, ["n", "mark"]).where("doc_id = id").select("id", "n", "s0", "s1", "firsts")
+    heads = sets.join(same, ["n", "mark"]).where("doc_id = id").select("id", "n", "signs", "firsts").dropDuplicates(["id"])
     # Dealt once by shingle; the counts and the join with them keep that partitioning.
-    lists = heads.selectExpr("id", "cast(n as int) as n", "s0", "s1", "posexplode(firsts) as (at, shingle)").repartition("shingle")
-    counts = lists.groupBy("shingle").agg(F.count("*").alias("many"), F.min(F.struct("n", "id", "at")).alias("hub")).where("many > 1")
-    lists = lists.join(counts, "shingle").select("shingle", "id", "n", "s0", "s1", "at", "hub").checkpoint()
+    lists = heads.selectExpr("id", "cast(n as int) as n", "posexplode(firsts) as (at, shingle)").repartition("shingle")
+    # A set in which the shingle stands early has few rarer ones: it is close to what the list has in common.
+    counts = lists.groupBy("shingle").agg(F.count("*").alias("many"), F.min(F.struct("at", "n", "id")).alias("hub")).where("many > 1")
+    lists = _written(lists.join(counts, "shingle").select("shingle", "id", "n", "at", "hub"))
+    signs = sets.select(F.col("doc_id").alias("id"), "n", "signs")
 
     def fits(a: str, b: str) -> str:
         least = f"{percent} * ({a}.n + {b}.n)"
         return f"100 * {a}.n >= {percent} * {b}.n and 100 * {b}.n >= {percent} * {a}.n and {100 + percent} * (1 + least({a}.n - {a}.at - 1, {b}.n - {b}.at - 1) + least({a}.at, {b}.at)) >= {least}"
 
-    # Whole sets are needed for the documents in lists; a table of id classes finds them without moving texts.
-    listed = np.zeros(ID_CLASSES, dtype=bool)
-    listed[lists.selectExpr(f"pmod(id, {ID_CLASSES}) as c").distinct().toPandas()["c"].to_numpy(dtype=int)] = True
-    wanted = docs.sparkSession.sparkContext.broadcast(listed)
-
-    def whole(batches):
-        for batch in batches:
-            batch = batch.filter(pa.array(wanted.value[batch.column(0).to_numpy(zero_copy_only=False) % ID_CLASSES]))
-            for start in range(0, batch.num_rows, 256):
-                some = batch.slice(start, 256)
-                sets = [shingle_set(x, width).astype(np.int64) for x in some.column(1).to_pylist()]
-                kind = pa.list_(pa.int64())
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array(map(_signs, sets), kind), pa.array(sets, kind)], ["id", "n", "signs", "shingles"])
-
-    full = docs.where("doc_id is not null").mapInArrow(whole, "id long, n long, signs array<long>, shingles array<long>").checkpoint()
-    unlike = " + ".join(f"bit_count(s[{k}] ^ t[{k}])" for k in range(SIGN_WORDS))
+    def alike(a: str, b: str, words: int) -> str:
+        unlike = " + ".join(f"bit_count({a}.signs[{k}] ^ {b}.signs[{k}])" for k in range(words))
+        return f"{100 + percent} * ({unlike}) <= {100 - percent} * ({a}.n + {b}.n)"
 
     def linked(pairs: DataFrame) -> DataFrame:
-        signed = pairs.join(full.selectExpr("id as a", "n as m", "signs as s"), "a").join(full.selectExpr("id as b", "n", "signs as t"), "b")
-        near = signed.where(f"{100 + percent} * ({unlike}) <= {100 - percent} * (m + n)").select("a", "b")
-        met = near.join(full.selectExpr("id as b", "shingles as y"), "b").join(full.selectExpr("id as a", "shingles as x"), "a")
+        """Those of the pairs (a, b) whose whole sets are similar enough."""
+        # A table of id classes finds the documents in pairs without moving texts.
+        listed = np.zeros(ID_CLASSES, dtype=bool)
+        listed[pairs.selectExpr(f"explode(array(pmod(a, {ID_CLASSES}), pmod(b, {ID_CLASSES}))) as c").distinct().toPandas()["c"].to_numpy(dtype=int)] = True
+        wanted = docs.sparkSession.sparkContext.broadcast(listed)
+
+        def whole(batches):
+            for batch in batches:
+                batch = batch.filter(pa.array(wanted.value[batch.column(0).to_numpy(zero_copy_only=False) % ID_CLASSES]))
+                for start in range(0, batch.num_rows, 256):
+                    some = batch.slice(start, 256)
+                    found = [shingle_set(x, width).astype(np.int64) for x in some.column(1).to_pylist()]
+                    yield pa.RecordBatch.from_arrays([some.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+
+        full = _written(docs.where("doc_id is not null").mapInArrow(whole, "id long, shingles array<long>"))
+        met = pairs.join(full.selectExpr("id as b", "shingles as y"), "b").join(full.selectExpr("id as a", "shingles as x"), "a")
         common = met.select("a", "b", F.expr("size(array_intersect(x, y))").alias("c"), F.expr("size(x) + size(y)").alias("s"))
         return common.where(f"100 * c >= {percent} * (s - c)").select("a", "b")
 
-    hubs = linked(lists.where("id <> hub.id").where(fits("lists", "hub").replace("lists.", "")).selectExpr("hub.id as a", "id as b").distinct()).checkpoint()
+    near = lists.where("id <> hub.id").where(fits("lists", "hub").replace("lists.", "")).selectExpr("hub.id as a", "id as b").distinct()
+    near = near.join(signs.alias("p"), F.expr("a = p.id")).join(signs.alias("q"), F.expr("b = q.id")).where(alike("p", "q", SIGN_WORDS)).select("a", "b")
+    hubs = _written(linked(_written(near)))
     classes = connected(hubs)
-    classed = lists.join(classes, "id", "left").select("shingle", "id", "n", "s0", "s1", "at", F.coalesce("class", "id").alias("class"))
-    alike = f"{100 + percent} * (bit_count(p.s0 ^ q.s0) + bit_count(p.s1 ^ q.s1)) <= {100 - percent} * (p.n + q.n)"
-    others = (classed.alias("p").join(classed.alias("q"), F.expr(f"p.shingle = q.shingle and p.class < q.class and {alike} and {fits('p', 'q')}"))
+    # Half as many bits, each the sum of two, travel with the lists.
+    short = signs.select("id", F.expr(f"transform(slice(signs, 1, {SIGN_WORDS // 2}), (x, k) -> x ^ signs[k + {SIGN_WORDS // 2}])").alias("signs"))
+    classed = (lists.select("shingle", "id", "n", "at").join(classes, "id", "left").join(short, "id")
+               .select("shingle", "id", "n", "at", "signs", F.coalesce("class", "id").alias("class")).repartition("shingle"))
+    mixed = classed.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("shingle")
+    classed = _written(classed.join(mixed, "shingle"))
+    others = (classed.alias("p").join(classed.alias("q"), F.expr(f"p.shingle = q.shingle and p.class < q.class and {fits('p', 'q')} and {alike('p', 'q', SIGN_WORDS // 2)}"))
               .selectExpr("p.id as a", "q.id as b").distinct())
-    final = connected(hubs.unionByName(linked(others)))
+    final = connected(hubs.unionByName(linked(_written(others))))
     heads_of = same.join(final, "id", "left").select("n", "mark", F.coalesce("class", "id").alias("component_id"))
     return sets.join(heads_of, ["n", "mark"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
