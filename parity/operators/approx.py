@@ -53,15 +53,16 @@ def estimate_status_counts(
     """One row of estimated ``matching, different, left_only, right_only, left_total,
     right_total, exact_match_rate``.
 
-    With ``N`` rows on both sides, a sampled fraction ``f >= sigmas^2 / (absolute_share^2 N)``
-    keeps every count within ``max(relative_error * count, absolute_share * N)`` at
+    With ``N`` rows on both sides, a sampled fraction ``f = m / (N + m)``, where ``m`` depends
+    on the error bounds alone (1.6 million rows by default), keeps every count within ``max(relative_error * count, absolute_share * N)`` at
     ``sigmas`` standard deviations.  Totals are exact row counts (a count reads no column).
     """
     n_left, n_right = left.count(), right.count()
     n = n_left + n_right
-    # A count c has standard deviation sqrt(c / f) <= sqrt(N / f); sigmas of it must stay
-    # within absolute_share * N, which also covers the relative bound for large counts.
-    f = min(1.0, (sigmas / absolute_share) ** 2 / n) if n else 1.0
+    # An estimated count c has standard deviation sqrt(c * (1 - f) / f). Its bound is tightest
+    # where both errors are equal, at c = N * absolute_share / relative_error (N at most).
+    m = (sigmas / absolute_share) ** 2 * min(1.0, absolute_share / relative_error)
+    f = m / (n + m)
     c = Comparison(sample_keys(left, key, f, seed), sample_keys(right, key, f, seed), key, exclude=exclude, rules=rules)
     s = c.summary()
     est = {k: getattr(s, k) / f for k in STATUSES}
