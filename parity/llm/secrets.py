@@ -16,13 +16,20 @@ from pyspark.sql import DataFrame
 from parity.llm.automaton import compile_rules
 from parity.llm.batches import in_slices
 
+# A private key runs to its END line, which no other BEGIN line may precede. Without one it
+# runs to the end of its body: encryption headers, long runs of its characters and a last short one.
+_GAP = r"""[\s\xa0\\"'>,;#|*]"""
+_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----"
+        rf"|(?:{_GAP}*(?:Proc-Type|DEK-Info): [^\n]*)*(?:{_GAP}*[A-Za-z0-9+/=]{{16,}})?(?:{_GAP}+[A-Za-z0-9+/=]{{16,}})*"
+        rf"(?:{_GAP}+[A-Za-z0-9+/]+={{1,2}}(?![A-Za-z0-9+/=])|\r?\n[ \t]*[A-Za-z0-9+/]+(?=[ \t\r]*(?:\n|\Z)))?)")
+
 # Kind, sign for the automaton, whether its case is ignored, exact pattern, group that is measured, its least length.
 RULES = (
     ("assign", r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]""", True,
      r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     ("access", r"AKIA[A-Z0-9]", False, r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16}", False, r"[0-9a-f]+", 0, 16),
-    ("private_key", r"PRIVATE KEY-----", False, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
+    ("private_key", r"PRIVATE KEY-----", False, _KEY, 0, 0),
     ("repository_token", r"gh[pousr]_[A-Za-z0-9]", False, r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     ("chat_token", r"xox[abprs]-", False, r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
     ("web_token", r"eyJ[A-Za-z0-9_-]", False, r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 0),

@@ -46,6 +46,25 @@ def test_secrets_match_plain_patterns(documents, odd):
     assert masked[8] == "<assign>'" and masked[0] is None and masked[6] == "same text here now"
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Keys made up for the test: random characters in the usual form.
+    random.seed(5)
+    body = ["".join(random.choices("ABCDwxyz0189+/", k=n)) for n in (64, 64, 64, 18)] + ["Qx8="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    locked = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n"
+    whole = "\n".join([begin, *body, end])
+    texts = {
+        f"Before\n{whole}\nafter it": "Before\n<private_key>\nafter it",
+        whole.replace("\n", "\r\n") + " and " + whole.replace("\n", "\\n"): "<private_key> and <private_key>",
+        "\n".join([begin, locked, *body, "", "The text goes on."]): "<private_key>\n\nThe text goes on.",
+        "\n".join([begin, *body[:3], "Qx8", f"Then: {whole}."]): "<private_key>\nThen: <private_key>.",
+        f"{begin}\n{body[0]}\n{body[1][:5]}": "<private_key>",
+        f"A key begins with {begin} as its first line.": "A key begins with <private_key> as its first line.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert {r["doc_id"]: r["text"] for r in secrets.mask_secrets(docs).collect()} == dict(enumerate(texts.values()))
+
+
 def test_pieces_restore_every_text(documents, odd):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     for docs in (documents, odd):
