@@ -140,6 +140,13 @@ def test_boilerplate_lines_deplete_a_document(spark):
     assert {i for i in kept if not kept[i]} == set(range(40))
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    line = "all rights reserved by the makers of this page " * 12
+    rows = [(i, f"{line}\n{i}" if i % 10_000 < 30 else f"page {i}", "small" if i < 60 else "large") for i in [*range(60), *range(10_000, 15_000)]]
+    judged = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r["doc_id"] for r in judged.where("left_share < 0.2").collect()} == {*range(30), *range(10_000, 10_030)}
+
+
 def test_urls_follow_the_longest_rule(spark, sf001):
     made = [None, "nothing", "http://A.Example.NET/en/1?x#y", "http://example.net", "ftp://x.net/a", "http://e.org/fr/", "http://notnet/x", "http://example.com/de/é"]
     pages = spark.createDataFrame(list(enumerate(made)), "page_id long, url string").unionByName(spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "url"))
