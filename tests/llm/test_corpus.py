@@ -147,6 +147,13 @@ def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     assert {r["doc_id"] for r in judged.where("left_share < 0.2").collect()} == {*range(30), *range(10_000, 10_030)}
 
 
+def test_boilerplate_is_found_at_mixed_line_ends(spark):
+    line = "all rights reserved by the makers of this page " * 12
+    rows = [(i, ("\t" if i % 3 == 0 else "") + line + ("\r" if i % 3 == 1 else "") + f"\n{i}", "host") for i in range(30)]
+    judged = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert judged.where("left_share < 0.2").count() == 30
+
+
 def test_urls_follow_the_longest_rule(spark, sf001):
     made = [None, "nothing", "http://A.Example.NET/en/1?x#y", "http://example.net", "ftp://x.net/a", "http://e.org/fr/", "http://notnet/x", "http://example.com/de/é"]
     pages = spark.createDataFrame(list(enumerate(made)), "page_id long, url string").unionByName(spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "url"))
