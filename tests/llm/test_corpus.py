@@ -169,6 +169,16 @@ def test_urls_follow_the_longest_rule(spark, sf001):
         assert row["verdict"] == rules[best] if best else row["verdict"] in ("allow", "block")
 
 
+def test_unlisted_pages_follow_their_branch(spark):
+    rules = (("h.org", "/en/spam/", "block"), ("h.org", "/de/", "block"), ("h.org", "/x/y/z/bad/", "block"))
+    urls = [f"http://h.org/{branch}/p{i}" for branch in ("en/spam", "en/news", "de", "x/y/z/bad", "x/y/z/good") for i in range(50)]
+    unlisted = {"http://h.org/en/spam": "block", "http://h.org/de": "block", "http://h.org/x/y/z/bad": "block", "http://h.org/en": "allow", "http://h.org/x/y/z": "allow"}
+    pages = spark.createDataFrame([(u,) for u in [*urls, *unlisted]], "url string")
+    found = {r["url"]: r for r in url_templates.judge_urls(pages, rules=rules).collect()}
+    assert {u: found[u]["verdict"] for u in unlisted} == unlisted
+    assert found["http://h.org/en/news/p1"]["verdict"] == "allow" and found["http://h.org/en/news/p1"]["template"] != found["http://h.org/en/spam/p1"]["template"]
+
+
 def test_mixture_repeats_small_sources_and_keeps_all(spark, odd):
     rows = [(i, "a b c d", "big" if i < 900 else "small") for i in range(1000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
