@@ -179,6 +179,18 @@ def test_unlisted_pages_follow_their_branch(spark):
     assert found["http://h.org/en/news/p1"]["verdict"] == "allow" and found["http://h.org/en/news/p1"]["template"] != found["http://h.org/en/spam/p1"]["template"]
 
 
+def test_branches_keep_their_verdict_however_many_siblings(spark):
+    rules = (("a.org", "/spam/", "block"), ("b.org", "/s", "block"))
+    for siblings in (10, 400):
+        names = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(siblings)]
+        urls = ["http://a.org/spam", *[f"http://a.org/spam/{i}" for i in range(2000)], *[f"http://a.org/{n}/{i}" for n in names for i in range(3)]]
+        # Nearly all of this host is blocked, except one large branch and many small ones.
+        urls += [*[f"http://b.org/s{n}/{i}" for n in names for i in range(40)], *[f"http://b.org/clean/{i}" for i in range(20)], *[f"http://b.org/r{n}" for n in names[:10] * 2]]
+        judged = url_templates.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules=rules)
+        found = {r["url"]: r["verdict"] for r in judged.collect()}
+        assert [found[f"http://{u}"] for u in ("a.org/spam", "a.org/aaa/1", "b.org/clean/1", "b.org/raaa")] == ["block", "allow", "allow", "allow"]
+
+
 def test_mixture_repeats_small_sources_and_keeps_all(spark, odd):
     rows = [(i, "a b c d", "big" if i < 900 else "small") for i in range(1000)]
     mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
