@@ -29,8 +29,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once, those of small sources up to twice."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    """Every document at least once, those of small sources up to twice, in the mixture's order."""
+    return mixing.mix_sources(docs).orderBy("block", "slot").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

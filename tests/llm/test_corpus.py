@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from parity.llm import archive, automaton, jaccard, languages, line_rules, mixing, neighbours, pieces, queries, secrets, toxicity, url_templates
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -255,3 +256,9 @@ def test_classes_are_the_same_however_links_are_dealt(spark):
     wanted = {**{i: 1 for i in range(1, 31)}, 40: 40, 50: 40, 60: 40}
     for task_links in (8, 1000):
         assert {r["id"]: r["class"] for r in jaccard.connected(links, task_links).collect()} == wanted
+
+
+def test_mixed_documents_follow_the_order_of_the_mixture(spark):
+    docs = spark.createDataFrame([(i, f"a b c {i}", "big" if i < 900 else "small") for i in range(1000)], "doc_id long, text string, source string")
+    wanted = [r["doc_id"] for r in sorted(mixing.mix_sources(docs).collect(), key=lambda r: (r["block"], r["slot"]))]
+    assert [r["doc_id"] for r in corpus_pipeline.mix(spark, docs, "").collect()] == wanted
