@@ -17,10 +17,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates (five words, similarity 0.8), that with the smallest id."""
-    classes = jaccard.link_similar(docs, percent=80, width=5)
-    kept = classes.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """One document of each class of near-duplicates (five words, similarity 0.8), that with the smallest id.
+
+    A row that occurs again stays once. Documents without an id yield to those with one.
+    """
+    # Rows without an id get a key of their own, above the ids.
+    own = F.xxhash64(*docs.columns).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", own))
+    classes = jaccard.link_similar(keyed, percent=80, width=5, doc_id="_key")
+    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(*docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -258,6 +258,13 @@ def test_classes_are_the_same_however_links_are_dealt(spark):
         assert {r["id"]: r["class"] for r in jaccard.connected(links, task_links).collect()} == wanted
 
 
+def test_one_row_of_repeated_documents_stays(spark):
+    one, two, three = (" ".join(f"{w}{k}" for k in range(60)) for w in "abc")
+    rows = [(1, one), (1, one), (2, f"{one} more"), (3, two), (None, two), (None, three), (None, three), (None, f"{three} more"), (4, "x"), (4, "y")]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"][:2]) for r in left) == [(0, "c0"), (1, "a0"), (3, "b0"), (4, "x"), (4, "y")]
+
+
 def test_mixed_documents_follow_the_order_of_the_mixture(spark):
     docs = spark.createDataFrame([(i, f"a b c {i}", "big" if i < 900 else "small") for i in range(1000)], "doc_id long, text string, source string")
     wanted = [r["doc_id"] for r in sorted(mixing.mix_sources(docs).collect(), key=lambda r: (r["block"], r["slot"]))]
