@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from parity.llm import archive, jaccard, languages, line_rules, mixing, neighbours, pieces, secrets, toxicity, url_templates
+from parity.llm import archive, exact_search, jaccard, languages, lexical, line_rules, mixing, neighbours, pieces, repeats, secrets, toxicity, url_templates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,3 +91,29 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     scored = toxicity.score_toxicity(docs, toxicity_weights(spark, folder, docs))
     return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score", F.expr("if(score >= 0.7, 1, 0)").alias("predicted"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Each document's run of most periods, and digests of all runs and of the text without its repeats.
+
+    Ties go to the run that starts first, then to the shorter period. Quotients of word
+    counts below 2**26 are exact enough as doubles to tell any two different ones apart.
+    """
+    found = repeats.find_runs(docs.select("doc_id", "text")).withColumn(
+        "top", F.expr("array_min(transform(runs, r -> struct(-r.length / r.period as periods, r.start, r.period, r.length)))"))
+    listed = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"
+    return found.selectExpr(
+        "doc_id", "cast(size(runs) as long) as n_runs", "top.start", "top.length", "top.period", "1000 * top.length div top.period as exponent_milli",
+        f"sha2({listed}, 256) as runs_sha256", "sha2(collapsed, 256) as collapsed_sha256")
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 largest whole-number inner products of every hundredth vector."""
+    finite = "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    vectors = _table(spark, folder, "embeddings").where(finite).selectExpr("vec_id", "transform(embedding, x -> floor(1024D * double(x))) as vector")
+    return exact_search.largest_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that rank highest for every benchmark item."""
+    return lexical.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
