@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parity.operators import approx, breakdowns
 from parity.operators.drilldown import drilldown
 from parity.operators.compare import Comparison, metrics_columns
+from parity.operators.repair import repair
 from parity.operators.schema import comparable_columns as comparable_columns_of
 from parity.operators.schema import schema_alignment as schema_alignment_of
 from parity.plans.lake import (
@@ -22,6 +23,7 @@ from parity.plans.lake import (
     LEDGER_RELAXED_RULES,
     ledger_sides,
 )
+from parity.sources import storage
 from parity.spec import Rules
 
 
@@ -444,3 +446,15 @@ SELECT CAST(to_timestamp(floor(epoch_us(posted_at) / 86400000000) * 86400) AS DA
   CAST(count(*) FILTER (WHERE NOT is_left) AS BIGINT) AS right_only_entries,
   sum(amount) FILTER (WHERE NOT is_left) AS right_only_sum
 FROM u GROUP BY 1"""
+
+
+def replica_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The corrections that make the ledger replica match, proved by comparing the repaired replica again."""
+    return repair(daily(spark, root), f"{storage.scratch(spark, 'repair')}/corrections")
+
+
+REPLICA_REPAIR_SQL = LEDGER_DAILY_ALIGNED_SQL + f"""
+SELECT s.entry_id, CASE s.status WHEN 'left_only' THEN 'insert' WHEN 'different' THEN 'update' ELSE 'delete' END AS action,
+  CASE WHEN s.status = 'different' THEN list_filter([{", ".join(f"CASE WHEN d_{c} THEN '{c}' END" for c in LEDGER_COMPARED)}], lambda x: x IS NOT NULL) END AS changed_columns,
+  l.account_id, l.branch_code, l.currency, l.amount, l.fx_rate, l.posted_at, l.value_date, l.status, l.memo, l.counterparty, l.tags, l.updated_at
+FROM s LEFT JOIN ledger_left l ON l.entry_id IS NOT DISTINCT FROM s.entry_id AND s.in_l WHERE s.status <> 'matching'"""
