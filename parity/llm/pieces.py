@@ -1,17 +1,20 @@
-"""Encoding texts into the pieces of a SentencePiece model, and back.
+"""Encoding texts into the pieces of a SentencePiece model that was built by merging (BPE), and back.
 
-An Aho-Corasick automaton over the pieces finds every piece that ends at each position;
-one pass over the text keeps the best total score up to there. This gives the
-segmentation with the highest total score. For a model of merges (BPE) it can differ
-from the one that applying merges in order gives; decoding restores the text either way.
+Merging gives every prefix of a word one last piece. An Aho-Corasick automaton over the
+pieces finds all that end at a position; following its output links, one pass takes the
+one that can stand behind the last piece of the prefix before it. Scores of such a model
+are ranks of merges and can't be added up, so the pass compares no sums.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -19,8 +22,22 @@ from pyspark.sql import DataFrame
 from parity.llm.batches import in_slices
 
 BLANK = "▁"
-_CHUNK = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
-REMEMBERED = 200_000
+_CHUNK = re.compile(" +[^ ]*|[^ ]+")
+REMEMBERED = 500_000
+
+
+class Remembered(dict):
+    """Results by argument, computed when first asked for."""
+
+    def __init__(self, compute) -> None:
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[key] = self.compute(key)
+        return found
 
 
 class Vocabulary:
@@ -31,64 +48,76 @@ class Vocabulary:
         numbers = range(processor.get_piece_size())
         self.pieces = [processor.id_to_piece(i) for i in numbers]
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in numbers if processor.is_byte(i)}
-        self.byte_of = {i: byte for byte, i in self.bytes.items()}
         if len(self.bytes) < 256:
             raise ValueError("the model needs a piece for every byte, so that any text can be restored")
+        self.written = [p.replace(BLANK, " ").encode() for p in self.pieces]
+        for byte, i in self.bytes.items():
+            self.written[i] = bytes([byte])
         self.automaton = ahocorasick.Automaton()
-        lowest = 0.0
+        self.scores = {}
         for i in numbers:
             if processor.is_byte(i) or processor.is_control(i) or processor.is_unknown(i) or processor.is_unused(i):
                 continue
             if BLANK in self.pieces[i].lstrip(BLANK):
                 raise ValueError("pieces with a blank inside are not supported")
-            lowest = min(lowest, processor.get_score(i))
-            self.automaton.add_word(self.pieces[i], (len(self.pieces[i]), processor.get_score(i), i))
+            self.scores[self.pieces[i]] = processor.get_score(i)
+            self.automaton.add_word(self.pieces[i], (len(self.pieces[i]), i))
         self.automaton.make_automaton()
-        self.unknown = lowest - 10
-        self.known: dict[str, list[int]] = {}
-
-    def best(self, chunk: str) -> list[int]:
-        """The pieces of highest total score; a character in no piece costs more than any piece."""
-        scores, back = [0.0], [(0, -1)]
-
-        def reach(end: int) -> None:
-            while len(scores) <= end:
-                back.append((len(scores) - 1, -1))
-                scores.append(scores[-1] + self.unknown)
-
-        for last, (length, score, piece) in self.automaton.iter(chunk):
-            reach(last + 1)
-            total = scores[last + 1 - length] + score
-            if total > scores[last + 1]:
-                scores[last + 1], back[last + 1] = total, (last + 1 - length, piece)
-        reach(len(chunk))
+        self.together = Remembered(self._together)
+        self.known = Remembered(self._encoded)
+
+    def merge(self, text: str) -> list[str]:
+        """The pieces that merging gives: the best-scored neighbours first, then those further left."""
+        parts = list(text)
+        while True:
+            pairs = [(-self.scores[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+            if not pairs:
+                return parts
+            k = min(pairs)[1]
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+
+    def _together(self, pair: tuple[int, int]) -> bool:
+        """Whether merging leaves two neighbours as they are."""
+        a, b = self.pieces[pair[0]], self.pieces[pair[1]]
+        return self.merge(a + b) == [a, b]
+
+    def _encoded(self, chunk: str) -> tuple[int, ...]:
+        """The pieces of one chunk; characters in no piece become bytes, and so does a blank sign of the text itself."""
+        out: list[int] = []
+        for number, part in enumerate(chunk.split(BLANK)):
+            if number:
+                out += [self.bytes[b] for b in BLANK.encode()]
+            out += self.encode_chunk(part.replace(" ", BLANK))
+        return tuple(out)
+
+    def encode_chunk(self, chunk: str) -> list[int]:
+        # The last piece of each prefix; none at the start and behind an unknown character.
+        last = [-1] * (len(chunk) + 1)
+        for end, (length, piece) in self.automaton.iter(chunk):
+            before = last[end + 1 - length]
+            if last[end + 1] < 0 and (before < 0 or self.together[before, piece]):
+                last[end + 1] = piece
         found, at = [], len(chunk)
         while at:
-            start, piece = back[at]
-            found += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(chunk[start:at].encode())]
-            at = start
+            piece = last[at]
+            found += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(chunk[at - 1].encode())]
+            at -= len(self.pieces[piece]) if piece >= 0 else 1
         return found[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        # A blank sign that stands in the text itself is written as bytes.
-        for number, part in enumerate(text.split(BLANK)):
-            if number:
-                ids += [self.bytes[b] for b in BLANK.encode()]
-            for chunk in _CHUNK.findall((BLANK if not number and text else "") + part.replace(" ", BLANK)):
-                found = self.known.get(chunk)
-                if found is None:
-                    if len(self.known) >= REMEMBERED:
-                        self.known.clear()
-                    found = self.best(chunk)
-                    if len(chunk) < 100:
-                        self.known[chunk] = found
-                ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        parts = [bytes([self.byte_of[i]]) if i in self.byte_of else self.pieces[i].replace(BLANK, " ").encode() for i in ids]
-        return b"".join(parts).decode("utf-8", "replace")[1:]
+    def encode(self, texts: pa.Array) -> pa.Array:
+        flat, ends = array("i"), [0]
+        for text in texts.to_pylist():
+            if text:
+                flat.extend(chain.from_iterable(map(self.known.__getitem__, _CHUNK.findall(" " + text))))
+            ends.append(len(flat))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)), mask=texts.is_null())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+        parts = list(map(self.written.__getitem__, lists.flatten().to_pylist()))
+        # The blank in front of every text is the encoder's own.
+        texts = [b"".join(parts[a:b]).decode("utf-8", "replace")[1:] for a, b in zip(ends, ends[1:])]
+        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
 
 @lru_cache(maxsize=1)
@@ -96,15 +125,14 @@ def _vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
-def _with_column(df: DataFrame, source: str, to: str, kind: str, arrow: pa.DataType, model: str, method: str) -> DataFrame:
+def _with_column(df: DataFrame, source: str, to: str, kind: str, model: str, method: str) -> DataFrame:
     with open(model, "rb") as file:
         shared = df.sparkSession.sparkContext.broadcast(file.read())
     df = df.drop(to) if to != source else df
     at = df.columns.index(source)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        convert = getattr(_vocabulary(shared.value), method)
-        made = pa.array([None if x is None else convert(x) for x in batch.column(at).to_pylist()], arrow)
+        made = getattr(_vocabulary(shared.value), method)(batch.column(at))
         return pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, to])
 
     return df.mapInArrow(in_slices(work), df.selectExpr("*", f"cast(null as {kind}) as `{to}`").schema)
@@ -115,9 +143,9 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", to: str = "pie
 
     ``model`` is a file that the program submitting the job can open. A column named ``to`` is replaced.
     """
-    return _with_column(docs, text, to, "array<int>", pa.list_(pa.int32()), model, "encode")
+    return _with_column(docs, text, to, "array<int>", model, "encode")
 
 
 def decode_pieces(docs: DataFrame, model: str, pieces: str = "pieces", to: str = "decoded") -> DataFrame:
     """``docs`` with the text that the pieces stand for; null where they are null."""
-    return _with_column(docs, pieces, to, "string", pa.string(), model, "decode")
+    return _with_column(docs, pieces, to, "string", model, "decode")

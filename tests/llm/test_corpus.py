@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+import sentencepiece
 
 import corpus_pipeline
 from parity.llm import archive, automaton, jaccard, languages, line_rules, mixing, neighbours, pieces, queries, secrets, toxicity, url_templates
@@ -70,14 +71,16 @@ def test_pieces_restore_every_text(documents, odd):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     for docs in (documents, odd):
         assert pieces.decode_pieces(pieces.encode_texts(docs, model), model).where("not (text <=> decoded)").isEmpty()
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    for row in pieces.encode_texts(documents, model).collect():
+        assert row["pieces"] == (None if row["text"] is None else library.encode(row["text"])), row["doc_id"]
     vocabulary = pieces.Vocabulary(open(model, "rb").read())
-    scores = {p: s for p, (_, s, _) in vocabulary.automaton.items()}
-    for chunk in ["▁straße", "▁theatnd", "漢x"]:
-        best = [0.0] + [-1e18] * len(chunk)
-        for end in range(1, len(chunk) + 1):
-            for start in range(end):
-                best[end] = max(best[end], best[start] + scores.get(chunk[start:end], vocabulary.unknown if end - start == 1 else -1e18))
-        assert sum(scores.get(vocabulary.pieces[i], 0) for i in vocabulary.best(chunk)) >= best[-1]
+    random.seed(9)
+    letters = [p for p in vocabulary.scores if len(p) == 1][:60]
+    for _ in range(500):
+        chunk = "".join(random.choices(letters[:8] + random.choices(letters, k=8), k=random.randint(1, 12)))
+        assert [vocabulary.pieces[i] for i in vocabulary.encode_chunk(chunk)] == vocabulary.merge(chunk)
+    assert pieces.encode_texts(documents.where("false"), model).count() == 0
 
 
 def test_languages_of_held_out_and_mixed_texts(spark, documents, odd):
