@@ -1,9 +1,12 @@
 """Exact similarity join of texts on their word shingles, with the classes that links form.
 
 Rare shingles come first in every set, so two similar sets share one of their first few
-(prefixes). Lists of the sets behind each such shingle give the candidates; sizes and
-positions in the lists rule out most. Sets first meet one similar set of their list; what
-is linked with it takes over its class, and only sets of different classes meet again.
+(prefixes). Each list of sets behind such a shingle measures its sets against one of them,
+its hub. What is linked with the hub takes over its class. How two sets differ from one
+hub tells exactly how they differ from each other, so the other links around it follow
+from these differences, without looking at whole sets again. Sets that share a list but
+no hub are compared with each other; sizes, positions in the lists and short signatures
+rule out most.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ COUNTERS = 1 << 20
 PARTS = 64
 ID_CLASSES = 1 << 22
 SIGN_WORDS = 8
+NEAR = 2
 
 
 def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
@@ -103,7 +107,9 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
 
     Two documents are linked when their common shingles make up at least ``percent`` per
     cent of all they hold. ``component_id`` is the smallest id reachable by links. A null
-    text, or one without words, has no shingles and no links.
+    text, or one without words, has no shingles and no links. Ids should be unique: of
+    different texts that share one, links are searched for only one, the others keep
+    those of equal sets.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs.select("text"), width))
@@ -131,21 +137,22 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
     heads = sets.join(same, ["n", "mark"]).where("doc_id = id").select("id", "n", "signs", "firsts").dropDuplicates(["id"])
     # Dealt once by shingle; the counts and the join with them keep that partitioning.
     lists = heads.selectExpr("id", "cast(n as int) as n", "posexplode(firsts) as (at, shingle)").repartition("shingle")
-    # A set in which the shingle stands early has few rarer ones: it is close to what the list has in common.
-    counts = lists.groupBy("shingle").agg(F.count("*").alias("many"), F.min(F.struct("at", "n", "id")).alias("hub")).where("many > 1")
-    lists = _written(lists.join(counts, "shingle").select("shingle", "id", "n", "at", "hub"))
+    many = lists.groupBy("shingle").agg(F.count("*").alias("many")).where("many > 1").select("shingle")
+    lists = _written(lists.join(many, "shingle"))
     signs = sets.select(F.col("doc_id").alias("id"), "n", "signs")
 
     def fits(a: str, b: str) -> str:
         least = f"{percent} * ({a}.n + {b}.n)"
         return f"100 * {a}.n >= {percent} * {b}.n and 100 * {b}.n >= {percent} * {a}.n and {100 + percent} * (1 + least({a}.n - {a}.at - 1, {b}.n - {b}.at - 1) + least({a}.at, {b}.at)) >= {least}"
 
-    def alike(a: str, b: str, words: int) -> str:
-        unlike = " + ".join(f"bit_count({a}.signs[{k}] ^ {b}.signs[{k}])" for k in range(words))
-        return f"{100 + percent} * ({unlike}) <= {100 - percent} * ({a}.n + {b}.n)"
+    def close(unlike: str, a: str = "p", b: str = "q", times: int = 1) -> str:
+        """Whether two sets differ in so few shingles that they are linked (or in ``times`` as many)."""
+        return f"{100 + percent} * ({unlike}) <= {times * (100 - percent)} * ({a}.n + {b}.n)"
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs (a, b) whose whole sets are similar enough."""
+    bits = " + ".join(f"bit_count(p.signs[{k}] ^ q.signs[{k}])" for k in range(SIGN_WORDS))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) with the shingles that only one of them has, and whether they are linked."""
         # A table of id classes finds the documents in pairs without moving texts.
         listed = np.zeros(ID_CLASSES, dtype=bool)
         listed[pairs.selectExpr(f"explode(array(pmod(a, {ID_CLASSES}), pmod(b, {ID_CLASSES}))) as c").distinct().toPandas()["c"].to_numpy(dtype=int)] = True
@@ -161,21 +168,35 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
 
         full = _written(docs.where("doc_id is not null").mapInArrow(whole, "id long, shingles array<long>"))
         met = pairs.join(full.selectExpr("id as b", "shingles as y"), "b").join(full.selectExpr("id as a", "shingles as x"), "a")
-        common = met.select("a", "b", F.expr("size(array_intersect(x, y))").alias("c"), F.expr("size(x) + size(y)").alias("s"))
-        return common.where(f"100 * c >= {percent} * (s - c)").select("a", "b")
-
-    near = lists.where("id <> hub.id").where(fits("lists", "hub").replace("lists.", "")).selectExpr("hub.id as a", "id as b").distinct()
-    near = near.join(signs.alias("p"), F.expr("a = p.id")).join(signs.alias("q"), F.expr("b = q.id")).where(alike("p", "q", SIGN_WORDS)).select("a", "b")
-    hubs = _written(linked(_written(near)))
-    classes = connected(hubs)
-    # Half as many bits, each the sum of two, travel with the lists.
-    short = signs.select("id", F.expr(f"transform(slice(signs, 1, {SIGN_WORDS // 2}), (x, k) -> x ^ signs[k + {SIGN_WORDS // 2}])").alias("signs"))
-    classed = (lists.select("shingle", "id", "n", "at").join(classes, "id", "left").join(short, "id")
-               .select("shingle", "id", "n", "at", "signs", F.coalesce("class", "id").alias("class")).repartition("shingle"))
-    mixed = classed.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("shingle")
-    classed = _written(classed.join(mixed, "shingle"))
-    others = (classed.alias("p").join(classed.alias("q"), F.expr(f"p.shingle = q.shingle and p.class < q.class and {fits('p', 'q')} and {alike('p', 'q', SIGN_WORDS // 2)}"))
+        apart = met.selectExpr("a", "b", "concat(array_except(x, y), array_except(y, x)) as apart", "size(x) + size(y) as s")
+        return apart.selectExpr("a", "b", "apart", f"{100 + percent} * size(apart) <= {100 - percent} * s as linked")
+
+    # A set whose shared shingles begin early has few of its own: it stands in the middle of
+    # its copies. Each list measures its sets against the one of them that comes first so.
+    own = lists.groupBy("id").agg(F.min("at").alias("own"))
+    ranked = lists.select("shingle", "id").join(own, "id").repartition("shingle")
+    hubs = ranked.groupBy("shingle").agg(F.min(F.struct("own", "id")).alias("hub")).selectExpr("shingle", "hub.id as hub")
+    near = ranked.join(hubs, "shingle").where("id <> hub").selectExpr("hub as a", "id as b").distinct()
+    near = near.join(signs.alias("p"), F.expr("a = p.id")).join(signs.alias("q"), F.expr("b = q.id")).where(close(bits, times=NEAR)).select("a", "b")
+    measured = _written(compared(_written(near)))
+    links = measured.where("linked").select("a", "b")
+    classes = connected(links)
+
+    # How two sets differ from one hub tells how they differ from each other, so among the
+    # sets around a hub only those that are not linked with it are left to compare.
+    around = measured.selectExpr("a as hub", "b as id", "apart").unionByName(measured.selectExpr("a as hub", "a as id", "cast(array() as array<long>) as apart").distinct())
+    around = (around.join(signs, "id").join(classes, "id", "left").join(classes.selectExpr("id as hub", "class as hub_class"), "hub", "left")
+              .withColumns({"class": F.coalesce("class", "id"), "hub_class": F.coalesce("hub_class", "hub")}))
+    exact = close("size(p.apart) + size(q.apart) - 2 * size(array_intersect(p.apart, q.apart))")
+    within = (around.where("class <> hub_class").alias("p").join(around.alias("q"), F.expr(f"p.hub = q.hub and p.class <> q.class and {close(bits)} and {exact}"))
+              .selectExpr("p.id as a", "q.id as b"))
+
+    # Sets of one list without a common hub meet by the list.
+    known = around.groupBy("id").agg(F.collect_set("hub").alias("hubs"))
+    classed = (lists.join(classes, "id", "left").join(known, "id", "left").join(signs.select("id", "signs"), "id")
+               .select("shingle", "id", "n", "at", "signs", F.coalesce("class", "id").alias("class"), F.coalesce("hubs", F.array().cast("array<long>")).alias("hubs")).repartition("shingle"))
+    others = (classed.alias("p").join(classed.alias("q"), F.expr(f"p.shingle = q.shingle and p.class < q.class and {fits('p', 'q')} and {close(bits)} and not arrays_overlap(p.hubs, q.hubs)"))
               .selectExpr("p.id as a", "q.id as b").distinct())
-    final = connected(hubs.unionByName(linked(_written(others))))
+    final = connected(links.unionByName(within).unionByName(compared(_written(others)).where("linked").select("a", "b")))
     heads_of = same.join(final, "id", "left").select("n", "mark", F.coalesce("class", "id").alias("component_id"))
     return sets.join(heads_of, ["n", "mark"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
