@@ -50,9 +50,11 @@ class Vocabulary:
         self.bytes = {int(self.pieces[i][3:5], 16): i for i in numbers if processor.is_byte(i)}
         if len(self.bytes) < 256:
             raise ValueError("the model needs a piece for every byte, so that any text can be restored")
+        self.lengths = [len(p) for p in self.pieces]
         self.written = [p.replace(BLANK, " ").encode() for p in self.pieces]
         for byte, i in self.bytes.items():
             self.written[i] = bytes([byte])
+        self.sizes = np.array([len(w) for w in self.written])
         self.automaton = ahocorasick.Automaton()
         self.scores = {}
         for i in numbers:
@@ -81,28 +83,34 @@ class Vocabulary:
         a, b = self.pieces[pair[0]], self.pieces[pair[1]]
         return self.merge(a + b) == [a, b]
 
-    def _encoded(self, chunk: str) -> tuple[int, ...]:
+    def _encoded(self, chunk: str) -> list[int]:
         """The pieces of one chunk; characters in no piece become bytes, and so does a blank sign of the text itself."""
-        out: list[int] = []
-        for number, part in enumerate(chunk.split(BLANK)):
-            if number:
-                out += [self.bytes[b] for b in BLANK.encode()]
-            out += self.encode_chunk(part.replace(" ", BLANK))
-        return tuple(out)
+        first, *others = chunk.split(BLANK)
+        out = self.encode_chunk(first.replace(" ", BLANK))
+        for part in others:
+            out += [*(self.bytes[b] for b in BLANK.encode()), *self.encode_chunk(part.replace(" ", BLANK))]
+        return out
 
     def encode_chunk(self, chunk: str) -> list[int]:
         # The last piece of each prefix; none at the start and behind an unknown character.
         last = [-1] * (len(chunk) + 1)
-        for end, (length, piece) in self.automaton.iter(chunk):
-            before = last[end + 1 - length]
-            if last[end + 1] < 0 and (before < 0 or self.together[before, piece]):
-                last[end + 1] = piece
+        together = self.together
+        for at, (length, piece) in self.automaton.iter(chunk):
+            if last[at + 1] < 0:
+                before = last[at + 1 - length]
+                if before < 0 or together[before, piece]:
+                    last[at + 1] = piece
         found, at = [], len(chunk)
         while at:
             piece = last[at]
-            found += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(chunk[at - 1].encode())]
-            at -= len(self.pieces[piece]) if piece >= 0 else 1
-        return found[::-1]
+            if piece < 0:
+                found += [self.bytes[b] for b in reversed(chunk[at - 1].encode())]
+                at -= 1
+            else:
+                found.append(piece)
+                at -= self.lengths[piece]
+        found.reverse()
+        return found
 
     def encode(self, texts: pa.Array) -> pa.Array:
         flat, ends = array("i"), [0]
@@ -113,10 +121,12 @@ class Vocabulary:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)), mask=texts.is_null())
 
     def decode(self, lists: pa.Array) -> pa.Array:
-        ends = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
-        parts = list(map(self.written.__getitem__, lists.flatten().to_pylist()))
+        pieces = lists.flatten().to_numpy()
+        data = b"".join(map(self.written.__getitem__, pieces.tolist()))
+        sizes = np.append(0, np.cumsum(self.sizes[pieces]))
+        ends = sizes[np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))].tolist()
         # The blank in front of every text is the encoder's own.
-        texts = [b"".join(parts[a:b]).decode("utf-8", "replace")[1:] for a, b in zip(ends, ends[1:])]
+        texts = [data[a + 1 : b].decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
 
