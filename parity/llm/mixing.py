@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 SECTIONS = 15
+BROADCAST_SOURCES = 100_000
 
 
 def count_words(text: str) -> F.Column:
@@ -46,14 +47,16 @@ def mix_sources(docs: DataFrame, repetition_limit: float = 2.0, target_entropy:
     """
     own = [c for c in docs.columns if c not in ("n_tokens", "pass", "weight", "block", "slot")]
     counted = docs.select(*own, count_words(text).cast("long").alias("n_tokens"), F.coalesce(F.col(source), F.lit("\0")).alias("_source"))
-    totals = counted.groupBy("_source").agg(F.sum("n_tokens").alias("_tokens"))
+    totals = counted.groupBy("_source").agg(F.sum("n_tokens").alias("_tokens")).checkpoint()
     everything = totals.agg(F.sum("_tokens")).first()[0] or 0
-    shares = totals.withColumn("share", F.col("_tokens") / F.lit(float(max(1, everything)))).checkpoint()
+    shares = totals.withColumn("share", F.col("_tokens") / F.lit(float(max(1, everything))))
     exponent = find_exponent(shares, repetition_limit, target_entropy)
     weighed = shares.where("share > 0").agg(F.expr(f"sum(pow(share, {exponent}D))"), F.expr(f"min(pow(share, {exponent - 1}D))")).first()
     total, least = (weighed[0] or 1.0), (weighed[1] or 1.0)
     plan = shares.select("_source", F.expr(f"if(share > 0, pow(share, {exponent}D) / {total}D, 0D)").alias("weight"),
                          F.expr(f"if(share > 0, pow(share, {exponent - 1}D) / {least}D, 1D)").alias("_repeats"))
+    if totals.count() <= BROADCAST_SOURCES:  # the texts then stay where they are
+        plan = F.broadcast(plan)
     # A document's even, seeded place in its source tells its blocks and whether the partial pass has it.
     place = F.expr(f"pmod(xxhash64(`{own[0]}`, `{text}`, {seed}), 1048576) / 1048576D")
     placed = counted.join(plan, "_source").withColumn("_place", place)

@@ -272,3 +272,13 @@ def test_mixed_documents_follow_the_order_of_the_mixture(spark):
     docs = spark.createDataFrame([(i, f"a b c {i}", "big" if i < 900 else "small") for i in range(1000)], "doc_id long, text string, source string")
     wanted = [r["doc_id"] for r in sorted(mixing.mix_sources(docs).collect(), key=lambda r: (r["block"], r["slot"]))]
     assert [r["doc_id"] for r in corpus_pipeline.mix(spark, docs, "").collect()] == wanted
+
+
+def test_stages_keep_columns_of_clashing_names(spark, sf001):
+    # Made up for the test: plain words, and columns named like those that stages add.
+    rows = [(i, f"plain words of document {i} " * 5, "s" if i % 3 else "t", "en", 0, i, f"w{i}", i, i, i) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long, _score long, weight string, block long, slot long, pass long")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.mix):
+        out = stage(spark, docs, sf001)
+        assert out.columns == docs.columns and out.dtypes == docs.dtypes
+        assert {tuple(r) for r in out.collect()} == set(rows)
