@@ -118,20 +118,22 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 some = batch.slice(start, 256)
-                sizes, marks, firsts, signs = [], [], [], []
+                sizes, marks, firsts, signs, wide = [], [], [], [], []
                 for one in some.column(1).to_pylist():
                     hashes = shingle_set(one, width)
                     n = len(hashes)
                     sizes.append(n)
                     marks.append(hashes.sum(dtype=np.uint64).astype(np.int64))
                     signs.append(_signs(hashes))
+                    # Two to four bits for each shingle, in a power of two, so that sizes fold onto each other.
+                    wide.append(_signs(hashes, max(1, 1 << (n // 32).bit_length())))
                     order = np.lexsort((hashes, shared.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]))
                     firsts.append(hashes[order[: n - -(-percent * n // 100) + 1 if n else 0]].astype(np.int64))
                 kind = pa.list_(pa.int64())
-                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()), pa.array(signs, kind), pa.array(firsts, kind)],
-                                                 ["doc_id", "n", "mark", "signs", "firsts"])
+                yield pa.RecordBatch.from_arrays([some.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()), pa.array(signs, kind), pa.array(wide, kind), pa.array(firsts, kind)],
+                                                 ["doc_id", "n", "mark", "signs", "wide", "firsts"])
 
-    sets = _written(docs.mapInArrow(prefixes, "doc_id long, n long, mark long, signs array<long>, firsts array<long>"))
+    sets = _written(docs.mapInArrow(prefixes, "doc_id long, n long, mark long, signs array<long>, wide array<long>, firsts array<long>"))
     # Documents with one and the same set are linked; the smallest id stands for them.
     same = sets.where("n > 0").groupBy("n", "mark").agg(F.min("doc_id").alias("id"))
     heads = sets.join(same, ["n", "mark"]).where("doc_id = id").select("id", "n", "signs", "firsts").dropDuplicates(["id"])
@@ -139,7 +141,7 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
     lists = heads.selectExpr("id", "cast(n as int) as n", "posexplode(firsts) as (at, shingle)").repartition("shingle")
     many = lists.groupBy("shingle").agg(F.count("*").alias("many")).where("many > 1").select("shingle")
     lists = _written(lists.join(many, "shingle"))
-    signs = sets.select(F.col("doc_id").alias("id"), "n", "signs")
+    signs = sets.select(F.col("doc_id").alias("id"), "n", "signs", "wide")
 
     def fits(a: str, b: str) -> str:
         least = f"{percent} * ({a}.n + {b}.n)"
@@ -151,6 +153,10 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
 
     bits = " + ".join(f"bit_count(p.signs[{k}] ^ q.signs[{k}])" for k in range(SIGN_WORDS))
 
+    # Of sizes this close, one is at most folded once to meet the other.
+    folded = "if(size({0}.wide) > size({1}.wide), transform(slice({0}.wide, 1, size({1}.wide)), (x, k) -> x ^ {0}.wide[k + size({1}.wide)]), {0}.wide)"
+    all_bits = f"aggregate(zip_with({folded.format('p', 'q')}, {folded.format('q', 'p')}, (x, y) -> bit_count(x ^ y)), 0, (a, x) -> a + x)"
+
     def compared(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) with the shingles that only one of them has, and whether they are linked."""
         # A table of id classes finds the documents in pairs without moving texts.
@@ -177,7 +183,8 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
     ranked = lists.select("shingle", "id").join(own, "id").repartition("shingle")
     hubs = ranked.groupBy("shingle").agg(F.min(F.struct("own", "id")).alias("hub")).selectExpr("shingle", "hub.id as hub")
     near = ranked.join(hubs, "shingle").where("id <> hub").selectExpr("hub as a", "id as b").distinct()
-    near = near.join(signs.alias("p"), F.expr("a = p.id")).join(signs.alias("q"), F.expr("b = q.id")).where(close(bits, times=NEAR)).select("a", "b")
+    near = near.join(signs.alias("p"), F.expr("a = p.id")).join(signs.alias("q"), F.expr("b = q.id"))
+    near = near.where(close("abs(p.n - q.n)", times=NEAR)).where(close(bits, times=NEAR)).where(close(all_bits, times=NEAR)).select("a", "b")
     measured = _written(compared(_written(near)))
     links = measured.where("linked").select("a", "b")
     classes = connected(links)
@@ -185,7 +192,7 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
     # How two sets differ from one hub tells how they differ from each other, so among the
     # sets around a hub only those that are not linked with it are left to compare.
     around = measured.selectExpr("a as hub", "b as id", "apart").unionByName(measured.selectExpr("a as hub", "a as id", "cast(array() as array<long>) as apart").distinct())
-    around = (around.join(signs, "id").join(classes, "id", "left").join(classes.selectExpr("id as hub", "class as hub_class"), "hub", "left")
+    around = (around.join(signs.drop("wide"), "id").join(classes, "id", "left").join(classes.selectExpr("id as hub", "class as hub_class"), "hub", "left")
               .withColumns({"class": F.coalesce("class", "id"), "hub_class": F.coalesce("hub_class", "hub")}))
     exact = close("size(p.apart) + size(q.apart) - 2 * size(array_intersect(p.apart, q.apart))")
     within = (around.where("class <> hub_class").alias("p").join(around.alias("q"), F.expr(f"p.hub = q.hub and p.class <> q.class and {close(bits)} and {exact}"))
