@@ -10,6 +10,7 @@ the registry.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parity.operators.keys import audit_declared_keys, declared_keys, resolve_keys, single_side_duplicates
 from parity.plans.lake import read_table
@@ -117,3 +118,28 @@ def key_resolution(spark: SparkSession, root: str) -> DataFrame:
     """``name, outcome, key`` for every valid registry definition."""
     registry = read_table(spark, root, "compare_registry")
     return resolve_keys(valid_definitions(registry), *_catalog(spark, root))
+
+
+def propose_definitions(registry: DataFrame, catalog: DataFrame, columns: DataFrame, left: str, right: str) -> DataFrame:
+    """A definition for every table that both connections declare with one key and none compares yet.
+
+    Only valid definitions count, with the two connections in this order and the table on
+    both sides, in any case. Names are built from owner and table, with a digest that
+    keeps them unique; added to the registry, the proposals leave nothing to propose.
+    """
+    ready = audit_declared_keys(catalog, columns, left, right).where("outcome = 'discovered'")
+    covered = valid_definitions(registry).where((F.col("left_connection") == left) & (F.col("right_connection") == right)).selectExpr(
+        "upper(left_schema) as _owner", "upper(left_table) as _table", "upper(right_schema) as _owner2", "upper(right_table) as _table2"
+    ).where("_owner = _owner2 and _table = _table2").select("_owner", "_table").distinct()
+    open_ = ready.join(covered, F.expr("upper(owner) = _owner and upper(table_name) = _table"), "left_anti")
+    plain, full = "regexp_replace(lower(concat_ws('.', owner, table_name)), '[^a-z0-9_.-]', '_')", "sha2(concat_ws('\\n', owner, table_name), 256)"
+    named = open_.selectExpr("*", f"concat({plain}, '-', left({full}, 12)) as _short", f"concat({plain}, '-', {full}) as _long")
+    taken = registry.select(F.col("name").alias("_short"), F.lit(True).alias("_taken")).distinct()
+    return named.join(taken, "_short", "left").select(
+        F.expr("if(_taken, _long, _short)").alias("name"), F.lit(left).alias("left_connection"), F.col("owner").alias("left_schema"), F.col("table_name").alias("left_table"),
+        F.lit(right).alias("right_connection"), F.col("owner").alias("right_schema"), F.col("table_name").alias("right_table"), F.col("left_key").alias("primary_key"))
+
+
+def registry_proposals(spark: SparkSession, root: str) -> DataFrame:
+    """Definitions that the registry lacks for tables declared alike in core_prod and core_uat."""
+    return propose_definitions(read_table(spark, root, "compare_registry"), *_catalog(spark, root), LEFT_CATALOG_CONNECTION, RIGHT_CATALOG_CONNECTION)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parity.operators import approx, breakdowns
 from parity.operators.drilldown import drilldown
+from parity.operators.causes import difference_causes as causes_of
 from parity.operators.compare import Comparison, metrics_columns
 from parity.operators.repair import repair
 from parity.operators.schema import comparable_columns as comparable_columns_of
@@ -458,3 +459,27 @@ SELECT s.entry_id, CASE s.status WHEN 'left_only' THEN 'insert' WHEN 'different'
   CASE WHEN s.status = 'different' THEN list_filter([{", ".join(f"CASE WHEN d_{c} THEN '{c}' END" for c in LEDGER_COMPARED)}], lambda x: x IS NOT NULL) END AS changed_columns,
   l.account_id, l.branch_code, l.currency, l.amount, l.fx_rate, l.posted_at, l.value_date, l.status, l.memo, l.counterparty, l.tags, l.updated_at
 FROM s LEFT JOIN ledger_left l ON l.entry_id IS NOT DISTINCT FROM s.entry_id AND s.in_l WHERE s.status <> 'matching'"""
+
+
+def difference_causes(spark: SparkSession, root: str) -> DataFrame:
+    """How many differing ledger cells of each column have which cause."""
+    return causes_of(daily(spark, root))
+
+
+def _sql_cause(c: str) -> str:
+    l, r = f"l.{c}", f"r.{c}"
+    cases = [f"WHEN {l} IS NOT DISTINCT FROM {r} THEN NULL"]
+    if c in LEDGER_TEXT:
+        cases.append(f"WHEN ({l} IS NULL AND {r} = '') OR ({r} IS NULL AND {l} = '') THEN 'empty_text'")
+    cases.append(f"WHEN {l} IS NULL OR {r} IS NULL THEN 'missing_value'")
+    if c in LEDGER_TEXT:
+        cases += [f"WHEN {_sql_trim(l)} = {_sql_trim(r)} THEN 'blanks'", f"WHEN {_sql_fold(_sql_trim(l))} = {_sql_fold(_sql_trim(r))} THEN 'case'"]
+    if c in LEDGER_NUMERIC:
+        cases.append(f"WHEN abs({l} - {r}) <= 0.0001 THEN 'rounding'")
+    if c == "tags":
+        cases.append(f"WHEN list_sort({l}) = list_sort({r}) THEN 'list_order'")
+    return f"SELECT '{c}' AS \"column\", CASE {' '.join(cases)} ELSE 'other_value' END AS cause FROM ledger_left l JOIN ledger_right r USING (entry_id)"
+
+
+DIFFERENCE_CAUSES_SQL = 'SELECT "column", cause, count(*) AS cell_count FROM (' + "\nUNION ALL\n".join(map(_sql_cause, LEDGER_COMPARED)) + """
+) WHERE cause IS NOT NULL GROUP BY ALL"""
