@@ -138,7 +138,7 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
     same = sets.where("n > 0").groupBy("n", "mark").agg(F.min("doc_id").alias("id"))
     heads = sets.join(same, ["n", "mark"]).where("doc_id = id").select("id", "n", "signs", "firsts").dropDuplicates(["id"])
     # Dealt once by shingle; the counts and the join with them keep that partitioning.
-    lists = heads.selectExpr("id", "cast(n as int) as n", "posexplode(firsts) as (at, shingle)").repartition("shingle")
+    lists = heads.selectExpr("id", "posexplode(firsts) as (at, shingle)").repartition("shingle")
     many = lists.groupBy("shingle").agg(F.count("*").alias("many")).where("many > 1").select("shingle")
     lists = _written(lists.join(many, "shingle"))
     signs = sets.select(F.col("doc_id").alias("id"), "n", "signs", "wide")
@@ -182,7 +182,8 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
     own = lists.groupBy("id").agg(F.min("at").alias("own"))
     ranked = lists.select("shingle", "id").join(own, "id").repartition("shingle")
     hubs = ranked.groupBy("shingle").agg(F.min(F.struct("own", "id")).alias("hub")).selectExpr("shingle", "hub.id as hub")
-    near = ranked.join(hubs, "shingle").where("id <> hub").selectExpr("hub as a", "id as b").distinct()
+    placed = _written(ranked.join(hubs, "shingle").select("shingle", "id", "hub"))
+    near = placed.where("id <> hub").selectExpr("hub as a", "id as b").distinct()
     near = near.join(signs.alias("p"), F.expr("a = p.id")).join(signs.alias("q"), F.expr("b = q.id"))
     near = near.where(close("abs(p.n - q.n)", times=NEAR)).where(close(bits, times=NEAR)).where(close(all_bits, times=NEAR)).select("a", "b")
     measured = _written(compared(_written(near)))
@@ -198,9 +199,10 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
     within = (around.where("class <> hub_class").alias("p").join(around.alias("q"), F.expr(f"p.hub = q.hub and p.class <> q.class and {close(bits)} and {exact}"))
               .selectExpr("p.id as a", "q.id as b"))
 
-    # Sets of one list without a common hub meet by the list.
+    # Sets without a common hub meet by their list. Lists that lie around their hub whole are done.
+    far = placed.where("id <> hub").join(measured.selectExpr("a as hub", "b as id"), ["hub", "id"], "left_anti").select("shingle").distinct()
     known = around.groupBy("id").agg(F.collect_set("hub").alias("hubs"))
-    classed = (lists.join(classes, "id", "left").join(known, "id", "left").join(signs.select("id", "signs"), "id")
+    classed = (lists.join(far, "shingle", "left_semi").join(classes, "id", "left").join(known, "id", "left").join(signs.select("id", "n", "signs"), "id")
                .select("shingle", "id", "n", "at", "signs", F.coalesce("class", "id").alias("class"), F.coalesce("hubs", F.array().cast("array<long>")).alias("hubs")).repartition("shingle"))
     others = (classed.alias("p").join(classed.alias("q"), F.expr(f"p.shingle = q.shingle and p.class < q.class and {fits('p', 'q')} and {close(bits)} and not arrays_overlap(p.hubs, q.hubs)"))
               .selectExpr("p.id as a", "q.id as b").distinct())
