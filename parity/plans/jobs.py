@@ -144,8 +144,8 @@ def reconcile_run(
     attempt = storage.new_version(run_dir)
     work = storage.scratch(spark, f"run/{definition.name}/{run_id}")
 
-    left_src = sources.read(spark, definition.left, key[0] if len(key) == 1 else None)
-    right_src = sources.read(spark, definition.right, key[0] if len(key) == 1 else None)
+    left_src = sources.read(spark, definition.left, key[0])
+    right_src = sources.read(spark, definition.right, key[0])
     tables: list[str] = []
     join_columns: tuple = ()
     try:
