@@ -7,7 +7,6 @@ languages kept are those that raise the likelihood by more than a penalty for ea
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 
 import numpy as np
@@ -17,7 +16,6 @@ from pyspark.sql import DataFrame, functions as F
 from parity.llm.batches import in_slices
 
 GRAMS = 1 << 16
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +85,7 @@ def predict_languages(docs: DataFrame, model, penalty: float = 3.0, text: str =
         names, table = shared.value
         found = []
         for one in batch.column(at).to_pylist():
-            if not names or one is None or not _LETTER.search(one):
+            if not names or one is None or not any(map(str.isalpha, one)):
                 found.append([("und", 0.0)])
                 continue
             grams, times = gram_counts(one)

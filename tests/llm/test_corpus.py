@@ -93,6 +93,8 @@ def test_languages_of_held_out_and_mixed_texts(spark, documents, odd):
     halves = [next(r["text"] for r in rows if r["lang"] == lang and len(r["text"]) > 1500)[:1500] for lang in ("en", "de")]
     mixed = languages.predict_languages(spark.createDataFrame([(" ".join(halves),)], "text string"), model).first()
     assert {"en", "de"} <= set(mixed["languages"]) and 0.3 < mixed["score"] < 0.7
+    signs = spark.createDataFrame([("½ ² ① 12 _ !",), ("½ é",)], "text string")
+    assert [r["lang_pred"] == "und" for r in languages.predict_languages(signs, model).collect()] == [True, False]
     empty = languages.learn_languages(odd.where("false"))
     assert languages.predict_languages(odd, empty).where("lang_pred <> 'und'").isEmpty()
 
