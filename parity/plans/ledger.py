@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.operators import approx, breakdowns
+from parity.operators import approx, breakdowns, hotspots
 from parity.operators.drilldown import drilldown
+from parity.operators.breakdowns import utc_date
 from parity.operators.causes import difference_causes as causes_of
 from parity.operators.compare import Comparison, metrics_columns
 from parity.operators.repair import repair
@@ -483,3 +484,31 @@ def _sql_cause(c: str) -> str:
 
 DIFFERENCE_CAUSES_SQL = 'SELECT "column", cause, count(*) AS cell_count FROM (' + "\nUNION ALL\n".join(map(_sql_cause, LEDGER_COMPARED)) + """
 ) WHERE cause IS NOT NULL GROUP BY ALL"""
+
+
+HOTSPOT_ATTRIBUTES = ("account_id", "branch_code", "currency", "status", "counterparty", "posting_day")
+
+
+def exception_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of account, branch, currency, status, counterparty and posting day with at least twice the share of exceptions."""
+    days = {c: utc_date(F.col("posted_at")) if c == "posting_day" else F.col(c) for c in HOTSPOT_ATTRIBUTES}
+    return hotspots.exception_hotspots(daily(spark, root), days)
+
+
+_HOT = ", ".join(HOTSPOT_ATTRIBUTES)
+_HOT_NAMES = ", ".join(f"CASE WHEN NOT g.set & {32 >> i} > 0 THEN '{c}' END" for i, c in enumerate(HOTSPOT_ATTRIBUTES))
+_HOT_WITHIN = " AND ".join(f"(p.set & {32 >> i} > 0 OR p.{c} IS NOT DISTINCT FROM g.{c})" for i, c in enumerate(HOTSPOT_ATTRIBUTES))
+
+# Every set of attributes is counted; a bit of "set" stands for an attribute outside it.
+EXCEPTION_HOTSPOTS_SQL = f"""
+WITH known AS (SELECT * FROM ledger_left UNION ALL BY NAME
+  SELECT * FROM ledger_right r WHERE NOT EXISTS (SELECT 1 FROM ledger_left l WHERE l.entry_id = r.entry_id)),
+entry AS (SELECT k.*, CAST(k.posted_at AT TIME ZONE 'UTC' AS DATE) AS posting_day, s.status <> 'matching' AS exception
+  FROM known k JOIN ({ROW_STATUS_SQL}) s ON s.entry_id = k.entry_id),
+groups AS (SELECT {_HOT}, grouping_id({_HOT}) AS set, count(*) AS entries, count(*) FILTER (WHERE exception) AS exceptions
+  FROM entry GROUP BY CUBE ({_HOT})),
+often AS (SELECT * FROM groups WHERE exceptions >= 30 OR set = 63)
+SELECT list_filter([{_HOT_NAMES}], lambda x: x IS NOT NULL) AS attributes, {_HOT}, entries, exceptions
+FROM often g WHERE set < 63 AND NOT EXISTS (
+  SELECT 1 FROM often p WHERE p.set <> g.set AND p.set | g.set = p.set AND {_HOT_WITHIN}
+    AND g.exceptions * p.entries < 2 * p.exceptions * g.entries)"""

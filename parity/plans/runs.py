@@ -8,11 +8,13 @@ fresh run id, and return their summary or outcome rows.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parity.operators.limits import cap_rows
 from parity.plans import ledger
@@ -20,6 +22,7 @@ from parity.plans.jobs import reconcile_live, reconcile_many, reconcile_run
 from parity.plans.lake import lake_sources, read_table
 from parity.sources import storage
 from parity.sources.bundle import export_evidence
+from parity.sources.csvtables import list_characters, read_csv_text
 from parity.sources.registry import distinct_definitions
 from parity.spec import Definition, SourceRef
 
@@ -42,12 +45,13 @@ def registry_definition(spark: SparkSession, root: str, name: str) -> Definition
     return Definition.from_row(rows[0])
 
 
-def run_named(spark: SparkSession, root: str, name: str, *, output_root: str | None = None, run_id: str | None = None):
+def run_named(spark: SparkSession, root: str, name: str, *, output_root: str | None = None, run_id: str | None = None,
+              fmt: str = "parquet"):
     """Run the registered comparison ``name`` over the lake folder and return its ``RunResult``."""
     definition = registry_definition(spark, root, name)
     return reconcile_run(
         spark, definition, lake_sources(root), output_root or default_output_root(spark), run_id or fresh_run_id(),
-        catalog=read_table(spark, root, "constraint_catalog"), columns=read_table(spark, root, "constraint_columns"),
+        catalog=read_table(spark, root, "constraint_catalog"), columns=read_table(spark, root, "constraint_columns"), fmt=fmt,
     )
 
 
@@ -90,6 +94,18 @@ def evidence_bundle_write(spark: SparkSession, root: str) -> DataFrame:
     return run_named(spark, root, "ledger_relaxed").tables
 
 
+def reconcile_ledger_daily_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ledger_daily bundle as CSV and list ``kind, column, row_count, list_characters`` as found in the files."""
+    location = run_named(spark, root, "ledger_daily", fmt="csv").location
+    out = None
+    for table in spark.read.parquet(f"{location}/manifest").collect():
+        schema = T.StructType.fromJson(json.loads(table["columns"]))
+        found = list_characters(read_csv_text(spark, f"{location}/{table['folder']}", schema), schema)
+        found = found.select(F.lit(table["kind"]).alias("kind"), F.lit(table["column"]).cast("string").alias("column"), "row_count", "list_characters")
+        out = found if out is None else out.unionByName(found)
+    return out
+
+
 def evidence_full_export(spark: SparkSession, root: str) -> DataFrame:
     """Export all ledger_daily evidence uncapped, each table in its own folder; list row counts."""
     comparison = ledger.daily(spark, root)
@@ -126,7 +142,6 @@ def source_table_scan(spark: SparkSession, root: str) -> DataFrame:
     return lake_sources(root).read(spark, SourceRef("lake", "GL", "ledger_left"), "entry_id")
 
 
-
 def live_source_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Summary row of ledger_daily computed in one pass over unstaged sources."""
     definition = registry_definition(spark, root, "ledger_daily")

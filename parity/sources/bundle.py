@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.predicates import sql_ident
 from parity.operators.compare import Comparison, Summary
 from parity.operators.limits import cap_rows
 from parity.sources import storage
+from parity.sources.csvtables import write_csv
 
 # Tables of a bundle written at the same time.
 WRITE_CONCURRENCY = 4
@@ -32,6 +32,8 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("column", T.StringType(), True),
         T.StructField("row_count", T.LongType(), False),
         T.StructField("folder", T.StringType(), False),
+        # The table's schema as JSON: text formats do not keep column types.
+        T.StructField("columns", T.StringType(), True),
     ]
 )
 
@@ -46,16 +48,11 @@ class Bundle:
         return self.manifest.select("kind", "column", "row_count")
 
 
-def _writer(df: DataFrame, fmt: str):
+def _save(df: DataFrame, fmt: str, path: str) -> None:
     if fmt == "csv":
-        # CSV holds only flat values: nested ones are written as JSON text.
-        nested = (T.ArrayType, T.StructType, T.MapType)
-        df = df.select(
-            *[F.to_json(F.col(sql_ident(f.name))).alias(f.name) if isinstance(f.dataType, nested) else F.col(sql_ident(f.name))
-              for f in df.schema.fields]
-        )
-        return df.write.mode("errorifexists").format(fmt).option("header", "true")
-    return df.write.mode("errorifexists").format(fmt)
+        write_csv(df, path)
+    else:
+        df.write.mode("errorifexists").format(fmt).save(path)
 
 
 def write_bundle(
@@ -82,7 +79,7 @@ def write_bundle(
 
     def put(df: DataFrame, kind: str, column, folder: str, rows: int):
         writes.append((df, f"{location}/{folder}"))
-        entries.append((kind, column, int(rows), folder))
+        entries.append((kind, column, int(rows), folder, df.schema.json()))
 
     put(summary_row.coalesce(1), "summary", None, "summary", 1)
     # The per-column counts are already known from the summary: one small row per column.
@@ -121,7 +118,7 @@ def write_bundle(
     # Each table is its own small job over the written alignment; run several at once so
     # the cluster is not idle between them.
     with ThreadPoolExecutor(max_workers=min(WRITE_CONCURRENCY, len(writes))) as pool:
-        for f in [pool.submit(lambda d, p: _writer(d, fmt).save(p), df, path) for df, path in writes]:
+        for f in [pool.submit(_save, df, fmt, path) for df, path in writes]:
             f.result()
     manifest = spark.createDataFrame(entries, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{location}/manifest")
