@@ -8,11 +8,14 @@ answers are merged. Equal vectors enter the graph once.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from parity.llm.shards import search_shards
+
 LINKS = 24
 SHRINK = 16
+QUERY_ROWS = 256
 
 
 def _search(queries, vectors, links, entries, width: int):
@@ -114,12 +117,13 @@ def _even(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))]).astype(np.float32)
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 4096, query_rows: int = 512, width: int = 96,
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = 16_384, width: int = 96,
             vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest found of all other vectors, ties to the smaller id.
 
     Vectors that are null, zero or hold null or non-finite components take no part. Of
     rows that share an id the smallest vector counts. Only vectors of equal length meet.
+    A task holds the graph of one shard and sends each query through it once.
     """
     def usable(df):
         good = f"size(v) > 0 and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(v, x -> x <> 0)"
@@ -130,38 +134,41 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int
     ranked = usable(vectors).withColumn("n", F.row_number().over(Window.partitionBy("v").orderBy("id"))).where(f"n <= {k + 1}")
     same = ranked.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
     shards = max(1, -(-same.count() // shard_rows))
-    asked = usable(queries).checkpoint()
-    blocks = max(1, -(-asked.count() // query_rows))
-
-    def build(frame: pd.DataFrame) -> pd.DataFrame:
-        original = np.array(frame["v"].tolist(), dtype=np.float64)
-        layers = build_graph(_even(original))
-        return pd.DataFrame({"dims": [original.shape[1]], "shard": [frame["shard"][0]], "ids": [frame["id"].to_numpy()], "vectors": [original.ravel()],
-                             "sizes": [np.array([len(x) for x in layers], dtype=np.int32)], "links": [np.concatenate([x.ravel() for x in layers]).astype(np.int32)]})
-
-    index = (same.selectExpr("ids[0] as id", "v", "size(v) as dims", f"cast(pmod(xxhash64(ids[0]), {shards}) as int) as shard").groupBy("dims", "shard")
-             .applyInPandas(build, "dims int, shard int, ids array<long>, vectors array<double>, sizes array<int>, links array<int>").checkpoint())
-
-    def search(shard: pd.DataFrame, frame: pd.DataFrame) -> pd.DataFrame:
-        if not len(shard) or not len(frame):
-            return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        one = shard.iloc[0]
-        ids, original = np.asarray(one["ids"]), np.asarray(one["vectors"]).reshape(len(one["ids"]), -1)
-        ends = np.cumsum(np.asarray(one["sizes"]) * 2 * LINKS)
-        layers = [x.reshape(-1, 2 * LINKS) for x in np.split(np.asarray(one["links"]), ends[:-1])]
-        vectors, wanted = _even(original), np.array(frame["v"].tolist())
-        queries = np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32)
-        found = _search(queries, vectors, layers[-1], _descend(queries, vectors, layers[:-1]), min(width, len(ids)))
-        at, which = np.nonzero(np.isfinite(found[0]))
-        nodes = found[1][at, which]
-        scores = (wanted[at] * original[nodes]).sum(axis=1)
-        best = pd.DataFrame({"query_id": frame["id"].to_numpy()[at], "id": ids[nodes], "score": scores})
-        return best.sort_values(["score", "id"], ascending=[False, True]).groupby("query_id").head(k + 1)
-
-    spread = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    dealt = asked.selectExpr("*", "size(v) as dims", f"cast(pmod(xxhash64(id), {blocks}) as int) as block", f"explode(sequence(0, {shards - 1})) as shard")
-    keys = ["dims", "shard", "block"]
-    found = spread.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInPandas(search, "query_id long, id long, score double")
+    kinds = pa.schema([("query_id", pa.int64()), ("id", pa.int64()), ("score", pa.float64())])
+
+    def load(table: pa.Table):
+        graphs = {}
+        sizes = table["v"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False) if len(table) else np.empty(0, int)
+        for size in np.unique(sizes):
+            some = table.filter(pa.array(sizes == size))
+            original = some["v"].combine_chunks().flatten().to_numpy().reshape(len(some), size)
+            vectors = _even(original)
+            graphs[size] = some["id"].to_numpy(), original, vectors, build_graph(vectors)
+
+        def search(batch: pa.RecordBatch) -> pa.RecordBatch:
+            out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+            sizes = batch["q"].value_lengths().to_numpy(zero_copy_only=False)
+            for size in np.intersect1d(sizes, list(graphs)):
+                ids, original, vectors, layers = graphs[size]
+                some = batch.filter(pa.array(sizes == size))
+                for start in range(0, len(some), QUERY_ROWS):
+                    part = some.slice(start, QUERY_ROWS)
+                    wanted = part["q"].flatten().to_numpy().reshape(len(part), size)
+                    asked = np.column_stack([wanted, np.zeros(len(wanted))]).astype(np.float32)
+                    far, nodes = _search(asked, vectors, layers[-1], _descend(asked, vectors, layers[:-1]), min(width, len(ids)))
+                    at, which = np.nonzero(np.isfinite(far))
+                    found = nodes[at, which]
+                    scores = (wanted[at] * original[found]).sum(axis=1)
+                    best = np.lexsort((ids[found], -scores, at))
+                    place = np.arange(len(at)) - np.searchsorted(at[best], at[best])
+                    best = best[place <= k]
+                    out.append((part["query_id"].to_numpy()[at[best]], ids[found[best]], scores[best]))
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), kind) for x, kind in zip(zip(*out), kinds.types)], schema=kinds)
+
+        return search
+
+    dealt = same.selectExpr("ids[0] as id", "v", f"cast(pmod(xxhash64(ids[0]), {shards}) as int) as shard")
+    found = search_shards(dealt, usable(queries).toDF("query_id", "q"), shards, load, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     few = found.withColumn("n", F.row_number().over(order)).where(f"n <= {k + 1}")
     copies = same.selectExpr("ids[0] as id", "ids")
