@@ -14,21 +14,77 @@ from pyspark.sql import DataFrame
 
 from parity.llm.batches import in_slices
 
-_HIDDEN = re.compile(r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->")
-_BREAK = re.compile(r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|title|head|body)\b[^>]*>")
-_TAG = re.compile(r"</?[a-zA-Z!][^>]*>")
-_LINK = re.compile(r"""(?is)<(?:a|area|link)\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
-_TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
+_NAME = re.compile(r"(/?)([a-zA-Z]\w*)")
+_HREF = re.compile(r"""(?i)\bhref\s*=\s*(["']?)""")
+_VALUE = re.compile(r"[^\s>]+")
+_CLOSING = {name: re.compile(rf"(?i)</{name}\s*>") for name in ("script", "style", "noscript", "template", "title")}
+_BREAKS = frozenset("p div br li ul ol h1 h2 h3 h4 h5 h6 tr table article section nav title head body".split())
+# More digits than any character's number has; Python refuses to read thousands of them.
+_NO_CHARACTER = re.compile(r"&#[0-9]{100,};?")
 
 
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def plain_text(page: str) -> str:
-    """The visible text, a line for each block, without markup."""
-    text = html.unescape(_TAG.sub("", _BREAK.sub("\n", _HIDDEN.sub(" ", page))))
-    return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
+def unescape(text: str) -> str:
+    return html.unescape(_NO_CHARACTER.sub("\ufffd", text))
+
+
+def read_page(page: str) -> tuple[str | None, list[str], str]:
+    """Title, link targets and visible text (a line for each block) of a page, from one pass over its marks.
+
+    Scripts, styles, templates and comments are hidden. A mark that is never closed is
+    text. What is not found once is not looked for again, so time grows with the page.
+    """
+    missing = set()
+
+    def find(sign: str, start: int) -> int:
+        at = -1 if sign in missing else page.find(sign, start)
+        if at < 0:
+            missing.add(sign)
+        return at
+
+    def closing(name: str, start: int) -> re.Match | None:
+        found = None if name in missing else _CLOSING[name].search(page, start)
+        if found is None:
+            missing.add(name)
+        return found
+
+    title, links, parts, at = None, [], [], 0
+    while (mark := find("<", at)) >= 0:
+        parts.append(page[at:mark])
+        if page.startswith("<!--", mark) and (end := find("-->", mark + 4)) >= 0:
+            parts.append(" ")
+            at = end + 3
+            continue
+        named = _NAME.match(page, mark + 1)
+        end = find(">", mark + 1) if named or page.startswith("!", mark + 1) else -1
+        if end < 0:
+            parts.append("<")
+            at = mark + 1
+            continue
+        at = end + 1
+        if not named:
+            continue
+        name, opens = named[2].lower(), not named[1]
+        if name in _BREAKS:
+            parts.append("\n")
+        if opens and name in _CLOSING and (name != "title" or title is None) and (close := closing(name, at)):
+            if name == "title":
+                title = unescape(page[at : close.start()]).strip()
+            else:
+                parts.append(" ")
+                at = close.end()
+        elif opens and name in ("a", "area", "link") and (href := _HREF.search(page, mark, end)):
+            if href[1]:
+                stop = find(href[1], href.end())
+                links += [unescape(page[href.end() : stop])] if stop >= 0 else []
+            elif value := _VALUE.match(page, href.end(), end):
+                links.append(unescape(value[0]))
+    parts.append(page[at:])
+    lines = (" ".join(x.split()) for x in unescape("".join(parts)).split("\n"))
+    return title, links, "\n".join(line for line in lines if line)
 
 
 def record(kind: str, uri: str, refers_to: str, date: str, source_digest: str, content_type: str, content: str) -> tuple[str, bytes]:
@@ -59,11 +115,10 @@ def derive_records(pages: DataFrame, page_id: str = "page_id", url: str = "url",
             source = digest(payload)
             refers = row["record_id"] or f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, row['url'] + ' ' + source)}>"
             when = row["warc_date"] or date
-            title = _TITLE.search(page)
+            title, links, text = read_page(page)
             facts = {"uri": row["url"], "http_headers": row["http_headers"], "length": len(payload), "payload_digest": source,
-                     "title": html.unescape(title[1]).strip() if title else None,
-                     "links": [html.unescape(a or b or c) for a, b, c in _LINK.findall(_HIDDEN.sub(" ", page))]}
-            for kind, content_type, content in (("metadata", "application/json", json.dumps(facts, ensure_ascii=False)), ("conversion", "text/plain", plain_text(page))):
+                     "title": title, "links": links}
+            for kind, content_type, content in (("metadata", "application/json", json.dumps(facts, ensure_ascii=False)), ("conversion", "text/plain", text)):
                 name, whole = record(kind, row["url"], refers, when, source, content_type, content)
                 out.append({"page_id": row["page_id"], "record_type": kind, "record_id": name, "refers_to": refers,
                             "target_uri": row["url"], "payload_digest": source, "content": content, "record": whole})

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -160,6 +161,13 @@ def test_boilerplate_is_found_at_mixed_line_ends(spark):
     assert judged.where("left_share < 0.2").count() == 30
 
 
+def test_boilerplate_counts_every_copy_of_a_text(spark):
+    line = "all rights reserved by the makers of this page " * 12
+    rows = [(i, line, "many" if i < 21 else "few") for i in range(41)]
+    judged = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r["doc_id"] for r in judged.where("left_share = 0").collect()} == set(range(21))
+
+
 def test_urls_follow_the_longest_rule(spark, sf001):
     made = [None, "nothing", "http://A.Example.NET/en/1?x#y", "http://example.net", "ftp://x.net/a", "http://e.org/fr/", "http://notnet/x", "http://example.com/de/é"]
     pages = spark.createDataFrame(list(enumerate(made)), "page_id long, url string").unionByName(spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "url"))
@@ -234,6 +242,16 @@ def test_archive_records_refer_to_their_response(spark):
     assert fields["WARC-Source-Payload-Digest"] == archive.digest(page.encode())
 
 
+def test_time_for_a_page_grows_with_its_length():
+    # Marks made up for the test that are never closed, each a million characters long.
+    for mark in ("<a ", "<script ", "<script>", "<title>", "<!--", "<a href='x\">", "&#9"):
+        start = time.perf_counter()
+        archive.read_page(mark * (1_000_000 // len(mark)))
+        assert time.perf_counter() - start < 20, mark
+    assert archive.read_page("&#" + "9" * 5000 + ";a") == (None, [], "\ufffda")
+    assert archive.read_page("1 < 2 <p>x<!-- <a href=h> --><A HREF=u>v</A><style>w</style> <a href=\"a>b\">")[1:] == (["u", "a>b"], "1 < 2\nx v b\">")
+
+
 def test_toxicity_of_held_out_texts(spark, sf001, documents, odd):
     scored = toxicity.score_toxicity(documents, queries.toxicity_weights(spark, sf001, documents))
     labels = spark.read.parquet(f"{sf001}/labels.parquet").where(queries._held_out(3, 1))
