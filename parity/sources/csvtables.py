@@ -17,7 +17,7 @@ from parity.functions.predicates import sql_ident
 
 TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "nullValue": "", "emptyValue": '""',
+    "header": "true", "quote": '"', "escape": "\\", "lineSep": "\n", "nullValue": "", "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **TIMESTAMPS,
 }
 
