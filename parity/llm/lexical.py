@@ -34,14 +34,14 @@ def terms_of(text: str | None) -> list[bytes]:
 def _pack(docs: list[int], lengths: list[int], tokens: list[np.ndarray], terms: list[bytes]) -> dict:
     """One shard's index. ``tokens`` holds each document's terms by their place in ``terms``."""
     sizes = np.array(lengths, dtype=np.int64)
-    keys, tf = np.unique(np.concatenate(tokens) * len(docs) + np.repeat(np.arange(len(docs)), sizes), return_counts=True)
+    keys, tf = np.unique(np.concatenate(tokens).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), sizes), return_counts=True)
     term, doc = np.divmod(keys, len(docs))
     counts = np.bincount(term, minlength=len(terms))
     inside = np.arange(len(term)) - np.repeat(np.cumsum(counts) - counts, counts)
     first = np.flatnonzero(inside % BLOCK == 0)
     size = np.diff(np.append(first, len(term)))
     # A block holds the steps from document to document and the term's counts.
-    pairs = np.column_stack([np.diff(doc, prepend=0), tf])
+    pairs = np.column_stack([np.diff(doc, prepend=0), tf]).astype(np.uint32)
     pairs[first, 0] = 0
     widest = np.maximum.reduceat(pairs.max(axis=1), first)
     width = np.select([widest < 2**8, widest < 2**16], [1, 2], 4)
@@ -77,7 +77,7 @@ def build_index(docs: DataFrame, shard_terms: int = 4_000_000, doc_id: str = "do
                     if found:
                         docs.append(number)
                         lengths.append(len(found))
-                        tokens.append(np.fromiter(map(numbers.__getitem__, found), np.int64, len(found)))
+                        tokens.append(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)))
                         total += len(found)
                     if total >= shard_terms:
                         yield shard()
@@ -155,9 +155,11 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 10, shard_terms
     """
     spark = docs.sparkSession
     path = scratch(spark, "lexical")
-    build_index(docs, shard_terms, doc_id, text).write.parquet(path)
-    index = spark.read.schema(INDEX).parquet(path)
-    shards, documents, tokens = index.selectExpr("count(*)", "sum(size(docs))", "sum(aggregate(lengths, 0L, (a, x) -> a + x))").first()
+    # A shard is one long row. Each gets a file of its own, so that tasks write and read them one by one.
+    numbered = build_index(docs, shard_terms, doc_id, text).withColumn("number", F.monotonically_increasing_id())
+    numbered.write.option("maxRecordsPerFile", 1).parquet(path)
+    index = spark.read.schema(numbered.schema).parquet(path)
+    documents, tokens = index.selectExpr("sum(size(docs))", "sum(aggregate(lengths, 0L, (a, x) -> a + x))").first()
 
     def split(batches):
         for batch in batches:
@@ -195,7 +197,9 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 10, shard_terms
 
         return search
 
-    dealt = index.withColumn("shard", F.expr(f"cast(pmod(xxhash64(docs[0], lengths), {max(1, shards)}) as int)"))
-    found = search_shards(dealt, weighed, max(1, shards), load, found_schema)
+    # Numbers without gaps: each task searches exactly one shard.
+    places = [(r["number"], place) for place, r in enumerate(index.select("number").collect())]
+    dealt = index.join(F.broadcast(spark.createDataFrame(places, "number long, shard int")), "number").drop("number")
+    found = search_shards(dealt, weighed, max(1, len(places)), load, found_schema)
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(order)).where(f"rank <= {k}").select(F.col("query").alias(query_id), "rank", "doc_id", "score")

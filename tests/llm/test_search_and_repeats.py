@@ -110,3 +110,14 @@ def test_ranked_documents_match_all_scores(spark):
         assert {tuple(r) for r in lexical.rank_documents(docs, asked, shard_terms=shard_terms).collect()} == expected
     assert lexical.rank_documents(docs.where("false"), asked).count() == 0
     assert lexical.rank_documents(docs, asked.where("false")).count() == 0
+
+
+def test_each_task_searches_one_shard(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"word{i} common") for i in range(40)], "doc_id long, text string").coalesce(1)
+    asked = spark.createDataFrame([(1, "common word7")], "item_id long, text string")
+    seen, search = [], lexical.search_shards
+    monkeypatch.setattr(lexical, "search_shards", lambda rows, queries, shards, *rest: seen.append((rows, shards)) or search(rows, queries, shards, *rest))
+    ranked = lexical.rank_documents(docs, asked, shard_terms=4).orderBy("rank").collect()
+    rows, shards = seen[0]
+    assert sorted(r["shard"] for r in rows.select("shard").collect()) == list(range(shards)) == list(range(20))
+    assert [r["doc_id"] for r in ranked] == [7, 0, 1, 2, 3, 4, 5, 6, 8, 9]
