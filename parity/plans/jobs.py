@@ -253,6 +253,8 @@ def reconcile_many(
         valid = distinct_definitions(registry).where(F.col("name").isin([n for n, r in validation.items() if not r]))
         resolved = {r["name"]: (r["outcome"], r["key"]) for r in resolve_keys(valid, catalog, columns).collect()}
     wanted = sorted(validation) if names is None else list(names)
+    # One listing tells which names have left anything to resume from.
+    started = set(storage.list_dirs(spark, output_root.rstrip("/")))
     out: list = []
     pending = []  # (position in out, definition) of comparisons still to run
     for name in wanted:
@@ -271,7 +273,7 @@ def reconcile_many(
             out.append(_outcome_row(name, "invalid_definition"))
             continue
         run_dir = f"{output_root.rstrip('/')}/{name}/{run_id}"
-        done = storage.latest_complete(spark, run_dir)
+        done = storage.latest_complete(spark, run_dir) if name in started else None
         if done is not None:
             saved = storage.read_text(spark, _outcome_file(done))
             if saved is not None:

@@ -273,3 +273,13 @@ def test_json_bundle_keeps_nested_values_and_caps(spark):
     diffs = spark.read.json(f"{result.location}/column_differences/0001").collect()
     assert len(diffs) == 4 and all(r["left_value"] == ["a", str(r["ID"])] for r in diffs)
     assert result.summary.first()["changed_rows"] == 10
+
+
+def test_names_without_a_source_are_not_looked_up_one_by_one(spark, monkeypatch):
+    row = dict.fromkeys(REGISTRY_COLUMNS) | {"left_connection": "away", "left_schema": "S", "left_table": "a", "right_connection": "away", "right_schema": "S", "right_table": "b", "primary_key": ["ID"]}
+    registry = spark.createDataFrame([tuple((row | {"name": f"n{i}"})[c] for c in REGISTRY_COLUMNS) for i in range(50)], REGISTRY)
+    looked, latest = [], storage.latest_complete
+    monkeypatch.setattr(storage, "latest_complete", lambda spark, base: looked.append(base) or latest(spark, base))
+    rows = reconcile_many(spark, registry, SourceCatalog({}), fresh_dir(), "r1").collect()
+    assert {(r["name"], r["error"], r["primary_key"]) for r in rows} == {(f"n{i}", "source_unavailable", "ID") for i in range(50)}
+    assert not looked
