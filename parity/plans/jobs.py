@@ -25,7 +25,7 @@ from parity.operators.compare import Comparison, Summary
 from parity.operators.keys import DuplicateKeyError, declared_keys, resolve_keys
 from parity.sources import storage
 from parity.sources.bundle import write_bundle
-from parity.sources.registry import REGISTRY_COLUMNS, distinct_definitions, validate_registry
+from parity.sources.registry import REGISTRY_COLUMNS, distinct_definitions, valid_definitions, validate_registry
 from parity.sources.scan import SourceCatalog, SourceUnavailable
 from parity.sources.stage import SnapshotCache, stage_clustered, stage_snapshot, surrogate_key_columns
 from parity.spec import Definition, check_name
@@ -250,8 +250,7 @@ def reconcile_many(
     # Keys of every valid definition, resolved in one job against the constraint catalog.
     resolved = {}
     if catalog is not None and columns is not None:
-        valid = distinct_definitions(registry).where(F.col("name").isin([n for n, r in validation.items() if not r]))
-        resolved = {r["name"]: (r["outcome"], r["key"]) for r in resolve_keys(valid, catalog, columns).collect()}
+        resolved = {r["name"]: (r["outcome"], r["key"]) for r in resolve_keys(valid_definitions(registry), catalog, columns).collect()}
     wanted = sorted(validation) if names is None else list(names)
     # One listing tells which names have left anything to resume from.
     started = set(storage.list_dirs(spark, output_root.rstrip("/")))
@@ -285,6 +284,9 @@ def reconcile_many(
                 out.append(_outcome_row(name, f"key_{outcome}"))
                 continue
             definition = definition.with_key(key)
+        if not (sources.has(definition.left.connection) and sources.has(definition.right.connection)):
+            out.append(_outcome_row(name, "source_unavailable", definition.primary_key))
+            continue
         pending.append((len(out), definition))
         out.append(None)
     # Comparisons are independent Spark jobs; run a few at once so small ones overlap.
@@ -309,8 +311,6 @@ def _run_one(spark, definition, sources, output_root, run_id, catalog, columns,
         _, key = resolve_key(spark, definition, catalog, columns)
     except KeyResolutionError as e:
         return _outcome_row(name, f"key_{e.outcome}")
-    if not (sources.has(definition.left.connection) and sources.has(definition.right.connection)):
-        return _outcome_row(name, "source_unavailable", key)
     try:
         result = reconcile_run(
             spark, definition, sources, output_root, run_id, catalog=catalog, columns=columns, snapshots=snapshots
