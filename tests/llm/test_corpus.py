@@ -168,6 +168,17 @@ def test_boilerplate_counts_every_copy_of_a_text(spark):
     assert {r["doc_id"] for r in judged.where("left_share = 0").collect()} == set(range(21))
 
 
+def test_rules_hold_for_what_boilerplate_leaves(spark):
+    line = " ".join(f"menu{k}" for k in range(30))
+    own = {0: " ".join(f"own{k}" for k in range(45)), 1: " ".join(f"own{k}" for k in range(55)), 2: "one two three four " * 15}
+    rows = [(i, f"{own[i % 3]} {i}\n{line}\n{line.upper()} ", "host") for i in range(30)] + [(30 + i, f"{own[i]} {line}", "other") for i in range(3)]
+    rows += [(i, " ".join(f"plain{i}x{k}" for k in range(60)), None) for i in (40, 40, None)]
+    judged = line_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    # Whole texts pass, but 46 words are too few and four words repeated are no text of their own.
+    assert len(judged) == len(rows) and not any(r["base_failed"] for r in judged if r["doc_id"] is None or r["doc_id"] % 3 < 2 or r["doc_id"] == 40)
+    assert {r["doc_id"] for r in judged if r["kept"]} == {*range(1, 30, 3), 30, 31, 40, None}
+
+
 def test_urls_follow_the_longest_rule(spark, sf001):
     made = [None, "nothing", "http://A.Example.NET/en/1?x#y", "http://example.net", "ftp://x.net/a", "http://e.org/fr/", "http://notnet/x", "http://example.com/de/é"]
     pages = spark.createDataFrame(list(enumerate(made)), "page_id long, url string").unionByName(spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "url"))
