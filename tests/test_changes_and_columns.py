@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parity.operators.compare import Comparison
-from parity.operators.hotspots import exception_hotspots
+from parity.operators.hotspots import entries_in, exception_hotspots
 from parity.operators.keys import DuplicateKeyError
 from parity.operators.pairing import content_changes
 from parity.operators.renames import column_partners
@@ -79,6 +79,14 @@ def test_hotspots_of_made_up_groups(spark):
     assert {(tuple(r["attributes"]), r["a"], r["b"], r["entries"], r["exceptions"]) for r in found.collect()} == {(("a",), "x", None, 8, 4), (("b",), None, None, 4, 4)}
 
 
+def test_entries_are_counted_only_in_groups_with_enough_exceptions(spark):
+    entries = spark.range(200).selectExpr("id % 2 AS _v0", "id AS _v1", "if(id < 4, null, 'x') AS _v2")
+    found = spark.createDataFrame([((0, None, None, None),), ((1, 1, None, None),), ((4, None, None, None),), ((5, 1, None, None),)],
+                                  "group struct<attributes:int,_v0:bigint,_v1:bigint,_v2:string>")
+    sets = entries_in(entries, found, 3)
+    assert {r["_set"]: r["count"] for r in sets.groupBy("_set").count().collect()} == {0: 200, 1: 100, 4: 4, 5: 2}
+
+
 def test_updated_history_equals_a_full_comparison(spark):
     kind, folder = "id int, v string", tempfile.mkdtemp(prefix="run-")
     sides = lambda *rows: [spark.createDataFrame(r, kind) for r in rows]
