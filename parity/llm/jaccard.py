@@ -14,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from parity.llm.shingles import shingle_set
 from parity.sources.storage import scratch
@@ -31,8 +31,9 @@ def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
     def count(batches):
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(total, (shingle_set(text, width) % np.uint64(COUNTERS)).astype(np.int64), 1)
+            for start in range(0, batch.num_rows, 256):
+                for text in batch.column(0).slice(start, 256).to_pylist():
+                    np.add.at(total, (shingle_set(text, width) % np.uint64(COUNTERS)).astype(np.int64), 1)
         yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([x.astype(np.uint32).tobytes() for x in np.split(total, PARTS)])], ["part", "counts"])
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
@@ -136,11 +137,11 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
     sets = _written(docs.mapInArrow(prefixes, "doc_id long, n long, mark long, signs array<long>, wide array<long>, firsts array<long>"))
     # Documents with one and the same set are linked; the smallest id stands for them.
     same = sets.where("n > 0").groupBy("n", "mark").agg(F.min("doc_id").alias("id"))
-    heads = sets.join(same, ["n", "mark"]).where("doc_id = id").select("id", "n", "signs", "firsts").dropDuplicates(["id"])
-    # Dealt once by shingle; the counts and the join with them keep that partitioning.
-    lists = heads.selectExpr("id", "posexplode(firsts) as (at, shingle)").repartition("shingle")
-    many = lists.groupBy("shingle").agg(F.count("*").alias("many")).where("many > 1").select("shingle")
-    lists = _written(lists.join(many, "shingle"))
+    # They are chosen before their shingles are moved, so these move only once.
+    chosen = same.groupBy("id").agg(F.min(F.struct("n", "mark")).alias("of")).selectExpr("id as doc_id", "of.n as n", "of.mark as mark")
+    heads = sets.select("doc_id", "n", "mark", "firsts").join(chosen, ["doc_id", "n", "mark"]).dropDuplicates(["doc_id", "n", "mark"])
+    lists = heads.selectExpr("doc_id as id", "posexplode(firsts) as (at, shingle)")
+    lists = _written(lists.withColumn("many", F.count("*").over(Window.partitionBy("shingle"))).where("many > 1").select("shingle", "id", "at"))
     signs = sets.select(F.col("doc_id").alias("id"), "n", "signs", "wide")
 
     def fits(a: str, b: str) -> str:
@@ -155,7 +156,8 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
 
     # Of sizes this close, one is at most folded once to meet the other.
     folded = "if(size({0}.wide) > size({1}.wide), transform(slice({0}.wide, 1, size({1}.wide)), (x, k) -> x ^ {0}.wide[k + size({1}.wide)]), {0}.wide)"
-    all_bits = f"aggregate(zip_with({folded.format('p', 'q')}, {folded.format('q', 'p')}, (x, y) -> bit_count(x ^ y)), 0, (a, x) -> a + x)"
+    # Sets of sizes too far apart for that have no such count, which rules nothing out.
+    all_bits = f"coalesce(aggregate(zip_with({folded.format('p', 'q')}, {folded.format('q', 'p')}, (x, y) -> bit_count(x ^ y)), 0, (a, x) -> a + x), 0)"
 
     def compared(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) with the shingles that only one of them has, and whether they are linked."""
@@ -206,6 +208,8 @@ def link_similar(docs: DataFrame, percent: int = 85, width: int = 4, doc_id: str
                .select("shingle", "id", "n", "at", "signs", F.coalesce("class", "id").alias("class"), F.coalesce("hubs", F.array().cast("array<long>")).alias("hubs")).repartition("shingle"))
     others = (classed.alias("p").join(classed.alias("q"), F.expr(f"p.shingle = q.shingle and p.class < q.class and {fits('p', 'q')} and {close(bits)} and not arrays_overlap(p.hubs, q.hubs)"))
               .selectExpr("p.id as a", "q.id as b").distinct())
+    # Short signatures say little about long texts; the long ones spare most pairs a look at whole sets.
+    others = _written(others).join(signs.alias("p"), F.expr("a = p.id")).join(signs.alias("q"), F.expr("b = q.id")).where(close(all_bits)).select("a", "b").distinct()
     final = connected(links.unionByName(within).unionByName(compared(_written(others)).where("linked").select("a", "b")))
     heads_of = same.join(final, "id", "left").select("n", "mark", F.coalesce("class", "id").alias("component_id"))
     return sets.join(heads_of, ["n", "mark"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -12,6 +12,7 @@ import sentencepiece
 
 import corpus_pipeline
 from parity.llm import archive, automaton, jaccard, languages, line_rules, mixing, neighbours, pieces, queries, secrets, toxicity, url_templates
+from parity.sources.storage import list_dirs, work_root
 
 BLANKS = " \t\n\x0b\x0c\r"
 
@@ -125,6 +126,19 @@ def test_similar_documents_match_all_pairs(spark, odd):
     assert jaccard.link_similar(odd).count() == 9 and jaccard.link_similar(odd.where("false")).count() == 0
 
 
+def test_unlike_long_texts_are_not_compared_whole(spark):
+    # Two texts share a rare passage. Their other words occur in more texts, so the passage comes first in both.
+    some = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [f"{some('a', 4000)} {some('s', 200)}", f"{some('b', 4000)} {some('s', 200)}", *(f"{some('ab'[i % 2], 4000)} {some(f'q{i}_', 4000)}" for i in range(4))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = f"{work_root(spark)}/parity-work/similar"
+    before = set(list_dirs(spark, folder))
+    assert {(r["doc_id"], r["component_id"]) for r in jaccard.link_similar(docs).collect()} == {(i, i) for i in range(6)}
+    written = [spark.read.parquet(f"{folder}/{name}") for name in set(list_dirs(spark, folder)) - before]
+    whole = [t.count() for t in written if "shingles" in t.columns]
+    assert whole and not any(whole)
+
+
 def test_quality_counts_match_plain_python(documents, odd):
     for docs in (documents, odd):
         texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
